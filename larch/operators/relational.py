@@ -104,8 +104,8 @@ def latest_per_key(df: DataFrame, keys: str | Sequence[str],
     """
     keys = _cols(keys)
     rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c) for c in list(order) + rest]).alias("_best")
-    best = df.groupBy(*keys).agg(F.max(packed))
+    packed = F.struct(*[F.col(c) for c in list(order) + rest])
+    best = df.groupBy(*keys).agg(F.max(packed).alias("_best"))
     return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in df.columns if c not in keys])
 
 
@@ -114,8 +114,8 @@ def earliest_per_key(df: DataFrame, keys: str | Sequence[str],
     """Like :func:`latest_per_key` but keeps the row least in ``order`` (nulls lowest)."""
     keys = _cols(keys)
     rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c) for c in list(order) + rest]).alias("_best")
-    best = df.groupBy(*keys).agg(F.min(packed))
+    packed = F.struct(*[F.col(c) for c in list(order) + rest])
+    best = df.groupBy(*keys).agg(F.min(packed).alias("_best"))
     return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in df.columns if c not in keys])
 
 
