@@ -153,3 +153,13 @@ SELECT CASE WHEN MIN(x) < MAX(x) THEN regr_slope(y, x) END AS slope,
        CASE WHEN MIN(x) < MAX(x) THEN regr_intercept(y, x) END AS intercept,
        COUNT(*) AS n FROM d
 """
+
+
+VALIDATED_TREATMENT_LOAD_SQL = " UNION ALL ".join(
+    [f"SELECT 'missing' AS check_name, '{c}' AS column_name, COUNT(*) FILTER (WHERE {c} IS NULL) AS violations "
+     f"FROM treatments" for c in ["TreatmentID", "PatientID", "TreatmentType", "Cost", "TreatmentDate"]]
+    + [f"SELECT 'outlier', '{c}', (SELECT COUNT(*) FROM treatments, "
+       f"(SELECT AVG(CAST({c} AS DOUBLE)) AS mu, STDDEV_SAMP(CAST({c} AS DOUBLE)) AS sd FROM treatments) s "
+       f"WHERE s.sd IS NOT NULL AND s.sd <> 0 AND ABS(CAST({c} AS DOUBLE) - s.mu) / s.sd > 3)"
+       for c in ["TreatmentID", "PatientID", "Cost"]])
+VALIDATED_TREATMENT_LOAD_SQL = f"SELECT * FROM ({VALIDATED_TREATMENT_LOAD_SQL}) WHERE violations > 0"

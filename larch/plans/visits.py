@@ -154,18 +154,21 @@ FROM c GROUP BY PatientID
 def staff_visit_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visit as 'StaffName @ yyyy-MM-dd HH:mm' from its earliest delivery."""
     t = Tables(spark, data_dir)
-    visits = t.visits.where(F.col("visitID").isNotNull()).select("visitID", "VisitDate", "staffID")
-    first = earliest_per_key(visits, "visitID", ["VisitDate", "staffID"])
+    # Among deliveries at the earliest time, one that names its staff member wins.
+    visits = (t.visits.where(F.col("visitID").isNotNull())
+               .select("visitID", "VisitDate", F.col("staffID").isNull().alias("_no_staff"), "staffID"))
+    first = earliest_per_key(visits, "visitID", ["VisitDate", "_no_staff", "staffID"]).drop("_no_staff")
     named = lookup_join(first, t.staffs.select("staffID", "StaffName"), "staffID", how="left")
     name = F.coalesce(F.col("StaffName"), F.lit("unknown"))
     return named.select("visitID", F.concat(name, F.lit(" @ "), to_minute(F.col("VisitDate"))).alias("label"))
 
 
 STAFF_VISIT_LABELS_SQL = """
-WITH f AS (SELECT visitID, MIN(VisitDate) AS VisitDate, arg_min(staffID, (VisitDate, staffID)) AS staffID
-           FROM visits WHERE visitID IS NOT NULL GROUP BY visitID)
+WITH f AS (SELECT visitID, VisitDate, staffID,
+                  row_number() OVER (PARTITION BY visitID ORDER BY VisitDate, staffID NULLS LAST) AS rn
+           FROM visits WHERE visitID IS NOT NULL)
 SELECT f.visitID, COALESCE(s.StaffName, 'unknown') || ' @ ' || strftime(f.VisitDate, '%Y-%m-%d %H:%M') AS label
-FROM f LEFT JOIN staffs s ON f.staffID = s.staffID
+FROM f LEFT JOIN staffs s ON f.staffID = s.staffID WHERE f.rn = 1
 """
 
 
