@@ -15,7 +15,7 @@ _MONDAY = "1970-01-05"
 def _ymd(y: Column, m: Column, d: Column) -> Column:
     """A date from integer parts, or null when they name no calendar day."""
     text = F.format_string("%04d-%02d-%02d", y, m, d)
-    return F.try_to_date(text, F.lit("yyyy-MM-dd"))
+    return F.try_to_date(text, "yyyy-MM-dd")
 
 
 def standardize_date(c: Column) -> Column:
