@@ -41,6 +41,7 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.key = key
         self.columns = list(columns)
+        self._log: list[tuple[int, int, bool]] | None = None
 
     # -- creation ----------------------------------------------------------
     @classmethod
@@ -70,9 +71,13 @@ class VersionedTable:
                         "rows_inserted", "rows_deleted", "rows_updated", "row_count").orderBy("version")
 
     def _commits(self) -> list:
-        # One small row per version; reading it on the driver is bounded.
-        return sorted(self.spark.read.parquet(f"{self.root}/commits")
-                      .select(VERSION, "row_count", "snapshot").collect(), key=lambda r: r[0])
+        """(version, row_count, snapshot) per version, read once and kept current by appends."""
+        if self._log is None:
+            # One small row per version; reading it on the driver is bounded.
+            rows = (self.spark.read.parquet(f"{self.root}/commits")
+                    .select(VERSION, "row_count", "snapshot").collect())
+            self._log = sorted((r[0], r[1], r[2]) for r in rows)
+        return self._log
 
     def latest_version(self) -> int:
         return self._commits()[-1][0]
@@ -110,6 +115,9 @@ class VersionedTable:
             (F.lit(row_count_before) + F.col("rows_inserted") - F.col("rows_deleted")).cast("bigint").alias("row_count"),
             F.lit(snapshot).alias("snapshot"))
         write_parquet(commit, self._commit_path(version))
+        row_count = self.spark.read.parquet(self._commit_path(version)).first()["row_count"]
+        if self._log is not None or version == 0:
+            self._log = (self._log or []) + [(version, row_count, snapshot)]
         return version
 
     def _next(self) -> tuple[int, int]:

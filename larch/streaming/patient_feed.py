@@ -57,11 +57,12 @@ class PatientStateStream:
     """A restartable stream from a landing folder of feed files to state and audit tables."""
 
     def __init__(self, spark: SparkSession, landing: str, out_dir: str,
-                 max_files_per_trigger: int = 1):
+                 max_files_per_trigger: int = 8):
         self.spark = spark
         self.landing = landing
         self.out = out_dir.rstrip("/")
         self.max_files = max_files_per_trigger
+        self._epochs: list[int] | None = None
 
     # -- locations --------------------------------------------------------------
     def _initial(self) -> str:
@@ -94,17 +95,25 @@ class PatientStateStream:
             initial_state(patients).write.mode("overwrite").parquet(self._initial())
 
     def _apply(self, batch: DataFrame, epoch: int) -> None:
-        earlier = [e for e in self.committed_epochs() if e < epoch]
+        if self._epochs is None:
+            self._epochs = self.committed_epochs()
+        earlier = [e for e in self._epochs if e < epoch]
         prev_path = self._state(max(earlier)) if earlier else self._initial()
         prev = self.spark.read.parquet(prev_path).select(*STATE_COLUMNS)
-        changes = normalize_feed(batch)
-        merge_changes(prev, changes).write.mode("overwrite").parquet(self._state(epoch))
-        changes.write.mode("overwrite").parquet(self._audit(epoch))
+        changes = normalize_feed(batch).persist()
+        try:
+            merge_changes(prev, changes).write.mode("overwrite").parquet(self._state(epoch))
+            changes.write.mode("overwrite").parquet(self._audit(epoch))
+        finally:
+            changes.unpersist()
         (self.spark.range(1).select(F.lit(epoch).alias("epoch_id"))
              .write.mode("overwrite").parquet(self._commit(epoch)))
+        if epoch not in self._epochs:
+            self._epochs.append(epoch)
 
     def run(self) -> None:
         """Process every landed file (in batches of ``max_files_per_trigger``) and stop."""
+        self._epochs = self.committed_epochs()
         stream = (self.spark.readStream.schema(SCHEMAS["patient_feed"])
                   .option("maxFilesPerTrigger", self.max_files).parquet(self.landing))
         query = (stream.writeStream.foreachBatch(lambda df, epoch: self._apply(df, epoch))
@@ -125,7 +134,7 @@ class PatientStateStream:
 
 
 def maintain_patient_state(spark: SparkSession, patients: DataFrame, landing: str,
-                           out_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+                           out_dir: str, max_files_per_trigger: int = 8) -> DataFrame:
     """Seed from ``patients``, stream every landed feed file, return the current state."""
     job = PatientStateStream(spark, landing, out_dir, max_files_per_trigger)
     job.seed(patients)
