@@ -2,18 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from larch.functions.arrays import euclidean_norm, scale
+from larch.operators.windows import mean_of, ordered_scan
 from larch.sources.tables import Tables
 
 
 def moving_average(df: DataFrame, key: str, order: list, value: str, n: int,
-                   out: str = "moving_avg") -> DataFrame:
-    """Mean of non-null ``value`` over the row and up to ``n - 1`` rows before it, per key."""
-    w = Window.partitionBy(key).orderBy(*order).rowsBetween(1 - n, 0)
-    return df.withColumn(out, F.avg(value).over(w))
+                   out: str = "moving_avg", sums: tuple[str, ...] = ()) -> DataFrame:
+    """Mean of non-null ``value`` over the row and up to ``n - 1`` rows before it, per key.
+
+    Runs through :func:`ordered_scan`, so a key holding a large share of the
+    rows is split across tasks; ``sums`` adds running totals the same way.
+    """
+    scanned = ordered_scan(df, key, order, [value], n_back=n - 1, sums=sums)
+    values = [F.col(value)] + [F.col(f"_prev{j}.{value}") for j in range(1, n)]
+    total, count = mean_of(values)
+    if isinstance(df.schema[value].dataType, T.DecimalType):
+        # Same rounding as Spark's decimal avg: exact quotient, then half up to scale 6.
+        t = df.schema[value].dataType
+        mean = (total.cast(T.DecimalType(min(38, t.precision + 10), t.scale)) / count).cast(
+            T.DecimalType(min(38, t.precision + 4), t.scale + 4))
+    else:
+        mean = total.cast("double") / count
+    return scanned.withColumn(out, F.when(count > 0, mean))
 
 
 def treatment_cost_moving_average(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
@@ -33,14 +48,12 @@ FROM treatments WHERE PatientID IS NOT NULL
 
 def user_spend_moving_average(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Per user, in time order: moving mean of the last ``n`` values and the running total."""
-    e = Tables(spark, data_dir).events
+    e = Tables(spark, data_dir).events.select("user_id", "event_id", "ts", "value")
     order = [F.col("ts").asc_nulls_first(), F.col("event_id").asc_nulls_first(),
              F.col("value").asc_nulls_first()]
-    ordered = Window.partitionBy("user_id").orderBy(*order)
-    return e.select(
-        "user_id", "event_id", "ts",
-        F.avg("value").over(ordered.rowsBetween(1 - n, 0)).alias("moving_avg"),
-        F.sum("value").over(ordered.rowsBetween(Window.unboundedPreceding, 0)).alias("running_total"))
+    scanned = moving_average(e, "user_id", order, "value", n, sums=("value",))
+    return scanned.select("user_id", "event_id", "ts", "moving_avg",
+                          F.col("_run_sum_value").alias("running_total"))
 
 
 USER_SPEND_MOVING_AVERAGE_SQL = """

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larch.functions.dates import to_minute, whole_days_between
 from larch.functions.strings import long_words
 from larch.operators.layout import compact_files, file_inventory as list_files, TARGET_FILE_BYTES
 from larch.operators.relational import earliest_per_key, latest_per_key, lookup_join
+from larch.operators.windows import ordered_scan
 from larch.session import run_dir
 from larch.sources.sinks import CSV_ROUND_TRIP, write_csv, write_parquet
 from larch.sources.tables import SCHEMAS, Tables
@@ -84,10 +85,12 @@ def _first_visits_with_patient(t: Tables) -> DataFrame:
 def patient_visit_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each visit of a patient, whole days since the patient's previous visit."""
     visits = _first_visits_with_patient(Tables(spark, data_dir))
-    w = Window.partitionBy("PatientID").orderBy("VisitDate", "visitID")
-    prev = F.lag(F.to_date("VisitDate")).over(w)
-    return visits.select("PatientID", "visitID", "VisitDate",
-                         F.datediff(F.to_date("VisitDate"), prev).alias("gap_days"))
+    # A patient with very many visits is split across tasks (see ordered_scan).
+    scanned = ordered_scan(visits, "PatientID", [F.col("VisitDate").asc(), F.col("visitID").asc()],
+                           ["VisitDate"], n_back=1)
+    prev = F.to_date(F.col("_prev1.VisitDate"))
+    return scanned.select("PatientID", "visitID", "VisitDate",
+                          F.datediff(F.to_date("VisitDate"), prev).alias("gap_days"))
 
 
 PATIENT_VISIT_GAPS_SQL = """
