@@ -64,3 +64,17 @@ def python_suffix_udf(suffix: str):
 def register_python_suffix(spark: SparkSession, name: str, suffix: str) -> str:
     spark.udf.register(name, python_suffix_udf(suffix))
     return name
+
+
+def register_all(spark: SparkSession, suffix: str = "bobby", amount: int = 10_000) -> list[str]:
+    """Register the shared function library in one call.
+
+    ``tag_name`` (name plus suffix), ``line_price`` and ``add_amount`` (a
+    column plus a fixed amount) as SQL functions, and ``tag_name_py`` as the
+    Arrow-batched Python variant of the tag.
+    """
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION add_amount(x DOUBLE)
+        RETURNS DOUBLE RETURN x + {float(amount)}""")
+    return [register_tag_name(spark), register_line_price(spark), "add_amount",
+            register_python_suffix(spark, "tag_name_py", suffix)]
