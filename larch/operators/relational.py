@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Dimensions up to this many rows are broadcast; the count is the size check.
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 1_000_000
 # A key holding at least this many fact rows is treated as hot.
 HOT_KEY_ROWS = 1_000_000
 # At most this many hot keys are split off (the heaviest ones); the rest take
