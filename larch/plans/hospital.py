@@ -126,8 +126,8 @@ def patient_total_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     treatments = t.treatments.select("PatientID", "Cost")
     # Pre-aggregate the treatments per patient before the join: each copy of a
     # patient row then adds the same per-patient total, as the row-level join would.
-    per_patient = treatments.where(F.col("PatientID").isNotNull()).groupBy("PatientID").agg(
-        F.sum("Cost").alias("_cost"), F.count(F.lit(1)).alias("_n"))
+    per_patient = (treatments.where(F.col("PatientID").isNotNull())
+                   .groupBy("PatientID").agg(F.sum("Cost").alias("_cost")))
     per_copy = patients.join(per_patient, "PatientID")
     return (per_copy.groupBy("PatientID", "Name")
                     .agg(F.sum("_cost").cast(MONEY).alias("TotalTreatmentCost")))
@@ -520,3 +520,17 @@ SELECT 'patients.PatientID',
   COUNT(*) FILTER (WHERE c.PatientID IS NOT NULL AND c.PatientID NOT IN (SELECT PatientID FROM treatments WHERE PatientID IS NOT NULL)),
   COUNT(*) FILTER (WHERE c.PatientID IS NULL) FROM patients c
 """
+
+
+def staff_partition_layout(spark: SparkSession, data_dir: str, up_to: int = 20,
+                           down_to: int = 5) -> DataFrame:
+    """Rows per partition of the staff table after repartitioning, coalescing and caching it.
+
+    The extract is spread round-robin over ``up_to`` partitions, merged into
+    ``down_to`` without a shuffle, and kept in memory for the reports that
+    reuse it; the result shows how evenly the rows landed.
+    """
+    from larch.operators.layout import partition_stats, reshape_and_cache
+
+    staff = reshape_and_cache(Tables(spark, data_dir).staffs, up_to, down_to)
+    return partition_stats(staff).withColumnRenamed("count", "rows")

@@ -42,3 +42,11 @@ def test_describe_gold_table(spark, sf_dir):
     rows = [tuple(r) for r in h.describe_gold_table(spark, sf_dir).collect()]
     assert rows == [("HospitalName", "string"), ("TreatmentType", "string"),
                     ("TreatmentCost", "decimal(22,2)")]
+
+
+def test_staff_partition_layout(spark, sf_dir):
+    import duckdb
+    rows = h.staff_partition_layout(spark, sf_dir).collect()
+    total = duckdb.connect().execute(f"SELECT COUNT(*) FROM '{sf_dir}/staffs.parquet'").fetchone()[0]
+    assert 1 <= len(rows) <= 5
+    assert sum(r.rows for r in rows) == total
