@@ -101,13 +101,18 @@ class VersionedTable:
         return kept.unionByName(last.where(F.col(OP) != "delete").select(*self.columns))
 
     # -- writing -------------------------------------------------------------
-    def _append(self, version: int, operation: str, changes: DataFrame, snapshot: bool = False,
-                row_count_before: int = 0) -> int:
-        write_parquet(changes.select(*self.columns, OP), self._log_path(version))
-        logged = self.spark.read.parquet(self._log_path(version))
-        counts = logged.agg(F.count_if(F.col(OP) == "insert").alias("rows_inserted"),
-                            F.count_if(F.col(OP) == "delete").alias("rows_deleted"),
-                            F.count_if(F.col(OP) == "update_after").alias("rows_updated"))
+    def _append(self, version: int, operation: str, changes: DataFrame | None,
+                snapshot: bool = False, row_count_before: int = 0) -> int:
+        if changes is None:
+            # A layout-only version logs no rows.
+            counts = self.spark.range(1).select(*[F.lit(0).alias(c) for c in
+                                                  ("rows_inserted", "rows_deleted", "rows_updated")])
+        else:
+            write_parquet(changes.select(*self.columns, OP), self._log_path(version))
+            logged = self.spark.read.parquet(self._log_path(version))
+            counts = logged.agg(F.count_if(F.col(OP) == "insert").alias("rows_inserted"),
+                                F.count_if(F.col(OP) == "delete").alias("rows_deleted"),
+                                F.count_if(F.col(OP) == "update_after").alias("rows_updated"))
         commit = counts.select(
             F.lit(operation).alias("operation"),
             F.col("rows_inserted").cast("bigint"), F.col("rows_deleted").cast("bigint"),
@@ -124,9 +129,6 @@ class VersionedTable:
         last = self._commits()[-1]
         return last[0] + 1, last[1]
 
-    def _empty_changes(self) -> DataFrame:
-        return self.as_of().limit(0).withColumn(OP, F.lit("insert"))
-
     def delete(self, predicate: Column) -> int:
         """DELETE rows where ``predicate`` is true."""
         version, rows = self._next()
@@ -150,10 +152,17 @@ class VersionedTable:
         return self._append(version, "INSERT", new, row_count_before=rows)
 
     def restore(self, to_version: int) -> int:
-        """RESTORE: record the difference back to ``to_version`` as a new version."""
+        """RESTORE: record the difference back to ``to_version`` as a new version.
+
+        Only keys logged after ``to_version`` can differ, so the diff is taken
+        over those keys alone: the work follows the changes, not the table.
+        """
         version, rows = self._next()
-        diff = cdc_capture(self.as_of(), self.as_of(to_version), [self.key],
-                           [c for c in self.columns if c != self.key])
+        log = self.spark.read.parquet(f"{self.root}/log")
+        touched = log.where(F.col(VERSION) > to_version).select(self.key).distinct()
+        current = self.as_of().join(touched, self.key, "left_semi")
+        target = self.as_of(to_version).join(touched, self.key, "left_semi")
+        diff = cdc_capture(current, target, [self.key], [c for c in self.columns if c != self.key])
         return self._append(version, "RESTORE", diff, row_count_before=rows)
 
     def optimize(self, zorder_by: Sequence[str] | None = None,
@@ -168,8 +177,7 @@ class VersionedTable:
         else:
             write_parquet(current.repartition(files), dest)
         # Both forms are one operation kind, as in table-format histories.
-        return self._append(version, "OPTIMIZE", self._empty_changes(), snapshot=True,
-                            row_count_before=rows)
+        return self._append(version, "OPTIMIZE", None, snapshot=True, row_count_before=rows)
 
     def _current_bytes(self) -> int:
         commits = self._commits()
