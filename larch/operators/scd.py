@@ -96,18 +96,26 @@ SCD2_OUT_SCHEMA = ("s_key BIGINT, {key} BIGINT, {attrs}, valid_from TIMESTAMP_NT
 def _scd2_fold(key: str, attrs: Sequence[str]):
     """Build the per-partition fold over rows sorted by (key, kind, batch, time, id)."""
 
-    def emit(rows: list, out: dict) -> None:
-        for r in rows:
-            for name, value in zip(out.keys(), r):
-                out[name].append(value)
+    names = ["s_key", key, *attrs, "valid_from", "valid_to", "opened_batch", "closed_batch"]
+
+    def frame(rows: list) -> pd.DataFrame:
+        """Rows as a frame with explicit dtypes, so all-null columns still convert."""
+        columns = list(zip(*rows)) if rows else [() for _ in names]
+        data = {}
+        for name, values in zip(names, columns):
+            if name in ("valid_from", "valid_to"):
+                data[name] = pd.to_datetime(pd.Series(list(values), dtype="object"))
+            elif name in ("s_key", key, "opened_batch", "closed_batch"):
+                data[name] = pd.Series(list(values), dtype="Int64")
+            else:
+                data[name] = pd.Series(list(values), dtype="object")
+        return pd.DataFrame(data, columns=names)
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = ["s_key", key, *attrs, "valid_from", "valid_to", "opened_batch", "closed_batch"]
         cur_key = None
         open_row = None      # [s_key, key, *attrs, valid_from, None, opened_batch, None]
         last_vf = None
         for pdf in batches:
-            out = {n: [] for n in names}
             done: list = []
             for rec in pdf.itertuples(index=False):
                 k = getattr(rec, key)
@@ -138,12 +146,9 @@ def _scd2_fold(key: str, attrs: Sequence[str]):
                     done.append(open_row)
                 open_row = [int(rec.change_id) * 2 + 1, k, *values, ts, None, int(rec.batch_id), None]
                 last_vf = ts
-            emit(done, out)
-            yield pd.DataFrame(out, columns=names)
+            yield frame(done)
         if open_row is not None:
-            out = {n: [] for n in names}
-            emit([open_row], out)
-            yield pd.DataFrame(out, columns=names)
+            yield frame([open_row])
 
     return fold
 
