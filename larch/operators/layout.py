@@ -77,8 +77,10 @@ def zorder_cluster(df: DataFrame, columns: Sequence[str], dest: str, n_files: in
     same file, so per-file min/max statistics of each column are narrow and
     range filters skip files. Rows are unchanged.
     """
-    z = zorder_value(df, columns)
-    clustered = z.repartitionByRange(n_files, F.col("_z")).sortWithinPartitions("_z").drop("_z")
+    z = zorder_value(df, columns).withColumn("_tie", F.xxhash64(*[F.col(c) for c in df.columns]))
+    # The row hash breaks ties, so many rows sharing one code still spread over files.
+    clustered = (z.repartitionByRange(n_files, F.col("_z"), F.col("_tie"))
+                  .sortWithinPartitions("_z", "_tie").drop("_z", "_tie"))
     write_parquet(clustered, dest)
     return df.sparkSession.read.parquet(dest)
 

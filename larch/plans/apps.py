@@ -115,8 +115,10 @@ FROM a GROUP BY Category
 
 def apps_sorted_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """All listings ordered by Current_Ver as text, highest first, nulls last."""
-    apps = Tables(spark, data_dir).apps
-    return apps.select("App", "Current_Ver").orderBy(F.desc_nulls_last("Current_Ver"))
+    apps = Tables(spark, data_dir).apps.select("App", "Current_Ver")
+    # Ties are free; ordering them by App too lets the range partitioning of the
+    # sort split a version string shared by many listings across tasks.
+    return apps.orderBy(F.desc_nulls_last("Current_Ver"), F.asc_nulls_last("App"))
 
 
 # --------------------------------------------------------------------------
