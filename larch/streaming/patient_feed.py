@@ -6,16 +6,16 @@ deletes leave a tombstone so that a late, older change cannot resurrect the
 key. Because the rule is a maximum, the result does not depend on the order
 the files arrive in.
 
-Every epoch writes its state, its audit rows and a commit row to paths named
-after the epoch, replacing whatever a failed attempt left there; the stream's
-checkpoint makes a restart resume after the last committed epoch, so no batch
-is lost or applied twice.
+Every epoch writes the state buckets it changed, its audit rows, a manifest
+and a commit row to paths named after the epoch, replacing whatever a failed
+attempt left there; the stream's checkpoint makes a restart resume after the
+last committed epoch, so no batch is lost or applied twice.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larch.operators.changes import DELETE, normalize_feed
@@ -27,6 +27,11 @@ ATTRS = ["Name", "City"]
 STATE_COLUMNS = [KEY, *ATTRS, "last_changed_at", "last_change_id", "deleted"]
 
 
+def initial_state_schema() -> str:
+    return ("PatientID BIGINT, Name STRING, City STRING, last_changed_at TIMESTAMP_NTZ, "
+            "last_change_id BIGINT, deleted BOOLEAN")
+
+
 def initial_state(patients: DataFrame) -> DataFrame:
     """State before any change: the distinct patient rows, never changed."""
     return patients.select(KEY, *ATTRS).distinct().select(
@@ -54,15 +59,24 @@ def merge_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 class PatientStateStream:
-    """A restartable stream from a landing folder of feed files to state and audit tables."""
+    """A restartable stream from a landing folder of feed files to state and audit tables.
+
+    The state table is split into ``buckets`` by a hash of the key. An epoch
+    rewrites only the buckets its changes touch and records, in a manifest of
+    one row per bucket, where each bucket's current files are; untouched
+    buckets are carried forward by reference, so a micro-batch costs what it
+    changes, not the size of the table.
+    """
 
     def __init__(self, spark: SparkSession, landing: str, out_dir: str,
-                 max_files_per_trigger: int = 8):
+                 max_files_per_trigger: int = 8, buckets: int = 16):
         self.spark = spark
         self.landing = landing
         self.out = out_dir.rstrip("/")
         self.max_files = max_files_per_trigger
+        self.buckets = buckets
         self._epochs: list[int] | None = None
+        self._manifest: tuple[int | None, dict[int, str]] | None = None
 
     # -- locations --------------------------------------------------------------
     def _initial(self) -> str:
@@ -74,8 +88,12 @@ class PatientStateStream:
     def _audit(self, epoch: int) -> str:
         return f"{self.out}/audit/epoch={epoch}"
 
-    def _commit(self, epoch: int) -> str:
-        return f"{self.out}/commits/epoch={epoch}"
+    def _manifest_path(self, epoch: int | None) -> str:
+        """Where each bucket's files are after ``epoch``; writing it commits the epoch."""
+        return f"{self.out}/initial_manifest" if epoch is None else f"{self.out}/manifest/epoch={epoch}"
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(KEY)), F.lit(self.buckets)).cast("int")
 
     def _read_or_none(self, path: str) -> DataFrame | None:
         try:
@@ -84,36 +102,66 @@ class PatientStateStream:
             return None
 
     def committed_epochs(self) -> list[int]:
-        commits = self._read_or_none(f"{self.out}/commits")
-        # One row per epoch: bounded by the number of micro-batches.
-        return sorted(r[0] for r in commits.select("epoch").collect()) if commits is not None else []
+        manifests = self._read_or_none(f"{self.out}/manifest")
+        if manifests is None:
+            return []
+        # One value per epoch: bounded by the number of micro-batches.
+        return sorted(r[0] for r in manifests.select("epoch").distinct().collect())
+
+    def _load_manifest(self, epoch: int | None) -> dict[int, str]:
+        # One row per bucket, so reading it on the driver is bounded.
+        rows = self.spark.read.parquet(self._manifest_path(epoch)).collect()
+        return {r.bucket: r.path for r in rows}
+
+    def _write_manifest(self, epoch: int | None, manifest: dict[int, str]) -> None:
+        rows = sorted(manifest.items())
+        (self.spark.createDataFrame(rows, "bucket INT, path STRING")
+             .write.mode("overwrite").parquet(self._manifest_path(epoch)))
+
+    def _state_of(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], initial_state_schema())
+        return self.spark.read.parquet(*paths).select(*STATE_COLUMNS)
 
     # -- processing -------------------------------------------------------------
     def seed(self, patients: DataFrame) -> None:
         """Write the initial state once; a restart keeps the existing one."""
-        if self._read_or_none(self._initial()) is None:
-            initial_state(patients).write.mode("overwrite").parquet(self._initial())
+        if self._read_or_none(self._manifest_path(None)) is not None:
+            return
+        seeded = initial_state(patients).withColumn("bucket", self._bucket())
+        seeded.write.mode("overwrite").partitionBy("bucket").parquet(self._initial())
+        present = [r[0] for r in self.spark.read.parquet(self._initial()).select("bucket").distinct().collect()]
+        self._write_manifest(None, {b: f"{self._initial()}/bucket={b}" for b in present})
 
     def _apply(self, batch: DataFrame, epoch: int) -> None:
         if self._epochs is None:
             self._epochs = self.committed_epochs()
         earlier = [e for e in self._epochs if e < epoch]
-        prev_path = self._state(max(earlier)) if earlier else self._initial()
-        prev = self.spark.read.parquet(prev_path).select(*STATE_COLUMNS)
-        changes = normalize_feed(batch).persist()
+        base = max(earlier) if earlier else None
+        if self._manifest is None or self._manifest[0] != base:
+            self._manifest = (base, self._load_manifest(base))
+        manifest = dict(self._manifest[1])
+        changes = normalize_feed(batch).withColumn("bucket", self._bucket()).persist()
         try:
-            merge_changes(prev, changes).write.mode("overwrite").parquet(self._state(epoch))
-            changes.write.mode("overwrite").parquet(self._audit(epoch))
+            # Touched buckets: at most ``buckets`` values.
+            touched = [r[0] for r in changes.select("bucket").distinct().collect()]
+            prev = self._state_of([manifest[b] for b in touched if b in manifest])
+            merged = merge_changes(prev, changes.drop("bucket")).withColumn("bucket", self._bucket())
+            merged.write.mode("overwrite").partitionBy("bucket").parquet(self._state(epoch))
+            changes.drop("bucket").write.mode("overwrite").parquet(self._audit(epoch))
         finally:
             changes.unpersist()
-        (self.spark.range(1).select(F.lit(epoch).alias("epoch_id"))
-             .write.mode("overwrite").parquet(self._commit(epoch)))
+        for b in touched:
+            manifest[b] = f"{self._state(epoch)}/bucket={b}"
+        self._write_manifest(epoch, manifest)
+        self._manifest = (epoch, manifest)
         if epoch not in self._epochs:
             self._epochs.append(epoch)
 
     def run(self) -> None:
         """Process every landed file (in batches of ``max_files_per_trigger``) and stop."""
         self._epochs = self.committed_epochs()
+        self._manifest = None
         stream = (self.spark.readStream.schema(SCHEMAS["patient_feed"])
                   .option("maxFilesPerTrigger", self.max_files).parquet(self.landing))
         query = (stream.writeStream.foreachBatch(lambda df, epoch: self._apply(df, epoch))
@@ -124,12 +172,12 @@ class PatientStateStream:
     def current(self) -> DataFrame:
         """The latest committed state without deleted keys."""
         epochs = self.committed_epochs()
-        path = self._state(epochs[-1]) if epochs else self._initial()
-        state = self.spark.read.parquet(path)
+        manifest = self._load_manifest(epochs[-1] if epochs else None)
+        state = self._state_of(list(manifest.values()))
         return state.where(~F.col("deleted")).select(KEY, *ATTRS, "last_changed_at")
 
     def audit(self) -> DataFrame:
-        """Every applied change with its feed batch and the epoch that applied it."""
+        """Every applied change, with its feed batch, by the epoch that applied it."""
         return self.spark.read.parquet(f"{self.out}/audit")
 
 

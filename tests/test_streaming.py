@@ -68,3 +68,19 @@ def test_late_change_cannot_resurrect_deleted_key(spark):
     state = maintain_patient_state(spark, patients, f"{base}/landing/*", f"{base}/out",
                                    max_files_per_trigger=1)
     assert state.count() == 0
+
+
+def test_epoch_rewrites_only_touched_buckets(spark):
+    base = tempfile.mkdtemp(prefix="larch-stream-test-")
+    # Made-up roster of 200 patients; one change touches a single key.
+    patients = spark.createDataFrame([(k, f"n{k}", "c") for k in range(200)],
+                                     "PatientID BIGINT, Name STRING, City STRING")
+    _land(spark, [(1, 7, "UPDATE", "New", "d", _t(2), 1)], f"{base}/landing")
+    job = PatientStateStream(spark, f"{base}/landing/*", f"{base}/out", max_files_per_trigger=1, buckets=16)
+    job.seed(patients)
+    job.run()
+    manifest = job._load_manifest(job.committed_epochs()[-1])
+    rewritten = [p for p in manifest.values() if "/state/" in p]
+    assert len(rewritten) == 1 and len(manifest) == 16
+    got = {r.PatientID: (r.Name, r.City) for r in job.current().collect()}
+    assert len(got) == 200 and got[7] == ("New", "d") and got[8] == ("n8", "c")
