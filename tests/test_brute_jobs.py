@@ -1,7 +1,6 @@
 """Jobs without a SQL statement of their result, checked against plain Python."""
 
 import datetime as dt
-import math
 import os
 import re
 from collections import Counter

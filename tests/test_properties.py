@@ -5,7 +5,6 @@ import datetime as dt
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from larch.operators.changes import cdc_capture
 from larch.operators.dml import merge_upsert
