@@ -70,11 +70,10 @@ def dense_numbering(keys: DataFrame, key: str, start_after, out: str,
     stage is recomputed. ``start_after`` may be a Column (e.g. a scalar subquery
     joined in) or a number.
     """
-    spark = keys.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     distinct = keys.select(key).where(F.col(key).isNotNull()).distinct()
-    ranged = cut_lineage(distinct.repartitionByRange(n, key)
-                                 .withColumn("_p", F.spark_partition_id()))
+    # Without a count, adaptive execution sizes the ranges; merged ranges stay in order.
+    ranged = distinct.repartitionByRange(partitions, key) if partitions else distinct.repartitionByRange(key)
+    ranged = cut_lineage(ranged.withColumn("_p", F.spark_partition_id()))
     sizes = ranged.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(
         "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_p").rowsBetween(
@@ -172,8 +171,6 @@ def scd2_history(initial: DataFrame, changes: DataFrame, key: str, attrs: Sequen
     open row. Each output row records the batch that opened and closed it
     (0 for the initial load). Keys without changes bypass the fold.
     """
-    spark = initial.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     attr_ddl = ", ".join(f"{a} {initial.schema[a].dataType.simpleString()}" for a in attrs)
     start = initial.select(
         (F.col(key) * 2).cast("bigint").alias("s_key"), key, *attrs,
@@ -193,9 +190,10 @@ def scd2_history(initial: DataFrame, changes: DataFrame, key: str, attrs: Sequen
         "change_id", "op", *attrs, F.lit(-1).cast("bigint").alias("s_key"),
         F.lit(None).cast("timestamp_ntz").alias("valid_from"), F.lit(-1).alias("opened_batch"),
         F.lit(None).cast("timestamp_ntz").alias("last_vf"))
-    events = (state_events.unionByName(change_events)
-              .repartition(n, key)
-              .sortWithinPartitions(key, "ev_kind", "batch_id", "changed_at", "change_id"))
+    events = state_events.unionByName(change_events)
+    # Without a count, adaptive execution sizes the shuffle to the data.
+    events = events.repartition(partitions, key) if partitions else events.repartition(key)
+    events = events.sortWithinPartitions(key, "ev_kind", "batch_id", "changed_at", "change_id")
     schema = SCD2_OUT_SCHEMA.format(key=key, attrs=attr_ddl)
     folded = events.mapInPandas(_scd2_fold(key, attrs), schema)
     return untouched.unionByName(folded)

@@ -49,11 +49,13 @@ def _plain_scan(df: DataFrame, key: str, order: Sequence[Column], payload: Seque
 
 
 def _split_scan(df: DataFrame, key: str, order: Sequence[Column], payload: Sequence[str],
-                n_back: int, sums: Sequence[str], partitions: int) -> DataFrame:
+                n_back: int, sums: Sequence[str], partitions: int | None) -> DataFrame:
     base_cols = df.columns
-    # Checkpointed so that partition membership is fixed for both uses below.
-    ranged = cut_lineage(df.repartitionByRange(partitions, F.col(key).asc_nulls_first(), *order)
-                           .withColumn("_p", F.spark_partition_id()))
+    by = [F.col(key).asc_nulls_first(), *order]
+    # Without a count, adaptive execution sizes the ranges (merged ranges stay in
+    # order). Checkpointed so that partition membership is fixed for both uses below.
+    ranged = df.repartitionByRange(partitions, *by) if partitions else df.repartitionByRange(*by)
+    ranged = cut_lineage(ranged.withColumn("_p", F.spark_partition_id()))
     w = Window.partitionBy("_p", key).orderBy(*order)
     run = w.rowsBetween(Window.unboundedPreceding, 0)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -125,10 +127,9 @@ def ordered_scan(df: DataFrame, key: str, order: Sequence[Column], payload: Sequ
     ``order`` must be a total order within each key for the result to be
     deterministic.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if max_rows_per_key(df, key) < hot_key_rows:
         return _plain_scan(df, key, order, payload, n_back, sums)
-    return _split_scan(df, key, order, payload, n_back, sums, n)
+    return _split_scan(df, key, order, payload, n_back, sums, partitions)
 
 
 def mean_of(values: Sequence[Column]) -> tuple[Column, Column]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larch.operators.history import VersionedTable
-from larch.operators.layout import zorder_cluster
+from larch.operators.layout import TARGET_FILE_BYTES, total_bytes, zorder_cluster
 from larch.session import run_dir
 from larch.sources.sinks import register_external_table, write_csv
 from larch.sources.tables import Tables
@@ -56,10 +56,16 @@ def student_table_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     return student_lifecycle(spark, data_dir).as_of(4).select("id", "name", "latitude", "longitude", "age")
 
 
-def student_zorder_cluster(spark: SparkSession, data_dir: str, n_files: int | None = None) -> DataFrame:
-    """Cluster the roster on (latitude, longitude) into a new location; rows unchanged."""
-    students = Tables(spark, data_dir).students
-    files = n_files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+def student_zorder_cluster(spark: SparkSession, data_dir: str, n_files: int | None = None,
+                           target_file_bytes: int = TARGET_FILE_BYTES, min_files: int = 4) -> DataFrame:
+    """Cluster the roster on (latitude, longitude) into a new location; rows unchanged.
+
+    The file count follows the table's size (at least ``min_files``, so that
+    clustering has files to tell apart).
+    """
+    t = Tables(spark, data_dir)
+    students = t.students
+    files = n_files or max(min_files, -(-total_bytes(spark, t.path("students")) // target_file_bytes))
     dest = f"{run_dir(spark, 'student_zorder')}/students"
     return zorder_cluster(students, ["latitude", "longitude"], dest, files).select(
         "id", "latitude", "longitude", "name")

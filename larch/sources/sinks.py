@@ -58,9 +58,16 @@ def write_csv(df: DataFrame, path: str, header: bool = False,
 
 
 def ensure_database(spark: SparkSession, database: str = DEFAULT_DATABASE) -> str:
-    """Create the publishing database in the shared folder when it is missing."""
+    """Create the publishing database in the shared folder when it is missing.
+
+    With a persistent metastore the database, and its tables, outlive the
+    session and are reused. When the catalog is the session's own, a new
+    session gets a location of its own, so it never meets the files of an
+    earlier session's managed tables.
+    """
     if not spark.catalog.databaseExists(database):
-        location = f"{shared_dir(spark)}/larch-warehouse/{database}.db"
+        app = spark.sparkContext.applicationId
+        location = f"{shared_dir(spark)}/larch-warehouse/{app}/{database}.db"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     return database
 

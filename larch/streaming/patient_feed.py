@@ -141,16 +141,14 @@ class PatientStateStream:
         if self._manifest is None or self._manifest[0] != base:
             self._manifest = (base, self._load_manifest(base))
         manifest = dict(self._manifest[1])
-        changes = normalize_feed(batch).withColumn("bucket", self._bucket()).persist()
-        try:
-            # Touched buckets: at most ``buckets`` values.
-            touched = [r[0] for r in changes.select("bucket").distinct().collect()]
-            prev = self._state_of([manifest[b] for b in touched if b in manifest])
-            merged = merge_changes(prev, changes.drop("bucket")).withColumn("bucket", self._bucket())
-            merged.write.mode("overwrite").partitionBy("bucket").parquet(self._state(epoch))
-            changes.drop("bucket").write.mode("overwrite").parquet(self._audit(epoch))
-        finally:
-            changes.unpersist()
+        # The audit rows are the durable record of this batch; the merge reads them back.
+        normalize_feed(batch).write.mode("overwrite").parquet(self._audit(epoch))
+        changes = self.spark.read.parquet(self._audit(epoch))
+        # Touched buckets: at most ``buckets`` values.
+        touched = [r[0] for r in changes.select(self._bucket()).distinct().collect()]
+        prev = self._state_of([manifest[b] for b in touched if b in manifest])
+        merged = merge_changes(prev, changes).withColumn("bucket", self._bucket())
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(self._state(epoch))
         for b in touched:
             manifest[b] = f"{self._state(epoch)}/bucket={b}"
         self._write_manifest(epoch, manifest)
