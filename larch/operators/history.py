@@ -103,24 +103,20 @@ class VersionedTable:
     # -- writing -------------------------------------------------------------
     def _append(self, version: int, operation: str, changes: DataFrame | None,
                 snapshot: bool = False, row_count_before: int = 0) -> int:
-        if changes is None:
-            # A layout-only version logs no rows.
-            counts = self.spark.range(1).select(*[F.lit(0).alias(c) for c in
-                                                  ("rows_inserted", "rows_deleted", "rows_updated")])
-        else:
+        inserted = deleted = updated = 0
+        if changes is not None:
             write_parquet(changes.select(*self.columns, OP), self._log_path(version))
             logged = self.spark.read.parquet(self._log_path(version))
-            counts = logged.agg(F.count_if(F.col(OP) == "insert").alias("rows_inserted"),
-                                F.count_if(F.col(OP) == "delete").alias("rows_deleted"),
-                                F.count_if(F.col(OP) == "update_after").alias("rows_updated"))
-        commit = counts.select(
-            F.lit(operation).alias("operation"),
-            F.col("rows_inserted").cast("bigint"), F.col("rows_deleted").cast("bigint"),
-            F.col("rows_updated").cast("bigint"),
-            (F.lit(row_count_before) + F.col("rows_inserted") - F.col("rows_deleted")).cast("bigint").alias("row_count"),
-            F.lit(snapshot).alias("snapshot"))
-        write_parquet(commit, self._commit_path(version))
-        row_count = self.spark.read.parquet(self._commit_path(version)).first()["row_count"]
+            # One row of counts; reading it on the driver is bounded.
+            counts = logged.agg(F.count_if(F.col(OP) == "insert"), F.count_if(F.col(OP) == "delete"),
+                                F.count_if(F.col(OP) == "update_after")).first()
+            inserted, deleted, updated = (int(x) for x in counts)
+        row_count = row_count_before + inserted - deleted
+        commit = self.spark.createDataFrame(
+            [(operation, inserted, deleted, updated, row_count, snapshot)],
+            "operation STRING, rows_inserted BIGINT, rows_deleted BIGINT, rows_updated BIGINT, "
+            "row_count BIGINT, snapshot BOOLEAN")
+        write_parquet(commit.coalesce(1), self._commit_path(version))
         if self._log is not None or version == 0:
             self._log = (self._log or []) + [(version, row_count, snapshot)]
         return version
