@@ -30,8 +30,8 @@ def _cols(cols: str | Sequence[str]) -> list[str]:
 
 
 def skew_split_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                    hot_key_rows: int = HOT_KEY_ROWS, max_hot_keys: int = MAX_HOT_KEYS,
-                    salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+                    hot_key_rows: int | None = None, max_hot_keys: int | None = None,
+                    salt_buckets: int | None = None) -> DataFrame:
     """Equi-join on ``key`` that spreads each hot key's fact rows over many tasks.
 
     Hot keys are found by a partial-aggregated count of the fact side. Their
@@ -42,6 +42,9 @@ def skew_split_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_split_join supports inner and left joins")
+    hot_key_rows = HOT_KEY_ROWS if hot_key_rows is None else hot_key_rows
+    max_hot_keys = MAX_HOT_KEYS if max_hot_keys is None else max_hot_keys
+    salt_buckets = SALT_BUCKETS if salt_buckets is None else salt_buckets
     counts = (fact.where(F.col(key).isNotNull())
                   .groupBy(key).agg(F.count(F.lit(1)).alias("_n")))
     # Bounded by construction: at most max_hot_keys rows, so broadcasting is safe.
@@ -59,14 +62,15 @@ def skew_split_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner
 
 
 def lookup_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                max_broadcast_rows: int = MAX_BROADCAST_ROWS, **skew_options) -> DataFrame:
+                max_broadcast_rows: int | None = None, **skew_options) -> DataFrame:
     """Join a fact table to a dimension on ``key``, choosing the strategy by size.
 
     The dimension is counted first; when it has at most ``max_broadcast_rows``
     rows it is broadcast (no shuffle of the fact side, immune to skew).
     Otherwise the join goes through :func:`skew_split_join`.
     """
-    if dim.count() <= max_broadcast_rows:
+    limit = MAX_BROADCAST_ROWS if max_broadcast_rows is None else max_broadcast_rows
+    if dim.count() <= limit:
         return fact.join(F.broadcast(dim), key, how)
     return skew_split_join(fact, dim, key, how, **skew_options)
 

@@ -42,7 +42,7 @@ def gold_rows(t: Tables) -> DataFrame:
     """
     vh = visits_with_hospital(t, ["TreatmentID", "staffID"]).where(F.col("TreatmentID").isNotNull())
     treatments = t.treatments.select("TreatmentID", "TreatmentType", "Cost")
-    joined = vh.join(treatments, "TreatmentID")
+    joined = lookup_join(vh, treatments, "TreatmentID")
     return (joined.groupBy("HospitalName", "TreatmentType")
                   .agg(F.sum("Cost").cast(MONEY).alias("TreatmentCost")))
 
@@ -455,8 +455,8 @@ def patient_journey_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     owner = treatments.select("TreatmentID", "PatientID")
     v_dates = (per_treatment.join(owner, "TreatmentID").groupBy("PatientID")
                             .agg(F.min("_first").alias("first_visit"), F.max("_last").alias("last_visit")))
-    v_counts = (visit_ids.join(owner, "TreatmentID").groupBy("PatientID")
-                         .agg(F.count_distinct("visitID").alias("n_visits")))
+    v_counts = (lookup_join(visit_ids, owner, "TreatmentID").groupBy("PatientID")
+                .agg(F.count_distinct("visitID").alias("n_visits")))
     return (patients.join(t_agg, "PatientID", "left")
                     .join(v_counts, "PatientID", "left")
                     .join(v_dates, "PatientID", "left")

@@ -79,7 +79,7 @@ def _first_visits_with_patient(t: Tables) -> DataFrame:
     visits = t.visits.where(F.col("visitID").isNotNull()).select("visitID", "VisitDate", "TreatmentID")
     first = earliest_per_key(visits, "visitID", ["VisitDate", "TreatmentID"])
     owners = t.treatments.select("TreatmentID", "PatientID").where(F.col("PatientID").isNotNull())
-    return first.join(owners, "TreatmentID")
+    return lookup_join(first, owners, "TreatmentID")
 
 
 def patient_visit_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,9 +108,9 @@ FROM p
 def first_visit_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest visit time per patient and the number of distinct visits at that time."""
     t = Tables(spark, data_dir)
-    joined = (t.visits.select("visitID", "TreatmentID", "VisitDate")
-                .join(t.treatments.select("TreatmentID", "PatientID").where(F.col("PatientID").isNotNull()),
-                      "TreatmentID"))
+    joined = lookup_join(t.visits.select("visitID", "TreatmentID", "VisitDate"),
+                         t.treatments.select("TreatmentID", "PatientID").where(F.col("PatientID").isNotNull()),
+                         "TreatmentID")
     # Two partial-aggregated steps: per (patient, time), then the earliest per patient.
     per_time = joined.groupBy("PatientID", "VisitDate").agg(F.count_distinct("visitID").alias("n"))
     best = per_time.groupBy("PatientID").agg(F.min(F.struct("VisitDate", "n")).alias("_b"))
@@ -135,8 +135,8 @@ def patient_diagnosis_map(spark: SparkSession, data_dir: str, lookup: str = "Inf
     t = Tables(spark, data_dir)
     pairs = (t.visits.where(F.col("visitID").isNotNull() & F.col("Diagnosis").isNotNull())
                .select("visitID", "Diagnosis", "TreatmentID").distinct())
-    owned = pairs.join(t.treatments.select("TreatmentID", "PatientID").where(F.col("PatientID").isNotNull()),
-                       "TreatmentID")
+    owned = lookup_join(pairs, t.treatments.select("TreatmentID", "PatientID").where(F.col("PatientID").isNotNull()),
+                        "TreatmentID")
     counts = owned.groupBy("PatientID", "Diagnosis").agg(F.count(F.lit(1)).alias("n"))
     # One entry per distinct diagnosis of the patient: bounded by the diagnosis vocabulary.
     maps = counts.groupBy("PatientID").agg(

@@ -50,3 +50,21 @@ def test_staff_partition_layout(spark, sf_dir):
     total = duckdb.connect().execute(f"SELECT COUNT(*) FROM '{sf_dir}/staffs.parquet'").fetchone()[0]
     assert 1 <= len(rows) <= 5
     assert sum(r.rows for r in rows) == total
+
+
+SKEWED = [
+    (h.hospital_gold_build, h.GOLD_TREATMENT_COST_SQL),
+    (h.hospital_scorecard, h.HOSPITAL_SCORECARD_SQL),
+    (h.diagnosis_cost_by_hospital, h.DIAGNOSIS_COST_BY_HOSPITAL_SQL),
+    (h.patient_journey_summary, h.PATIENT_JOURNEY_SUMMARY_SQL),
+]
+
+
+@pytest.mark.parametrize("fn,sql", SKEWED, ids=[c[0].__name__ for c in SKEWED])
+def test_skew_split_path_on_real_hot_keys(spark, sf_dir, monkeypatch, fn, sql):
+    from larch.operators import relational
+    # Force every dimension lookup through the split path; the triage desk is hot.
+    monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(relational, "HOT_KEY_ROWS", 50)
+    monkeypatch.setattr(relational, "SALT_BUCKETS", 5)
+    assert_same(fn(spark, sf_dir), duck(sf_dir), sql)
