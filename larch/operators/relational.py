@@ -29,36 +29,49 @@ def _cols(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
+def hot_keys(source: DataFrame, key: str, hot_key_rows: int | None = None,
+             max_hot_keys: int | None = None) -> DataFrame:
+    """Keys holding at least ``hot_key_rows`` rows of ``source``, heaviest first.
+
+    A partial-aggregated count per key; at most ``max_hot_keys`` keys are kept,
+    so the result is bounded and safe to broadcast.
+    """
+    hot_key_rows = HOT_KEY_ROWS if hot_key_rows is None else hot_key_rows
+    max_hot_keys = MAX_HOT_KEYS if max_hot_keys is None else max_hot_keys
+    counts = source.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return (counts.where(F.col("_n") >= hot_key_rows)
+                  .orderBy(F.desc("_n"), F.asc(key)).limit(max_hot_keys).select(key))
+
+
 def skew_split_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
                     hot_key_rows: int | None = None, max_hot_keys: int | None = None,
-                    salt_buckets: int | None = None) -> DataFrame:
+                    salt_buckets: int | None = None, hot_source: DataFrame | None = None) -> DataFrame:
     """Equi-join on ``key`` that spreads each hot key's fact rows over many tasks.
 
-    Hot keys are found by a partial-aggregated count of the fact side. Their
-    fact rows get a salt derived from the row's own values (deterministic on
-    recomputation) and their dimension rows are replicated once per salt. Cold
-    keys, and hot keys beyond ``max_hot_keys``, join normally. ``how`` is
-    ``inner`` or ``left``.
+    Fact rows of hot keys get a salt derived from the row's own values
+    (deterministic on recomputation) and the dimension rows of those keys are
+    replicated once per salt; all other rows carry salt 0. The join then runs
+    on ``(key, salt)``, so a hot key is split across ``salt_buckets`` tasks
+    while the fact side is read once. Hot keys are counted on ``hot_source``
+    (a base table with the same key, cheaper than a derived fact) or on the
+    fact itself. Keys beyond ``max_hot_keys`` are joined unsalted, which is
+    exact. ``how`` is ``inner`` or ``left``.
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_split_join supports inner and left joins")
-    hot_key_rows = HOT_KEY_ROWS if hot_key_rows is None else hot_key_rows
-    max_hot_keys = MAX_HOT_KEYS if max_hot_keys is None else max_hot_keys
     salt_buckets = SALT_BUCKETS if salt_buckets is None else salt_buckets
-    counts = (fact.where(F.col(key).isNotNull())
-                  .groupBy(key).agg(F.count(F.lit(1)).alias("_n")))
-    # Bounded by construction: at most max_hot_keys rows, so broadcasting is safe.
-    hot = (counts.where(F.col("_n") >= hot_key_rows)
-                 .orderBy(F.desc("_n"), F.asc(key)).limit(max_hot_keys).select(key))
-    hot_b = F.broadcast(hot)
-    fact_cold = fact.join(hot_b, key, "left_anti")
-    fact_hot = (fact.join(hot_b, key, "left_semi")
-                    .withColumn("_salt", F.pmod(F.xxhash64(*fact.columns), F.lit(salt_buckets))))
-    dim_hot = (dim.join(hot_b, key, "left_semi")
-                  .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))))
-    hot_joined = fact_hot.join(dim_hot, [key, "_salt"], how).drop("_salt")
-    cold_joined = fact_cold.join(dim, key, how)
-    return cold_joined.unionByName(hot_joined)
+    hot = hot_keys(fact if hot_source is None else hot_source, key, hot_key_rows, max_hot_keys)
+    # Bounded by construction (at most max_hot_keys rows), so broadcasting is safe.
+    flags = F.broadcast(hot.withColumn("_hot", F.lit(True)))
+    salted_fact = (fact.join(flags, key, "left")
+                       .withColumn("_salt", F.when(F.col("_hot"), F.pmod(
+                           F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salt_buckets)))
+                           .otherwise(F.lit(0).cast("long")))
+                       .drop("_hot"))
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long"))) \
+              .otherwise(F.array(F.lit(0).cast("long")))
+    salted_dim = dim.join(flags, key, "left").withColumn("_salt", F.explode(copies)).drop("_hot")
+    return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")
 
 
 def lookup_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
@@ -67,7 +80,8 @@ def lookup_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
 
     The dimension is counted first; when it has at most ``max_broadcast_rows``
     rows it is broadcast (no shuffle of the fact side, immune to skew).
-    Otherwise the join goes through :func:`skew_split_join`.
+    Otherwise the join goes through :func:`skew_split_join`; pass
+    ``hot_source`` to count hot keys on a base table instead of the fact.
     """
     limit = MAX_BROADCAST_ROWS if max_broadcast_rows is None else max_broadcast_rows
     if dim.count() <= limit:

@@ -30,8 +30,8 @@ def visits_with_hospital(t: Tables, visit_cols: list[str]) -> DataFrame:
     visits = t.visits.select(*visit_cols).where(F.col("staffID").isNotNull())
     staffs = t.staffs.select("staffID", "HospitalID").where(F.col("HospitalID").isNotNull())
     hospitals = t.hospitals.select("HospitalID", "HospitalName")
-    with_staff = lookup_join(visits, staffs, "staffID")
-    return lookup_join(with_staff, hospitals, "HospitalID")
+    with_staff = lookup_join(visits, staffs, "staffID", hot_source=t.visits)
+    return lookup_join(with_staff, hospitals, "HospitalID", hot_source=t.staffs)
 
 
 def gold_rows(t: Tables) -> DataFrame:
@@ -42,7 +42,7 @@ def gold_rows(t: Tables) -> DataFrame:
     """
     vh = visits_with_hospital(t, ["TreatmentID", "staffID"]).where(F.col("TreatmentID").isNotNull())
     treatments = t.treatments.select("TreatmentID", "TreatmentType", "Cost")
-    joined = lookup_join(vh, treatments, "TreatmentID")
+    joined = lookup_join(vh, treatments, "TreatmentID", hot_source=t.visits)
     return (joined.groupBy("HospitalName", "TreatmentType")
                   .agg(F.sum("Cost").cast(MONEY).alias("TreatmentCost")))
 
@@ -349,7 +349,7 @@ def hospital_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("staff_count"),
         F.count_if(F.col("status") == 1).alias("active_staff"))
     vh = lookup_join(t.visits.select("visitID", "TreatmentID", "staffID").where(F.col("staffID").isNotNull()),
-                     t.staffs.select("staffID", "HospitalID"), "staffID")
+                     t.staffs.select("staffID", "HospitalID"), "staffID", hot_source=t.visits)
     visit_counts = (vh.where(F.col("visitID").isNotNull())
                       .groupBy("HospitalID").agg(F.count_distinct("visitID").alias("visits")))
     touched = vh.select("HospitalID", "TreatmentID").where(F.col("TreatmentID").isNotNull()).distinct()
@@ -411,7 +411,7 @@ def diagnosis_cost_by_hospital(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     tuples = (t.visits.where(F.col("visitID").isNotNull() & F.col("staffID").isNotNull())
                .select("visitID", "TreatmentID", "staffID", "Diagnosis").distinct())
-    staffed = lookup_join(tuples, t.staffs.select("staffID", "HospitalID"), "staffID")
+    staffed = lookup_join(tuples, t.staffs.select("staffID", "HospitalID"), "staffID", hot_source=t.visits)
     counts = (staffed.groupBy("HospitalID", "Diagnosis")
                      .agg(F.count_distinct("visitID").alias("visits")))
     touched = staffed.select("HospitalID", "Diagnosis", "TreatmentID").where(
@@ -455,7 +455,7 @@ def patient_journey_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     owner = treatments.select("TreatmentID", "PatientID")
     v_dates = (per_treatment.join(owner, "TreatmentID").groupBy("PatientID")
                             .agg(F.min("_first").alias("first_visit"), F.max("_last").alias("last_visit")))
-    v_counts = (lookup_join(visit_ids, owner, "TreatmentID").groupBy("PatientID")
+    v_counts = (lookup_join(visit_ids, owner, "TreatmentID", hot_source=t.visits).groupBy("PatientID")
                 .agg(F.count_distinct("visitID").alias("n_visits")))
     return (patients.join(t_agg, "PatientID", "left")
                     .join(v_counts, "PatientID", "left")

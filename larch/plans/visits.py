@@ -79,7 +79,7 @@ def _first_visits_with_patient(t: Tables) -> DataFrame:
     visits = t.visits.where(F.col("visitID").isNotNull()).select("visitID", "VisitDate", "TreatmentID")
     first = earliest_per_key(visits, "visitID", ["VisitDate", "TreatmentID"])
     owners = t.treatments.select("TreatmentID", "PatientID").where(F.col("PatientID").isNotNull())
-    return lookup_join(first, owners, "TreatmentID")
+    return lookup_join(first, owners, "TreatmentID", hot_source=t.visits)
 
 
 def patient_visit_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +110,7 @@ def first_visit_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     joined = lookup_join(t.visits.select("visitID", "TreatmentID", "VisitDate"),
                          t.treatments.select("TreatmentID", "PatientID").where(F.col("PatientID").isNotNull()),
-                         "TreatmentID")
+                         "TreatmentID", hot_source=t.visits)
     # Two partial-aggregated steps: per (patient, time), then the earliest per patient.
     per_time = joined.groupBy("PatientID", "VisitDate").agg(F.count_distinct("visitID").alias("n"))
     best = per_time.groupBy("PatientID").agg(F.min(F.struct("VisitDate", "n")).alias("_b"))
@@ -136,7 +136,7 @@ def patient_diagnosis_map(spark: SparkSession, data_dir: str, lookup: str = "Inf
     pairs = (t.visits.where(F.col("visitID").isNotNull() & F.col("Diagnosis").isNotNull())
                .select("visitID", "Diagnosis", "TreatmentID").distinct())
     owned = lookup_join(pairs, t.treatments.select("TreatmentID", "PatientID").where(F.col("PatientID").isNotNull()),
-                        "TreatmentID")
+                        "TreatmentID", hot_source=t.visits)
     counts = owned.groupBy("PatientID", "Diagnosis").agg(F.count(F.lit(1)).alias("n"))
     # One entry per distinct diagnosis of the patient: bounded by the diagnosis vocabulary.
     maps = counts.groupBy("PatientID").agg(
@@ -161,7 +161,8 @@ def staff_visit_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     visits = (t.visits.where(F.col("visitID").isNotNull())
                .select("visitID", "VisitDate", F.col("staffID").isNull().alias("_no_staff"), "staffID"))
     first = earliest_per_key(visits, "visitID", ["VisitDate", "_no_staff", "staffID"]).drop("_no_staff")
-    named = lookup_join(first, t.staffs.select("staffID", "StaffName"), "staffID", how="left")
+    named = lookup_join(first, t.staffs.select("staffID", "StaffName"), "staffID", how="left",
+                        hot_source=t.visits)
     name = F.coalesce(F.col("StaffName"), F.lit("unknown"))
     return named.select("visitID", F.concat(name, F.lit(" @ "), to_minute(F.col("VisitDate"))).alias("label"))
 
