@@ -52,10 +52,9 @@ def _split_scan(df: DataFrame, key: str, order: Sequence[Column], payload: Seque
                 n_back: int, sums: Sequence[str], partitions: int | None) -> DataFrame:
     base_cols = df.columns
     by = [F.col(key).asc_nulls_first(), *order]
-    # Without a count, adaptive execution sizes the ranges (merged ranges stay in
-    # order). Checkpointed so that partition membership is fixed for both uses below.
+    # Without a count, adaptive execution sizes the ranges (merged ranges stay in order).
     ranged = df.repartitionByRange(partitions, *by) if partitions else df.repartitionByRange(*by)
-    ranged = cut_lineage(ranged.withColumn("_p", F.spark_partition_id()))
+    ranged = ranged.withColumn("_p", F.spark_partition_id())
     w = Window.partitionBy("_p", key).orderBy(*order)
     run = w.rowsBetween(Window.unboundedPreceding, 0)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -66,7 +65,9 @@ def _split_scan(df: DataFrame, key: str, order: Sequence[Column], payload: Seque
     for c in sums:
         local_cols[f"_ls_{c}"] = F.sum(c).over(run)
         local_cols[f"_ln_{c}"] = F.count(c).over(run)
-    local = ranged.withColumns(local_cols)
+    # Checkpointed once: partition membership and the slice windows are then
+    # fixed for the three uses below, and computed only once.
+    local = cut_lineage(ranged.withColumns(local_cols))
 
     # Keys whose rows span several partitions; at most one per partition boundary.
     seg = local.groupBy("_p", key).agg(
