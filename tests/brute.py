@@ -45,8 +45,9 @@ def final_state(data_dir):
     return state
 
 
-def scd2(data_dir, start):
-    changes = sorted(feed(data_dir), key=lambda r: tuple(r[c] for c in KEY_ORDER))
+def scd2(data_dir, start, last_batch=None):
+    changes = sorted((r for r in feed(data_dir) if last_batch is None or r["batch_id"] <= last_batch),
+                     key=lambda r: tuple(r[c] for c in KEY_ORDER))
     rows_out = []
     open_rows, last_vf = {}, {}
     for k, (name, city) in base(data_dir).items():

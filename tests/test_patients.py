@@ -154,3 +154,19 @@ def test_dimension_as_of(spark, which):
     got = p.patient_dimension_as_of(spark, d)
     assert got.count() == len(want)
     assert _by_key(got, ["Name", "City", "valid_from"]) == want
+
+
+@pytest.mark.parametrize("which", DIRS)
+def test_dimension_after_each_batch_is_readable(spark, which):
+    import tempfile
+
+    from larch.operators.scd import scd2_as_of_batch
+
+    d = _dir(which)
+    versions = p.build_patient_dimension(spark, d, tempfile.mkdtemp(prefix="larch-dim-") + "/v")
+    for batch in (0, 1, 15, 30):
+        want = sorted(brute.scd2(d, START, last_batch=batch), key=lambda r: (r[0], r[3]))
+        dim = scd2_as_of_batch(versions, batch).collect()
+        got = sorted([(r.PatientID, r.Name, r.City, r.valid_from, r.valid_to) for r in dim],
+                     key=lambda r: (r[0], r[3]))
+        assert got == want, batch
