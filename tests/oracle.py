@@ -1,4 +1,4 @@
-"""Compare Spark results with DuckDB running a query's reference SQL."""
+"""Compare Spark results with DuckDB running a SQL statement of the same result."""
 
 import datetime as dt
 import decimal

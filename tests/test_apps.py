@@ -21,7 +21,7 @@ CASES = [
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, fn, sql, which):
+def test_matches_sql_statement(spark, fn, sql, which):
     d = os.path.join(DATA_ROOT, which)
     assert_same(fn(spark, d), duck(d), sql)
 

@@ -31,7 +31,7 @@ CASES = [
 
 @pytest.mark.parametrize("fn,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, fn, sql, ordered, which):
+def test_matches_sql_statement(spark, fn, sql, ordered, which):
     import os
     from tests.conftest import DATA_ROOT
     d = os.path.join(DATA_ROOT, which)
