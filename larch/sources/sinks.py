@@ -25,17 +25,23 @@ CSV_ROUND_TRIP = {
 }
 
 
-def _input_roots(df: DataFrame) -> list[str]:
-    return [p.rstrip("/") for p in df.inputFiles()]
+def _bare(path: str) -> str:
+    """A local path without its ``file:`` scheme and with one leading slash."""
+    for prefix in ("file://", "file:"):
+        if path.startswith(prefix):
+            path = path[len(prefix):]
+            break
+    while path.startswith("//"):
+        path = path[1:]
+    return path.rstrip("/")
 
 
 def refuse_overlap(df: DataFrame, dest: str) -> None:
     """Raise when ``dest`` is, contains, or lies inside an input of ``df``."""
-    dest_n = dest.rstrip("/").replace("file://", "file:")
-    bare = dest_n[5:] if dest_n.startswith("file:") else dest_n
-    for src in _input_roots(df):
-        src_b = src[5:] if src.startswith("file:") else src
-        if src_b == bare or src_b.startswith(bare + "/") or bare.startswith(src_b + "/"):
+    target = _bare(dest)
+    for src in df.inputFiles():
+        source = _bare(src)
+        if source == target or source.startswith(target + "/") or target.startswith(source + "/"):
             raise ValueError(f"destination {dest} overlaps input {src}")
 
 

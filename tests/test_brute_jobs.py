@@ -131,3 +131,19 @@ def test_staff_statement_audit(spark, which):
         (2, None, None, clock, "etl", None, None, on_leave),
         (3, None, None, None, None, clock, "etl", orphans),
     ]
+
+
+def test_csv_export_refuses_existing_folder(spark):
+    import tempfile
+
+    from larch.sources.sinks import write_csv, write_parquet
+
+    folder = tempfile.mkdtemp(prefix="larch-csv-")
+    df = spark.range(3)
+    write_csv(df, f"{folder}/out")
+    with pytest.raises(Exception):
+        write_csv(df, f"{folder}/out")
+    src = f"{folder}/src"
+    write_parquet(df, src)
+    with pytest.raises(ValueError):
+        write_parquet(spark.read.parquet(src), src, mode="overwrite")

@@ -68,3 +68,13 @@ def test_skew_split_path_on_real_hot_keys(spark, sf_dir, monkeypatch, fn, sql):
     monkeypatch.setattr(relational, "HOT_KEY_ROWS", 50)
     monkeypatch.setattr(relational, "SALT_BUCKETS", 5)
     assert_same(fn(spark, sf_dir), duck(sf_dir), sql)
+
+
+def test_external_table_drop_keeps_files(spark, sf_dir):
+    df = h.gold_external_table(spark, sf_dir)
+    path = [r for r in spark.sql("DESCRIBE TABLE EXTENDED larch.hospital_treatment_cost_external").collect()
+            if r.col_name == "Location"][0].data_type
+    n = df.count()
+    spark.sql("DROP TABLE larch.hospital_treatment_cost_external")
+    assert spark.read.parquet(path).count() == n
+    assert spark.table("larch.hospital_treatment_cost_managed").count() == n
