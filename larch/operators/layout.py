@@ -53,12 +53,12 @@ def _scaled_bits(c: Column, lo: Column, hi: Column, bits: int) -> Column:
 def zorder_value(df: DataFrame, columns: Sequence[str], bits: int = 16) -> DataFrame:
     """Add ``_z``: the bit-interleaved (Morton) code of the scaled ``columns``.
 
-    Ranges come from one statistics row, broadcast (bounded). A null in any
-    column gives a null code, which sorts first.
+    Ranges come from one statistics row, read as a scalar subquery. A null in
+    any column gives a null code, which sorts first.
     """
-    stats = df.agg(*[a for c in columns for a in (F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}"))])
-    joined = df.crossJoin(F.broadcast(stats))
-    scaled = [_scaled_bits(F.col(c), F.col(f"_lo_{c}"), F.col(f"_hi_{c}"), bits) for c in columns]
+    stats = df.select(F.struct(*[a for c in columns for a in (
+        F.min(c).alias(f"lo_{c}"), F.max(c).alias(f"hi_{c}"))])).scalar()
+    scaled = [_scaled_bits(F.col(c), stats[f"lo_{c}"], stats[f"hi_{c}"], bits) for c in columns]
     k = len(columns)
     terms = []
     for i in range(bits):
@@ -67,7 +67,7 @@ def zorder_value(df: DataFrame, columns: Sequence[str], bits: int = 16) -> DataF
     z = terms[0]
     for t in terms[1:]:
         z = z.bitwiseOR(t)
-    return joined.withColumn("_z", z).drop(*[f"_{e}_{c}" for c in columns for e in ("lo", "hi")])
+    return df.withColumn("_z", z)
 
 
 def zorder_cluster(df: DataFrame, columns: Sequence[str], dest: str, n_files: int) -> DataFrame:

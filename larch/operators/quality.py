@@ -1,8 +1,8 @@
 """Data-quality checks and scaling.
 
-Statistics come from one ungrouped aggregate (a single row, so joining it back
-with a broadcast is bounded). Per-column results are unpivoted with ``stack``
-so one scan answers every column.
+Statistics come from one ungrouped aggregate read as a scalar subquery: it is
+computed once and used as values, with no join. Per-column results are
+unpivoted from one wide row, so one scan answers every column.
 """
 
 from __future__ import annotations
@@ -73,34 +73,34 @@ def outlier_counts(df: DataFrame, columns: Sequence[str] | None = None,
     A null or zero deviation flags nothing. Two passes: statistics, then counts.
     """
     columns = list(columns or numeric_columns(df))
-    stats = df.agg(*[agg for c in columns for agg in (
-        F.avg(nan_to_null(F.col(c).cast("double"))).alias(f"_mean_{c}"),
-        F.stddev_samp(nan_to_null(F.col(c).cast("double"))).alias(f"_std_{c}"))])
-    joined = df.select(*columns).crossJoin(F.broadcast(stats))
+    # One statistics row, read as a scalar subquery (computed once, used as values).
+    stats = df.select(F.struct(*[agg for c in columns for agg in (
+        F.avg(nan_to_null(F.col(c).cast("double"))).alias(f"mean_{c}"),
+        F.stddev_samp(nan_to_null(F.col(c).cast("double"))).alias(f"std_{c}"))])).scalar()
     aggs = []
     for c in columns:
         v = nan_to_null(F.col(c).cast("double"))
-        std = F.col(f"_std_{c}")
-        z = F.abs(v - F.col(f"_mean_{c}")) / std
+        std = stats[f"std_{c}"]
+        z = F.abs(v - stats[f"mean_{c}"]) / std
         aggs.append(F.count_if(std.isNotNull() & (std != 0) & (z > threshold)).alias(f"outliers__{c}"))
-    return _unpivot(joined.agg(*aggs), columns, ["outliers"])
+    return _unpivot(df.agg(*aggs), columns, ["outliers"])
 
 
 def minmax_scale(df: DataFrame, column: str, out: str) -> DataFrame:
     """``(x - min) / (max - min)`` as double; null when x is null or max equals min."""
-    stats = df.agg(F.min(column).alias("_lo"), F.max(column).alias("_hi"))
+    stats = df.select(F.struct(F.min(column).alias("lo"), F.max(column).alias("hi"))).scalar()
+    lo, hi = stats["lo"], stats["hi"]
     x = F.col(column)
-    scaled = F.when(F.col("_hi") != F.col("_lo"),
-                    (x - F.col("_lo")).cast("double") / (F.col("_hi") - F.col("_lo")).cast("double"))
-    return df.crossJoin(F.broadcast(stats)).withColumn(out, scaled).drop("_lo", "_hi")
+    scaled = F.when(hi != lo, (x - lo).cast("double") / (hi - lo).cast("double"))
+    return df.withColumn(out, scaled)
 
 
 def zscore_scale(df: DataFrame, column: str, out: str) -> DataFrame:
     """``(x - mean) / sample deviation`` as double; null for a zero or undefined deviation."""
     xd = nan_to_null(F.col(column).cast("double"))
-    stats = df.agg(F.avg(xd).alias("_mu"), F.stddev_samp(xd).alias("_sd"))
-    z = F.when(F.col("_sd") != 0, (xd - F.col("_mu")) / F.col("_sd"))
-    return df.crossJoin(F.broadcast(stats)).withColumn(out, z).drop("_mu", "_sd")
+    stats = df.select(F.struct(F.avg(xd).alias("mu"), F.stddev_samp(xd).alias("sd"))).scalar()
+    z = F.when(stats["sd"] != 0, (xd - stats["mu"]) / stats["sd"])
+    return df.withColumn(out, z)
 
 
 def batch_issues(df: DataFrame, numeric: Sequence[str] | None = None,
@@ -128,13 +128,14 @@ def orphan_report(links: Sequence[tuple[str, DataFrame, str, DataFrame, str]]) -
     parts = []
     for name, child, child_col, parent, parent_col in links:
         values = child.groupBy(F.col(child_col).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
-        keys = parent.select(F.col(parent_col).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-        orphans = (values.where(F.col("_v").isNotNull())
-                         .join(keys, F.col("_v") == F.col("_k"), "left_anti")
-                         .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("orphans")))
-        nulls = values.where(F.col("_v").isNull()).agg(
-            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("null_refs"))
-        parts.append(orphans.crossJoin(nulls).select(F.lit(name).alias("link"), "orphans", "null_refs"))
+        keys = (parent.select(F.col(parent_col).alias("_k")).where(F.col("_k").isNotNull())
+                      .distinct().withColumn("_found", F.lit(True)))
+        marked = values.join(keys, F.col("_v") == F.col("_k"), "left")
+        orphan = F.col("_v").isNotNull() & F.col("_found").isNull()
+        parts.append(marked.agg(
+            F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0)).cast("bigint").alias("orphans"),
+            F.coalesce(F.sum(F.when(F.col("_v").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_refs"),
+        ).select(F.lit(name).alias("link"), "orphans", "null_refs"))
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)

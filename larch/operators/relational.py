@@ -139,10 +139,9 @@ def earliest_per_key(df: DataFrame, keys: str | Sequence[str],
 
 def filter_above_average(df: DataFrame, value: str) -> DataFrame:
     """Rows whose ``value`` is strictly above the mean of its non-null values."""
-    stats = df.agg(F.avg(value).alias("_mean"))
-    # One row by construction, so the broadcast is bounded.
-    return (df.crossJoin(F.broadcast(stats))
-              .where(F.col(value) > F.col("_mean")).drop("_mean"))
+    # A scalar subquery: the mean is computed once and compared as a value.
+    mean = df.select(F.avg(value)).scalar()
+    return df.where(F.col(value) > mean)
 
 
 def anti_join_not_in(df: DataFrame, other: DataFrame, left_key: str, right_key: str) -> DataFrame:
@@ -151,10 +150,8 @@ def anti_join_not_in(df: DataFrame, other: DataFrame, left_key: str, right_key:
     A null in the subquery makes ``NOT IN`` true for no row; a null probe key
     never qualifies either.
     """
-    null_count = other.agg(F.count_if(F.col(right_key).isNull()).alias("_nn"))
+    nulls = other.select(F.count_if(F.col(right_key).isNull())).scalar()
     base = df.where(F.col(left_key).isNotNull()).join(
         other.select(F.col(right_key).alias("_rk")).distinct(),
         F.col(left_key) == F.col("_rk"), "left_anti")
-    # One row by construction, so the broadcast is bounded.
-    return (base.crossJoin(F.broadcast(null_count))
-                .where(F.col("_nn") == 0).drop("_nn"))
+    return base.where(nulls == 0)

@@ -47,8 +47,9 @@ def audited_order_update(spark: SparkSession, data_dir: str, customer: int | Non
     log = audit_value_changes(before, after, "o_orderkey", "o_totalprice", F.lit(True),
                               _clock(clock), "OldTotalDue", "NewTotalDue")
     write_parquet(log, f"{base}/value_change_log", mode="append")
-    logged = spark.read.parquet(f"{base}/value_change_log")
-    return (total.crossJoin(logged)
+    logged = (spark.read.parquet(f"{base}/value_change_log")
+                   .withColumn("CustomerID", F.lit(customer).cast("bigint")))
+    return (total.join(logged, "CustomerID")
                  .select("CustomerID", "totalsalesamount", F.col("o_orderkey").alias("SalesOrderID"),
                          "OldTotalDue", "NewTotalDue", "ChangeDate"))
 

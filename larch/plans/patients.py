@@ -79,9 +79,8 @@ def patient_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     base = t.patients
     new_keys = (patient_feed(t).where(F.col("op") == "INSERT").select(KEY)
                 .join(base.select(KEY), KEY, "left_anti"))
-    top = F.broadcast(base.agg(F.max(KEY).alias("_m")))   # one row
-    numbered = scd.dense_numbering(new_keys, KEY, 0, "_seq")
-    return numbered.crossJoin(top).select(KEY, (F.col("_m") + F.col("_seq")).alias("dim_key"))
+    top = base.select(F.max(KEY)).scalar()
+    return scd.dense_numbering(new_keys, KEY, top, "dim_key")
 
 
 PATIENT_SURROGATE_KEYS_SQL = """

@@ -82,3 +82,13 @@ def test_long_words(spark):
     df = spark.createDataFrame([("  Patient  reports\tsevere, headache! ok ",), ("tiny bit",), ("",)], "s STRING")
     got = [r[0] for r in df.select(long_words(F.col("s"))).collect()]
     assert got == ["Patient reports severe, headache!", "", ""]
+
+
+def test_not_in_follows_sql_null_rule(spark):
+    from larch.operators.relational import anti_join_not_in
+
+    left = spark.createDataFrame([(1,), (2,), (None,)], "k INT")
+    right = spark.createDataFrame([(2,)], "k INT")
+    assert [r.k for r in anti_join_not_in(left, right, "k", "k").collect()] == [1]
+    with_null = spark.createDataFrame([(2,), (None,)], "k INT")
+    assert anti_join_not_in(left, with_null, "k", "k").count() == 0

@@ -92,3 +92,44 @@ def test_scd2_equals_sequential_fold(spark, initial, feed):
     assert got == want
     current = [r[0] for r in got if r[4] is None]
     assert len(current) == len(set(current))
+
+
+facts = st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 5)), st.integers(0, 3)), max_size=40)
+dims = st.dictionaries(st.integers(0, 6), st.sampled_from(["a", "b", None]), max_size=6)
+
+
+@SETTINGS
+@given(fact_rows=facts, dim=dims, how=st.sampled_from(["inner", "left"]), buckets=st.integers(1, 4))
+def test_skew_split_join_equals_plain_join(spark, fact_rows, dim, how, buckets):
+    from larch.operators.relational import skew_split_join
+
+    fact = spark.createDataFrame([(i, k, v) for i, (k, v) in enumerate(fact_rows)], "fid BIGINT, k BIGINT, v INT")
+    d = spark.createDataFrame(list(dim.items()), "k BIGINT, name STRING")
+    want = sorted(map(tuple, fact.join(d, "k", how).select("fid", "k", "v", "name").collect()), key=_order)
+    got = skew_split_join(fact, d, "k", how, hot_key_rows=2, salt_buckets=buckets)
+    assert sorted(map(tuple, got.select("fid", "k", "v", "name").collect()), key=_order) == want
+
+
+series = st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 3)), st.one_of(st.none(), st.floats(-5, 5))),
+                  min_size=1, max_size=60)
+
+
+@SETTINGS
+@given(rows=series, parts=st.integers(1, 9), n_back=st.integers(1, 3))
+def test_split_ordered_scan_equals_window(spark, rows, parts, n_back):
+    from pyspark.sql import functions as F
+
+    from larch.operators.windows import ordered_scan
+
+    df = spark.createDataFrame([(k, i, v) for i, (k, v) in enumerate(rows)], "k BIGINT, t BIGINT, v DOUBLE")
+    args = dict(key="k", order=[F.col("t").asc()], payload=["v"], n_back=n_back, sums=["v"])
+    cols = ["k", "t", "_pos", *[f"_prev{j}" for j in range(1, n_back + 1)], "_run_cnt_v"]
+    plain = ordered_scan(df, hot_key_rows=10**9, **args)
+    split = ordered_scan(df, hot_key_rows=1, partitions=parts, **args)
+    a = sorted(map(tuple, plain.select(*cols).collect()), key=_order)
+    b = sorted(map(tuple, split.select(*cols).collect()), key=_order)
+    assert a == b
+    sums_a = {(r.k, r.t): r._run_sum_v for r in plain.collect()}
+    for r in split.collect():
+        x, y = sums_a[(r.k, r.t)], r._run_sum_v
+        assert (x is None and y is None) or abs(x - y) <= 1e-9 * max(1.0, abs(x))
