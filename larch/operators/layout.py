@@ -53,12 +53,13 @@ def _scaled_bits(c: Column, lo: Column, hi: Column, bits: int) -> Column:
 def zorder_value(df: DataFrame, columns: Sequence[str], bits: int = 16) -> DataFrame:
     """Add ``_z``: the bit-interleaved (Morton) code of the scaled ``columns``.
 
-    Ranges come from one statistics row, read as a scalar subquery. A null in
-    any column gives a null code, which sorts first.
+    Ranges come from one statistics row, read once (bounded) and used as
+    literals. A null in any column gives a null code, which sorts first.
     """
-    stats = df.select(F.struct(*[a for c in columns for a in (
-        F.min(c).alias(f"lo_{c}"), F.max(c).alias(f"hi_{c}"))])).scalar()
-    scaled = [_scaled_bits(F.col(c), stats[f"lo_{c}"], stats[f"hi_{c}"], bits) for c in columns]
+    stats = df.agg(*[a for c in columns for a in (
+        F.min(c).cast("double").alias(f"lo_{c}"), F.max(c).cast("double").alias(f"hi_{c}"))]).first()
+    scaled = [_scaled_bits(F.col(c), F.lit(stats[f"lo_{c}"]).cast("double"),
+                           F.lit(stats[f"hi_{c}"]).cast("double"), bits) for c in columns]
     k = len(columns)
     terms = []
     for i in range(bits):

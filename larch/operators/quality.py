@@ -1,8 +1,9 @@
 """Data-quality checks and scaling.
 
-Statistics come from one ungrouped aggregate read as a scalar subquery: it is
-computed once and used as values, with no join. Per-column results are
-unpivoted from one wide row, so one scan answers every column.
+Statistics come from one ungrouped aggregate: a single row, read once on the
+driver (bounded) and used as literal values in the next pass, with no join.
+Per-column results are unpivoted from one wide row, so one scan answers every
+column.
 """
 
 from __future__ import annotations
@@ -73,23 +74,23 @@ def outlier_counts(df: DataFrame, columns: Sequence[str] | None = None,
     A null or zero deviation flags nothing. Two passes: statistics, then counts.
     """
     columns = list(columns or numeric_columns(df))
-    # One statistics row, read as a scalar subquery (computed once, used as values).
-    stats = df.select(F.struct(*[agg for c in columns for agg in (
+    stats = df.agg(*[agg for c in columns for agg in (
         F.avg(nan_to_null(F.col(c).cast("double"))).alias(f"mean_{c}"),
-        F.stddev_samp(nan_to_null(F.col(c).cast("double"))).alias(f"std_{c}"))])).scalar()
+        F.stddev_samp(nan_to_null(F.col(c).cast("double"))).alias(f"std_{c}"))]).first()
     aggs = []
     for c in columns:
         v = nan_to_null(F.col(c).cast("double"))
-        std = stats[f"std_{c}"]
-        z = F.abs(v - stats[f"mean_{c}"]) / std
+        std = F.lit(stats[f"std_{c}"]).cast("double")
+        z = F.abs(v - F.lit(stats[f"mean_{c}"]).cast("double")) / std
         aggs.append(F.count_if(std.isNotNull() & (std != 0) & (z > threshold)).alias(f"outliers__{c}"))
     return _unpivot(df.agg(*aggs), columns, ["outliers"])
 
 
 def minmax_scale(df: DataFrame, column: str, out: str) -> DataFrame:
     """``(x - min) / (max - min)`` as double; null when x is null or max equals min."""
-    stats = df.select(F.struct(F.min(column).alias("lo"), F.max(column).alias("hi"))).scalar()
-    lo, hi = stats["lo"], stats["hi"]
+    stats = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
+    kind = df.schema[column].dataType
+    lo, hi = F.lit(stats["lo"]).cast(kind), F.lit(stats["hi"]).cast(kind)
     x = F.col(column)
     scaled = F.when(hi != lo, (x - lo).cast("double") / (hi - lo).cast("double"))
     return df.withColumn(out, scaled)
@@ -98,8 +99,9 @@ def minmax_scale(df: DataFrame, column: str, out: str) -> DataFrame:
 def zscore_scale(df: DataFrame, column: str, out: str) -> DataFrame:
     """``(x - mean) / sample deviation`` as double; null for a zero or undefined deviation."""
     xd = nan_to_null(F.col(column).cast("double"))
-    stats = df.select(F.struct(F.avg(xd).alias("mu"), F.stddev_samp(xd).alias("sd"))).scalar()
-    z = F.when(stats["sd"] != 0, (xd - stats["mu"]) / stats["sd"])
+    stats = df.agg(F.avg(xd).alias("mu"), F.stddev_samp(xd).alias("sd")).first()
+    mu, sd = F.lit(stats["mu"]).cast("double"), F.lit(stats["sd"]).cast("double")
+    z = F.when(sd != 0, (xd - mu) / sd)
     return df.withColumn(out, z)
 
 
