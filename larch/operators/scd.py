@@ -136,6 +136,7 @@ def _scd2_fold(key: str, attrs: Sequence[str]):
                         open_row[-3], open_row[-1] = ts, int(rec.batch_id)
                         done.append(open_row)
                         open_row = None
+                        last_vf = ts        # later changes must start after the close
                     continue
                 if open_row is not None:
                     same = all(_same(a, b) for a, b in zip(open_row[2:2 + len(attrs)], values))
@@ -165,10 +166,11 @@ def scd2_history(initial: DataFrame, changes: DataFrame, key: str, attrs: Sequen
     """Full type-2 history after applying ``changes`` in (batch_id, changed_at, change_id) order.
 
     ``initial`` has one row per key (the open rows at ``valid_from``). A change
-    is rejected unless ``changed_at`` is later than the key's last valid_from;
-    an upsert equal to the open row (null-safe) is a no-op; otherwise the open
-    row closes at ``changed_at`` and a new one opens there. DELETE closes the
-    open row. Each output row records the batch that opened and closed it
+    is rejected unless ``changed_at`` is later than the key's last boundary
+    (its last valid_from, or the time a DELETE closed its row), so intervals
+    never overlap; an upsert equal to the open row (null-safe) is a no-op;
+    otherwise the open row closes at ``changed_at`` and a new one opens there.
+    DELETE closes the open row. Each output row records the batch that opened and closed it
     (0 for the initial load). Keys without changes bypass the fold.
     """
     attr_ddl = ", ".join(f"{a} {initial.schema[a].dataType.simpleString()}" for a in attrs)

@@ -63,6 +63,7 @@ def scd2(data_dir, start, last_batch=None):
                 cur[4] = ts
                 rows_out.append(cur)
                 del open_rows[k]
+                last_vf[k] = ts
             continue
         if cur is not None:
             if (cur[1], cur[2]) == (r["Name"], r["City"]):

@@ -131,8 +131,10 @@ def test_scd2_matches_sequential_fold(spark, which):
     assert len(opened) == len(set(opened))
 
 
-def test_scd2_intervals_do_not_overlap(spark):
-    d = _dir("sf0.01")
+@pytest.mark.parametrize("which", ["sf0.01", "sf0.1"])
+def test_scd2_intervals_do_not_overlap(spark, which):
+    # sf0.1 holds keys whose late change predates the close of a DELETE.
+    d = _dir(which)
     by_key = {}
     for r in p.patient_scd2_maintenance(spark, d).collect():
         by_key.setdefault(r.PatientID, []).append((r.valid_from, r.valid_to))

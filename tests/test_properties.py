@@ -80,6 +80,7 @@ def test_scd2_equals_sequential_fold(spark, initial, feed):
             if cur:
                 cur[4] = ts
                 closed.append(open_rows.pop(k))
+                last[k] = ts
             continue
         if cur:
             if (cur[1], cur[2]) == (n, c):
