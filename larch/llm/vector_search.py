@@ -32,8 +32,9 @@ LEAF_VECTORS = 250
 BRANCHES = 8
 CALIBRATION_QUERIES = 300
 RECALL = 0.98
-# Distinct vectors of a leaf that one task scores at once.
-BLOCK_VECTORS = 8192
+# Distinct vectors that one task scores at once.
+SHELF_VECTORS = 8192
+ROUTED_ROWS = 2000
 
 
 class Tree:
@@ -124,32 +125,58 @@ def _filed(tree: Tree):
     return run
 
 
-def _visited(tree: Tree, visits: int, blocks: dict[int, int]):
+def shelved(leaf_rows: dict[int, int]) -> dict[int, list[int]]:
+    """Shelves of each leaf: small leaves share one, a leaf beyond ``SHELF_VECTORS`` is dealt over several."""
+    out, shelf, filled = {}, 0, 0
+    for leaf, n in sorted(leaf_rows.items()):
+        parts = -(-n // SHELF_VECTORS)
+        if filled and filled + n > SHELF_VECTORS:
+            shelf, filled = shelf + 1, 0
+        out[leaf] = list(range(shelf, shelf + parts))
+        shelf, filled = shelf + parts - 1, filled + n if parts == 1 else SHELF_VECTORS
+    return out
+
+
+def _visited(tree: Tree, visits: int, shelves: dict[int, list[int]]):
+    """A row for each query and shelf that holds leaves it visits."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            leaves = [[(leaf, b) for leaf in tree.visit(q, visits) for b in range(blocks.get(leaf, 0))]
-                      for q in batch["embedding"]]
-            out = batch.loc[batch.index.repeat([len(x) for x in leaves])]
-            pairs = [pair for x in leaves for pair in x]
-            yield out.assign(leaf=[a for a, _ in pairs], block=[b for _, b in pairs])
+            rows = []
+            for query, vector in zip(batch["query"], batch["embedding"]):
+                leaves: dict[int, list[int]] = {}
+                for leaf in tree.visit(vector, visits):
+                    for shelf in shelves.get(leaf, []):
+                        leaves.setdefault(shelf, []).append(leaf)
+                rows.extend((vector, query, shelf, held) for shelf, held in leaves.items())
+                if len(rows) >= ROUTED_ROWS:
+                    yield pd.DataFrame(rows, columns=["embedding", "query", "shelf", "leaves"])
+                    rows = []
+            if rows:
+                yield pd.DataFrame(rows, columns=["embedding", "query", "shelf", "leaves"])
     return run
 
 
-def _scored(neighbours: int):
-    """Best ids of one block of a leaf for each query that visits it."""
+def _scored(neighbours: int, leaves: int):
+    """Best ids of one shelf for each query that visits it."""
     def run(queries: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
         if not len(queries) or not len(entries):
             return pd.DataFrame({"query": [], "vec_id": [], "score": []})
-        held, asked = np.stack(entries["embedding"]), np.stack(queries["embedding"])
-        ids, out = entries["ids"].to_list(), []
-        wanted = min(neighbours + 1, len(held))
-        for query, vector, rough in zip(queries["query"], asked, asked @ held.T):
-            # The product in blocks picks rows with room for rounding; their sums are then taken alike.
-            least = np.partition(rough, -wanted)[-wanted]
-            at = np.flatnonzero(rough >= least - 1e-9 * max(1.0, abs(least)))
-            score = (held[at] * vector).sum(axis=1)
-            rows = sorted((-s, i) for s, a in zip(score.tolist(), at) for i in ids[a])[:neighbours + 1]
-            out.extend((query, i, -s) for s, i in rows)
+        held, leaf = np.stack(entries["embedding"]), entries["leaf"].to_numpy()
+        ids, out, wanted = entries["ids"].to_list(), [], min(neighbours + 1, len(held))
+        for start in range(0, len(queries), 128):
+            some = queries.iloc[start:start + 128]
+            asked, open_leaf = np.stack(some["embedding"]), np.zeros((len(some), leaves), bool)
+            for i, visited in enumerate(some["leaves"]):
+                open_leaf[i, visited] = True
+            rough = np.where(open_leaf[:, leaf], asked @ held.T, -np.inf)
+            bounds = np.partition(rough, -wanted, axis=1)[:, -wanted]
+            for query, vector, row, least in zip(some["query"], asked, rough, bounds):
+                # The matrix product picks rows with room for rounding; their sums are then taken alike.
+                at = np.flatnonzero((row > -np.inf) & (row >= least - 1e-9 * max(1.0, abs(least)))
+                                    if np.isfinite(least) else row > -np.inf)
+                score = (held[at] * vector).sum(axis=1)
+                best = sorted((-s, i) for s, a in zip(score.tolist(), at) for i in ids[a])[:neighbours + 1]
+                out.extend((query, i, -s) for s, i in best)
         return pd.DataFrame(out, columns=["query", "vec_id", "score"])
     return run
 
@@ -175,15 +202,16 @@ def nearest(vectors: DataFrame, is_query: F.Column, neighbours: int = NEIGHBOURS
     tree = Tree(sample)
     visits = calibrated_visits(tree, sample, neighbours, recall)
     filed = stored(entries.mapInPandas(_filed(tree), "embedding array<double>, ids array<bigint>, leaf bigint"), "filed-vectors")
-    blocks = {leaf: -(-n // BLOCK_VECTORS) for leaf, n in filed.groupBy("leaf").count().collect()}
-    block = F.lit(0)
-    for leaf, n in blocks.items():
-        if n > 1:
-            block = F.when(F.col("leaf") == leaf, F.pmod(F.xxhash64("embedding"), F.lit(n)).cast("int")).otherwise(block)
+    shelves = shelved({leaf: n for leaf, n in filed.groupBy("leaf").count().collect()})
+    plan = spark.createDataFrame(list(shelves.items()), "leaf bigint, shelves array<int>")
+    # One row for each leaf of a tree that a bounded sample made.
+    entries = filed.join(F.broadcast(plan), "leaf").withColumn(
+        "shelf", F.get("shelves", F.pmod(F.xxhash64("embedding"), F.size("shelves")).cast("int"))).drop("shelves")
     asked = stored(rows.where(is_query).groupBy("embedding").agg(F.min("vec_id").alias("query")), "distinct-queries")
-    routed = asked.mapInPandas(_visited(tree, visits, blocks), "embedding array<double>, query bigint, leaf bigint, block int")
-    found = (routed.groupBy("leaf", "block").cogroup(filed.withColumn("block", block).groupBy("leaf", "block"))
-             .applyInPandas(_scored(neighbours), "query bigint, vec_id bigint, score double"))
+    routed = asked.mapInPandas(_visited(tree, visits, shelves),
+                               "embedding array<double>, query bigint, shelf int, leaves array<int>")
+    found = (routed.groupBy("shelf").cogroup(entries.groupBy("shelf"))
+             .applyInPandas(_scored(neighbours, tree.leaves), "query bigint, vec_id bigint, score double"))
     order = [F.desc("score"), F.asc("vec_id")]
     best = (found.withColumn("place", F.row_number().over(Window.partitionBy("query").orderBy(*order)))
             .where(F.col("place") <= neighbours + 1).groupBy("query")
