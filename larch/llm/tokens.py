@@ -19,20 +19,25 @@ _WORDS_AT_ONCE = 500
 _MARK = "~"
 
 
-def load_tokenizer(path: str | None = None):
-    """The tokenizer in ``path`` (a file); by default ``VOCABULARY`` in the folder ``TOKENIZER_DIR``."""
+def load_tokenizer(path: str | None = None) -> tuple:
+    """The tokenizer in ``path`` (a file), and which of its ids close a word.
+
+    By default it is ``VOCABULARY`` in the folder ``TOKENIZER_DIR``.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
-    return Tokenizer.from_file(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    tokenizer = Tokenizer.from_file(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    closes = np.zeros(tokenizer.get_vocab_size(), bool)
+    closes[[i for word, i in tokenizer.get_vocab().items() if word.endswith("</w>")]] = True
+    return tokenizer, closes
 
 
-def _word_ids(tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all words in order, and their number for each word."""
+def _marked_ids(tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of any words, told apart by a mark between them."""
     mark = tokenizer.encode(_MARK, add_special_tokens=False).ids[0]
     plain = [w if _MARK not in w else "" for w in words]
     joined = [f" {_MARK} ".join(plain[i:i + _WORDS_AT_ONCE]) + f" {_MARK}" for i in range(0, len(plain), _WORDS_AT_ONCE)]
-    got = [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(joined, add_special_tokens=False)]
-    ids = np.concatenate(got) if got else np.empty(0, np.uint32)
+    ids = _joined_ids(tokenizer, joined)
     marks = np.flatnonzero(ids == mark)
     counts = np.diff(marks, prepend=-1) - 1
     ids = np.delete(ids, marks)
@@ -45,10 +50,33 @@ def _word_ids(tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return ids, counts
 
 
-def encode(texts: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
+def _joined_ids(tokenizer, joined: list[str]) -> np.ndarray:
+    got = [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(joined, add_special_tokens=False)]
+    return np.concatenate(got) if got else np.empty(0, np.uint32)
+
+
+def _word_ids(tokenizer, closes: np.ndarray, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All ids, then where those of each word begin and how many they are."""
+    # A word of letters alone ends with the one id that closes it; no mark is needed.
+    letters = pc.and_not(pc.utf8_is_alpha(words), pc.match_substring(words, "\u0130")).to_numpy(zero_copy_only=False)
+    simple = words.filter(pa.array(letters)).to_pylist()
+    ids = _joined_ids(tokenizer, [" ".join(simple[i:i + _WORDS_AT_ONCE]) for i in range(0, len(simple), _WORDS_AT_ONCE)])
+    ends = np.flatnonzero(closes[ids]) + 1
+    if len(ends) != len(simple):
+        letters, ids, ends = np.zeros(len(words), bool), ids[:0], ends[:0]
+    others, counts = _marked_ids(tokenizer, words.filter(pa.array(~letters)).to_pylist())
+    begin, length = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+    length[letters], length[~letters] = np.diff(ends, prepend=0), counts
+    begin[letters] = ends - length[letters]
+    begin[~letters] = len(ids) + np.cumsum(counts) - counts
+    return np.concatenate([ids, others]), begin, length
+
+
+def encode(texts: pa.Array, tokenizer: tuple) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in order, each closed by ``END_ID``, and their number for each text.
 
-    ``texts`` is a large_string array without nulls.
+    ``texts`` is a large_string array without nulls, ``tokenizer`` what
+    :func:`load_tokenizer` gives.
     """
     # Lower case makes fewer distinct words; the vocabulary ignores case but in special tokens.
     if not pc.any(pc.match_substring(texts, "<|")).as_py():
@@ -56,10 +84,21 @@ def encode(texts: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
     split = pc.ascii_split_whitespace(texts)
     of_text = pc.list_value_length(split).to_numpy(zero_copy_only=False)
     coded = split.flatten().dictionary_encode()
-    ids, counts = _word_ids(tokenizer, coded.dictionary.to_pylist())
     word = coded.indices.to_numpy(zero_copy_only=False)
-    length = counts[word]
-    ends = np.cumsum(length)
-    place = np.arange(ends[-1] if len(ends) else 0) + np.repeat((np.cumsum(counts) - counts)[word] - (ends - length), length)
-    closed = np.append(0, ends)[np.cumsum(of_text)]
+    # Letters and the punctuation after them are encoded apart, which leaves far fewer distinct parts.
+    apart = pc.extract_regex(coded.dictionary, r"^(?P<stem>\pL+)(?P<rest>[!-&(-/:-@\[-`{-}]+)$")
+    two = pc.is_valid(apart).to_numpy(zero_copy_only=False)
+    stems = pc.if_else(pa.array(two), pc.struct_field(apart, "stem"), coded.dictionary)
+    parts = pa.concat_arrays([stems, pc.struct_field(apart, "rest").filter(pa.array(two))]).dictionary_encode()
+    ids, begin, counts = _word_ids(*tokenizer, parts.dictionary)
+    stem, rest = np.split(parts.indices.to_numpy(zero_copy_only=False), [len(two)])
+    second = np.zeros(len(two), np.int64)
+    second[two] = rest
+    part = np.repeat(stem[word], 1 + two[word])
+    part_ends = np.cumsum(1 + two[word])
+    part[part_ends[two[word]] - 1] = second[word[two[word]]]
+    length = counts[part]
+    ends = np.append(0, np.cumsum(length))
+    place = np.arange(ends[-1]) + np.repeat(begin[part] - ends[:-1], length)
+    closed = ends[np.append(0, part_ends)[np.append(0, np.cumsum(of_text))[1:]]]
     return np.insert(ids[place], closed, END_ID).astype(np.uint32), np.diff(closed, prepend=0) + 1
