@@ -56,7 +56,7 @@ def _joined_ids(tokenizer, joined: list[str]) -> np.ndarray:
 
 
 def _word_ids(tokenizer, closes: np.ndarray, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All ids, then where those of each word begin and how many they are."""
+    """Runs of ids one after another, their lengths, and which run is that of each word."""
     # A word of letters alone ends with the one id that closes it; no mark is needed.
     letters = pc.and_not(pc.utf8_is_alpha(words), pc.match_substring(words, "\u0130")).to_numpy(zero_copy_only=False)
     simple = words.filter(pa.array(letters)).to_pylist()
@@ -65,11 +65,9 @@ def _word_ids(tokenizer, closes: np.ndarray, words: pa.Array) -> tuple[np.ndarra
     if len(ends) != len(simple):
         letters, ids, ends = np.zeros(len(words), bool), ids[:0], ends[:0]
     others, counts = _marked_ids(tokenizer, words.filter(pa.array(~letters)).to_pylist())
-    begin, length = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
-    length[letters], length[~letters] = np.diff(ends, prepend=0), counts
-    begin[letters] = ends - length[letters]
-    begin[~letters] = len(ids) + np.cumsum(counts) - counts
-    return np.concatenate([ids, others]), begin, length
+    place = np.empty(len(words), np.int64)
+    place[letters], place[~letters] = np.arange(len(ends)), len(ends) + np.arange(len(counts))
+    return np.concatenate([ids, others]), np.concatenate([np.diff(ends, prepend=0), counts]), place
 
 
 def encode(texts: pa.Array, tokenizer: tuple) -> tuple[np.ndarray, np.ndarray]:
@@ -90,15 +88,15 @@ def encode(texts: pa.Array, tokenizer: tuple) -> tuple[np.ndarray, np.ndarray]:
     two = pc.is_valid(apart).to_numpy(zero_copy_only=False)
     stems = pc.if_else(pa.array(two), pc.struct_field(apart, "stem"), coded.dictionary)
     parts = pa.concat_arrays([stems, pc.struct_field(apart, "rest").filter(pa.array(two))]).dictionary_encode()
-    ids, begin, counts = _word_ids(*tokenizer, parts.dictionary)
+    ids, lengths, run = _word_ids(*tokenizer, parts.dictionary)
     stem, rest = np.split(parts.indices.to_numpy(zero_copy_only=False), [len(two)])
     second = np.zeros(len(two), np.int64)
     second[two] = rest
     part = np.repeat(stem[word], 1 + two[word])
     part_ends = np.cumsum(1 + two[word])
     part[part_ends[two[word]] - 1] = second[word[two[word]]]
-    length = counts[part]
-    ends = np.append(0, np.cumsum(length))
-    place = np.arange(ends[-1]) + np.repeat(begin[part] - ends[:-1], length)
-    closed = ends[np.append(0, part_ends)[np.append(0, np.cumsum(of_text))[1:]]]
-    return np.insert(ids[place], closed, END_ID).astype(np.uint32), np.diff(closed, prepend=0) + 1
+    closed = np.append(0, part_ends)[np.cumsum(of_text)]
+    part = np.insert(run[part], closed, len(lengths))
+    runs = pa.LargeListArray.from_arrays(np.append(0, np.cumsum(np.append(lengths, 1))), pa.array(np.append(ids, END_ID).astype(np.uint32)))
+    text_ends = np.cumsum(np.append(lengths, 1)[part])[closed + np.arange(len(closed))]
+    return runs.take(pa.array(part)).flatten().to_numpy(), np.diff(text_ends, prepend=0)
