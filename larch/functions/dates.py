@@ -86,6 +86,7 @@ def days_between(start: Column, end: Column, absolute: bool = False) -> Column:
 
 
 def whole_days_between(start_ts: Column, end_ts: Column) -> Column:
-    """Whole days (floor) between two timestamps."""
-    micros = F.unix_micros(end_ts.cast("timestamp")) - F.unix_micros(start_ts.cast("timestamp"))
-    return F.floor(micros / F.lit(86_400_000_000)).cast("int")
+    """Whole days (floor) between two timestamps without zone, whatever the session's time zone."""
+    gap = end_ts.cast("timestamp_ntz") - start_ts.cast("timestamp_ntz")
+    days = F.extract(F.lit("DAY"), gap)
+    return F.when(gap < F.expr("INTERVAL '1' DAY") * days, days - 1).otherwise(days).cast("int")

@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 1_000_000
 # A key holding at least this many fact rows is treated as hot.
 HOT_KEY_ROWS = 1_000_000
-# At most this many hot keys are split off (the heaviest ones); the rest take
-# the ordinary shuffle path, which is exact for every key.
-MAX_HOT_KEYS = 10_000
 # Number of salt buckets a hot key's rows are spread over.
 SALT_BUCKETS = 64
 
@@ -29,22 +26,19 @@ def _cols(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
-def hot_keys(source: DataFrame, key: str, hot_key_rows: int | None = None,
-             max_hot_keys: int | None = None) -> DataFrame:
-    """Keys holding at least ``hot_key_rows`` rows of ``source``, heaviest first.
+def hot_keys(source: DataFrame, key: str, hot_key_rows: int | None = None) -> DataFrame:
+    """Keys holding at least ``hot_key_rows`` rows of ``source``.
 
-    A partial-aggregated count per key; at most ``max_hot_keys`` keys are kept,
-    so the result is bounded and safe to broadcast.
+    A partial-aggregated count per key. There is at most one such key for every
+    ``hot_key_rows`` rows, so the result is small enough to broadcast.
     """
     hot_key_rows = HOT_KEY_ROWS if hot_key_rows is None else hot_key_rows
-    max_hot_keys = MAX_HOT_KEYS if max_hot_keys is None else max_hot_keys
     counts = source.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return (counts.where(F.col("_n") >= hot_key_rows)
-                  .orderBy(F.desc("_n"), F.asc(key)).limit(max_hot_keys).select(key))
+    return counts.where(F.col("_n") >= hot_key_rows).select(key)
 
 
 def skew_split_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                    hot_key_rows: int | None = None, max_hot_keys: int | None = None,
+                    hot_key_rows: int | None = None,
                     salt_buckets: int | None = None, hot_source: DataFrame | None = None) -> DataFrame:
     """Equi-join on ``key`` that spreads each hot key's fact rows over many tasks.
 
@@ -54,17 +48,17 @@ def skew_split_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner
     on ``(key, salt)``, so a hot key is split across ``salt_buckets`` tasks
     while the fact side is read once. Hot keys are counted on ``hot_source``
     (a base table with the same key, cheaper than a derived fact) or on the
-    fact itself. Keys beyond ``max_hot_keys`` are joined unsalted, which is
-    exact. ``how`` is ``inner`` or ``left``.
+    fact itself. Null keys match nothing and are salted too, so a left join
+    spreads them. ``how`` is ``inner`` or ``left``.
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_split_join supports inner and left joins")
     salt_buckets = SALT_BUCKETS if salt_buckets is None else salt_buckets
-    hot = hot_keys(fact if hot_source is None else hot_source, key, hot_key_rows, max_hot_keys)
-    # Bounded by construction (at most max_hot_keys rows), so broadcasting is safe.
+    hot = hot_keys(fact if hot_source is None else hot_source, key, hot_key_rows)
+    # Bounded by the row threshold, so broadcasting is safe.
     flags = F.broadcast(hot.withColumn("_hot", F.lit(True)))
     salted_fact = (fact.join(flags, key, "left")
-                       .withColumn("_salt", F.when(F.col("_hot"), F.pmod(
+                       .withColumn("_salt", F.when(F.col("_hot") | F.col(key).isNull(), F.pmod(
                            F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salt_buckets)))
                            .otherwise(F.lit(0).cast("long")))
                        .drop("_hot"))

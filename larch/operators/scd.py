@@ -113,7 +113,7 @@ def _scd2_fold(key: str, attrs: Sequence[str]):
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cur_key = None
         open_row = None      # [s_key, key, *attrs, valid_from, None, opened_batch, None]
-        last_vf = None
+        last_vf = closed = None
         for pdf in batches:
             done: list = []
             for rec in pdf.itertuples(index=False):
@@ -121,7 +121,7 @@ def _scd2_fold(key: str, attrs: Sequence[str]):
                 if k != cur_key:
                     if open_row is not None:
                         done.append(open_row)
-                    cur_key, open_row, last_vf = k, None, None
+                    cur_key, open_row, last_vf, closed = k, None, None, None
                 if rec.ev_kind == 0:          # the key's open row before the changes
                     open_row = [int(rec.s_key), k, *[getattr(rec, a) for a in attrs],
                                 rec.valid_from, None, int(rec.opened_batch), None]
@@ -130,13 +130,15 @@ def _scd2_fold(key: str, attrs: Sequence[str]):
                 ts = rec.changed_at
                 if last_vf is not None and not ts > last_vf:
                     continue                # not later than the key's last valid_from
+                if closed is not None and ts < closed:
+                    continue                # would overlap the row that a DELETE closed
                 values = [getattr(rec, a) for a in attrs]
                 if rec.op == DELETE:
                     if open_row is not None:
                         open_row[-3], open_row[-1] = ts, int(rec.batch_id)
                         done.append(open_row)
                         open_row = None
-                        last_vf = ts        # later changes must start after the close
+                        closed = ts         # the next row may start at the close, not before it
                     continue
                 if open_row is not None:
                     same = all(_same(a, b) for a, b in zip(open_row[2:2 + len(attrs)], values))
@@ -166,9 +168,9 @@ def scd2_history(initial: DataFrame, changes: DataFrame, key: str, attrs: Sequen
     """Full type-2 history after applying ``changes`` in (batch_id, changed_at, change_id) order.
 
     ``initial`` has one row per key (the open rows at ``valid_from``). A change
-    is rejected unless ``changed_at`` is later than the key's last boundary
-    (its last valid_from, or the time a DELETE closed its row), so intervals
-    never overlap; an upsert equal to the open row (null-safe) is a no-op;
+    is rejected unless ``changed_at`` is later than the key's last valid_from
+    and not before the time a DELETE closed its row, so intervals never
+    overlap; an upsert equal to the open row (null-safe) is a no-op;
     otherwise the open row closes at ``changed_at`` and a new one opens there.
     DELETE closes the open row. Each output row records the batch that opened and closed it
     (0 for the initial load). Keys without changes bypass the fold.

@@ -9,8 +9,7 @@ table: for every key that spans partitions, the running totals and last few
 rows of the slices before each one. Only keys that cross a partition boundary
 appear there, so it has at most about two rows per partition and is broadcast.
 
-The result is exact and the same as the plain window, which is used when no
-key is hot (checked with a partial-aggregated count per key).
+The result is exact and the same as the plain window's, at every size.
 """
 
 from __future__ import annotations
@@ -22,9 +21,6 @@ from pyspark.sql import functions as F
 
 from larch.session import cut_lineage
 
-# A key with at least this many rows makes the scan take the range-split path.
-HOT_KEY_ROWS = 2_000_000
-
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
     cond = None
@@ -34,22 +30,17 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Col
     return cond
 
 
-def _plain_scan(df: DataFrame, key: str, order: Sequence[Column], payload: Sequence[str],
-                n_back: int, sums: Sequence[str]) -> DataFrame:
-    w = Window.partitionBy(key).orderBy(*order)
-    run = w.rowsBetween(Window.unboundedPreceding, 0)
-    cols = {"_pos": F.row_number().over(w)}
-    packed = F.struct(*[F.col(c) for c in payload])
-    for j in range(1, n_back + 1):
-        cols[f"_prev{j}"] = F.lag(packed, j).over(w)
-    for c in sums:
-        cols[f"_run_sum_{c}"] = F.sum(c).over(run)
-        cols[f"_run_cnt_{c}"] = F.count(c).over(run)
-    return df.withColumns(cols)
-
+def ordered_scan(df: DataFrame, key: str, order: Sequence[Column], payload: Sequence[str],
+                 n_back: int = 1, sums: Sequence[str] = (), partitions: int | None = None) -> DataFrame:
+    """Per key, in ``order``: position, the ``n_back`` previous rows and running sums.
 
-def _split_scan(df: DataFrame, key: str, order: Sequence[Column], payload: Sequence[str],
-                n_back: int, sums: Sequence[str], partitions: int | None) -> DataFrame:
+    Adds ``_pos`` (1-based position within the key), ``_prev1`` .. ``_prev<n>``
+    (structs of ``payload`` of the preceding rows, null before the first) and,
+    for each column in ``sums``, ``_run_sum_<c>`` (null while no value is
+    non-null) and ``_run_cnt_<c>`` over the row and all rows before it.
+    ``order`` must be a total order within each key for the result to be
+    deterministic.
+    """
     base_cols = df.columns
     by = [F.col(key).asc_nulls_first(), *order]
     # Without a count, adaptive execution sizes the ranges (merged ranges stay in order).
@@ -110,29 +101,6 @@ def _split_scan(df: DataFrame, key: str, order: Sequence[Column], payload: Seque
     return joined.select(*base_cols, *[v.alias(k) for k, v in out.items()])
 
 
-def max_rows_per_key(df: DataFrame, key: str) -> int:
-    """Rows of the largest key (one partial-aggregated pass over the key column)."""
-    row = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()
-    return int(row[0] or 0)
-
-
-def ordered_scan(df: DataFrame, key: str, order: Sequence[Column], payload: Sequence[str],
-                 n_back: int = 1, sums: Sequence[str] = (), hot_key_rows: int = HOT_KEY_ROWS,
-                 partitions: int | None = None) -> DataFrame:
-    """Per key, in ``order``: position, the ``n_back`` previous rows and running sums.
-
-    Adds ``_pos`` (1-based position within the key), ``_prev1`` .. ``_prev<n>``
-    (structs of ``payload`` of the preceding rows, null before the first) and,
-    for each column in ``sums``, ``_run_sum_<c>`` (null while no value is
-    non-null) and ``_run_cnt_<c>`` over the row and all rows before it.
-    ``order`` must be a total order within each key for the result to be
-    deterministic.
-    """
-    if max_rows_per_key(df, key) < hot_key_rows:
-        return _plain_scan(df, key, order, payload, n_back, sums)
-    return _split_scan(df, key, order, payload, n_back, sums, partitions)
-
-
 def mean_of(values: Sequence[Column]) -> tuple[Column, Column]:
     """Sum and count of the non-null ``values`` (for a mean over a few columns)."""
     total = None

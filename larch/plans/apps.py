@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,10 +38,13 @@ def app_catalog_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     Each listing of an app joins the same k reviews, so the join is never
     materialised: the mean over joined rows equals the mean over the app's
     distinct listings, and the matched rows are listings × k. Popular apps
-    with many reviews therefore cost one partial-aggregated count.
+    with many reviews therefore cost one partial-aggregated count. The listing
+    table, with its derived columns, is written beside the ratings.
     """
     t = Tables(spark, data_dir)
-    apps = listings(t).select(*t.apps.columns).distinct()
+    folder = run_dir(spark, "app_catalog_enrichment")
+    write_parquet(listings(t).distinct(), f"{folder}/listings")
+    apps = spark.read.parquet(f"{folder}/listings")
     reviews = with_declared_types(t.app_reviews, REVIEWS_DECLARED)
     per_app = apps.groupBy("App").agg(F.avg(nan_to_null(F.col("Rating"))).alias("AvgRating"),
                                       F.count(F.lit(1)).alias("_listings"))
@@ -49,7 +52,7 @@ def app_catalog_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     result = (per_app.join(review_counts, "App", "left")
                      .select("App", "AvgRating",
                              (F.col("_listings") * F.coalesce("_k", F.lit(0))).cast("bigint").alias("ReviewRows")))
-    path = f"{run_dir(spark, 'app_catalog_enrichment')}/app_ratings"
+    path = f"{folder}/app_ratings"
     write_parquet(result, path)
     return spark.read.parquet(path)
 
@@ -190,16 +193,20 @@ SELECT ch, COUNT(*) AS occurrences FROM (
 def review_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Case-folded word counts over all reviews, and the number of reviews holding each."""
     r = review_texts(Tables(spark, data_dir))
-    per_review = r.select(S.words(F.lower(F.col("Translated_Review"))).alias("w"))
-    occurrences = (per_review.select(F.explode("w").alias("word"))
-                   .groupBy("word").agg(F.count(F.lit(1)).alias("occurrences")))
-    holders = (per_review.select(F.explode(F.array_distinct("w")).alias("word"))
-               .groupBy("word").agg(F.count(F.lit(1)).alias("n_reviews")))
-    return occurrences.join(holders, "word")
+    words = F.transform(S.words(F.col("Translated_Review")), lambda word: F.lower(word))
+
+    def with_first(held: Column) -> Column:
+        """Each word, and whether it is the first of its kind in the review."""
+        return F.transform(held, lambda word, at: F.struct(
+            word.alias("word"), (F.array_position(held, word) == at + 1).alias("first")))
+
+    # As a lambda's argument the words are extracted once, not again for each of them.
+    return (r.select(F.inline(F.transform(F.array(words), with_first)[0])).groupBy("word")
+            .agg(F.count(F.lit(1)).alias("occurrences"), F.count_if("first").alias("n_reviews")))
 
 
 REVIEW_WORD_FREQUENCY_SQL = f"""
-WITH r AS (SELECT regexp_extract_all(lower(Translated_Review), '{S.WORD_PATTERN}') AS w
+WITH r AS (SELECT list_transform(regexp_extract_all(Translated_Review, '{S.WORD_PATTERN}'), lambda x: lower(x)) AS w
            FROM app_reviews WHERE Translated_Review IS NOT NULL AND Translated_Review <> 'nan'),
 o AS (SELECT unnest(w) AS word FROM r),
 h AS (SELECT unnest(list_distinct(w)) AS word FROM r)

@@ -29,7 +29,7 @@ def validated_treatment_load(spark: SparkSession, data_dir: str,
     batch = Tables(spark, data_dir).treatments
     issues = q.batch_issues(batch, ["TreatmentID", "PatientID", "Cost"]).cache()
     if issues.limit(1).count() == 0:
-        scaled = q.minmax_scale(batch, "Cost", "Cost_scaled")
+        scaled = q.minmax_scale(batch, "Cost", "Cost")
         write_parquet(scaled, out_dir or f"{run_dir(spark, 'validated_treatments')}/treatments")
     return issues
 

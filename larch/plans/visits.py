@@ -137,7 +137,9 @@ def patient_diagnosis_map(spark: SparkSession, data_dir: str, lookup: str = "Inf
                .select("visitID", "Diagnosis", "TreatmentID").distinct())
     owned = lookup_join(pairs, t.treatments.select("TreatmentID", "PatientID").where(F.col("PatientID").isNotNull()),
                         "TreatmentID", hot_source=t.visits)
-    counts = owned.groupBy("PatientID", "Diagnosis").agg(F.count(F.lit(1)).alias("n"))
+    # A visit delivered with two treatments of one patient still counts once.
+    counts = (owned.select("PatientID", "Diagnosis", "visitID").distinct()
+              .groupBy("PatientID", "Diagnosis").agg(F.count(F.lit(1)).alias("n")))
     # One entry per distinct diagnosis of the patient: bounded by the diagnosis vocabulary.
     maps = counts.groupBy("PatientID").agg(
         F.map_from_entries(F.collect_list(F.struct("Diagnosis", "n"))).alias("diagnoses"))
@@ -146,7 +148,7 @@ def patient_diagnosis_map(spark: SparkSession, data_dir: str, lookup: str = "Inf
 
 PATIENT_DIAGNOSIS_MAP_SQL = """
 WITH pairs AS (SELECT DISTINCT visitID, Diagnosis, TreatmentID FROM visits WHERE visitID IS NOT NULL AND Diagnosis IS NOT NULL),
-c AS (SELECT t.PatientID, p.Diagnosis, COUNT(*) AS n FROM pairs p JOIN treatments t ON p.TreatmentID = t.TreatmentID
+c AS (SELECT t.PatientID, p.Diagnosis, COUNT(DISTINCT p.visitID) AS n FROM pairs p JOIN treatments t ON p.TreatmentID = t.TreatmentID
       WHERE t.PatientID IS NOT NULL GROUP BY 1, 2)
 SELECT PatientID, map_from_entries(list(struct_pack(k := Diagnosis, v := n))) AS diagnoses,
        COALESCE(SUM(n) FILTER (WHERE Diagnosis = 'Influenza'), 0) AS lookup_count

@@ -14,7 +14,8 @@ REVIEWS_DECLARED = ("App STRING, Translated_Review STRING, Sentiment STRING, "
 
 
 def _reader(spark: SparkSession, options: dict | None):
-    opts = dict(CSV_ROUND_TRIP)
+    # A quoted field may hold line breaks, so records are not split at them.
+    opts = {**CSV_ROUND_TRIP, "multiLine": "true"}
     opts.update(options or {})
     return spark.read.options(**opts)
 

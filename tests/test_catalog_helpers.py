@@ -41,24 +41,21 @@ def test_copy_dataset_and_tables(spark):
 
 def test_dml_small_cases(spark):
     # The insert-select, update and delete cases use small made-up rows.
-    target = spark.createDataFrame([("1",)], "id STRING")
-    source = spark.createDataFrame([("45",), ("54",), ("65",)], "n STRING")
-    picked = source.where(F.col("n").try_cast("int") < 60)
-    assert sorted(r.id for r in insert_select(target, picked).collect()) == ["1", "45", "54"]
+    target = spark.createDataFrame([("oak",)], "id STRING")
+    source = spark.createDataFrame([("ash",), ("elm",), ("a very long name",)], "n STRING")
+    picked = source.where(F.length("n") == 3)
+    assert sorted(r.id for r in insert_select(target, picked).collect()) == ["ash", "elm", "oak"]
     t = spark.createDataFrame([(1, 5, "a"), (2, None, "b"), (3, 7, "c")], "k INT, q INT, s STRING")
     up = update_where(t, {"q": F.col("q") + 1, "s": F.col("q").cast("string")}, F.col("q") > 5)
     assert sorted(tuple(r) for r in up.collect()) == [(1, 5, "a"), (2, None, "b"), (3, 8, "7")]
     assert sorted(r.k for r in delete_where(t, F.col("q") > 5).collect()) == [1, 2]
-    tgt = spark.createDataFrame([(1, "a", "x"), (2, "b", "y"), (5, "e", "z"), (6, "f", "w")],
-                                "emp_id INT, emp_name STRING, emp_dep STRING")
-    src = spark.createDataFrame([(1, "A", "x"), (2, "b", "y"), (12, "l", "q"), (13, "m", "r")],
-                                "emp_id INT, emp_name STRING, emp_dep STRING")
-    merged = merge_upsert(tgt, src, ["emp_id"], ["emp_name", "emp_dep"], ["emp_name"], action_col="action")
-    got = {r.emp_id: (r.emp_name, r.action) for r in merged.collect()}
-    assert got == {1: ("A", "updated"), 2: ("b", "unchanged"), 5: ("e", "unchanged"),
-                   6: ("f", "unchanged"), 12: ("l", "inserted"), 13: ("m", "inserted")}
-    again = merge_upsert(merged.drop("action"), src, ["emp_id"], ["emp_name", "emp_dep"], ["emp_name"],
-                         action_col="action")
+    # Shelf prices: one changes, one stays, one is new; a null price differs from a number.
+    shelf = spark.createDataFrame([("pear", 3.0, "A7"), ("fig", None, "B2")], "fruit STRING, price DOUBLE, bay STRING")
+    news = spark.createDataFrame([("fig", 9.5, "B2"), ("plum", 1.25, "A7")], "fruit STRING, price DOUBLE, bay STRING")
+    merged = merge_upsert(shelf, news, ["fruit"], ["price", "bay"], ["price"], action_col="action")
+    got = {r.fruit: (r.price, r.action) for r in merged.collect()}
+    assert got == {"pear": (3.0, "unchanged"), "fig": (9.5, "updated"), "plum": (1.25, "inserted")}
+    again = merge_upsert(merged.drop("action"), news, ["fruit"], ["price", "bay"], ["price"], action_col="action")
     assert {r.action for r in again.collect()} == {"unchanged"}
 
 

@@ -71,16 +71,16 @@ def test_scd2_equals_sequential_fold(spark, initial, feed):
     # Plain-Python fold of the same rule.
     open_rows = {k: [k, n, c, START, None] for k, (n, c) in initial.items()}
     last = {k: START for k in initial}
-    closed = []
+    closed, deleted = [], {}
     for _, k, op, n, c, ts, b in sorted(rows, key=lambda r: (r[6], r[5], r[0])):
-        if k in last and not ts > last[k]:
+        if k in last and not ts > last[k] or k in deleted and ts < deleted[k]:
             continue
         cur = open_rows.get(k)
         if op == "DELETE":
             if cur:
                 cur[4] = ts
                 closed.append(open_rows.pop(k))
-                last[k] = ts
+                deleted[k] = ts
             continue
         if cur:
             if (cur[1], cur[2]) == (n, c):
@@ -121,12 +121,13 @@ def test_split_ordered_scan_equals_window(spark, rows, parts, n_back):
     from pyspark.sql import functions as F
 
     from larch.operators.windows import ordered_scan
+    from tests.brute import plain_scan
 
     df = spark.createDataFrame([(k, i, v) for i, (k, v) in enumerate(rows)], "k BIGINT, t BIGINT, v DOUBLE")
     args = dict(key="k", order=[F.col("t").asc()], payload=["v"], n_back=n_back, sums=["v"])
     cols = ["k", "t", "_pos", *[f"_prev{j}" for j in range(1, n_back + 1)], "_run_cnt_v"]
-    plain = ordered_scan(df, hot_key_rows=10**9, **args)
-    split = ordered_scan(df, hot_key_rows=1, partitions=parts, **args)
+    plain = plain_scan(df, **args)
+    split = ordered_scan(df, partitions=parts, **args)
     a = sorted(map(tuple, plain.select(*cols).collect()), key=_order)
     b = sorted(map(tuple, split.select(*cols).collect()), key=_order)
     assert a == b

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larch.operators import windows as W
+from tests.brute import plain_scan
 from tests.conftest import DATA_ROOT
 
 
@@ -28,8 +29,8 @@ def test_split_scan_equals_plain_window(spark, which):
     events = events.withColumn("user_id", F.when(F.col("event_id") % 3 == 0, F.lit(7)).otherwise(F.col("user_id")))
     order = [F.col("ts").asc_nulls_first(), F.col("event_id").asc_nulls_first(), F.col("value").asc_nulls_first()]
     args = dict(key="user_id", order=order, payload=["value", "ts"], n_back=2, sums=["value"])
-    plain = W.ordered_scan(events, hot_key_rows=10**12, **args)
-    split = W.ordered_scan(events, hot_key_rows=1, partitions=7, **args)
+    plain = plain_scan(events, **args)
+    split = W.ordered_scan(events, partitions=7, **args)
     cols = ["event_id", "user_id", "_pos", "_prev1", "_prev2", "_run_sum_value", "_run_cnt_value"]
     _compare(plain.select(*cols), split.select(*cols), 2)
 
@@ -39,7 +40,7 @@ def test_split_scan_with_tiny_partitions(spark):
     rows = [(1, i, float(i)) for i in range(50)] + [(None, 1, 2.0), (None, 2, None), (2, 1, 5.0)]
     df = spark.createDataFrame(rows, "k BIGINT, t BIGINT, v DOUBLE")
     args = dict(key="k", order=[F.col("t").asc()], payload=["v"], n_back=3, sums=["v"])
-    plain = W.ordered_scan(df, hot_key_rows=10**12, **args)
-    split = W.ordered_scan(df, hot_key_rows=1, partitions=16, **args)
+    plain = plain_scan(df, **args)
+    split = W.ordered_scan(df, partitions=16, **args)
     cols = ["k", "t", "_pos", "_prev1", "_prev2", "_prev3", "_run_sum_v", "_run_cnt_v"]
     _compare(plain.select(*cols), split.select(*cols), 2)
