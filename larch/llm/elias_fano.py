@@ -70,21 +70,26 @@ class Sequence:
         bit = at * self.low
         return (self.wide[bit >> 3] >> (bit & 7).astype(np.uint64)) & self.mask
 
+    def _before(self, high: np.ndarray) -> np.ndarray:
+        """How many values have a smaller high part: those ahead of zero number ``high - 1``."""
+        zero = np.maximum(high - 1, 0)
+        word = np.searchsorted(self.zeros, zero.astype(self.zeros.dtype), side="right") - 1
+        place = 64 * word + _select(~self.high[word], zero - self.zeros[word].astype(np.int64))
+        return np.where(high == 0, 0, place - zero)
+
     def find(self, values: np.ndarray) -> np.ndarray:
         """Position of each value, or -1 where the sequence does not hold it."""
         high, low = (values >> _U(self.low)).astype(np.int64), values & self.mask
-        # Values with this high part follow the zero number high - 1.
-        word = np.searchsorted(self.zeros, np.maximum(high - 1, 0), side="right") - 1
-        place = 64 * word + _select(~self.high[word], np.maximum(high - 1, 0) - self.zeros[word].astype(np.int64)) + 1
-        place = np.where(high == 0, 0, place)
-        out, todo = np.full(len(values), -1, np.int64), np.arange(len(values))
+        # A frequent context fills its part of the range densely, so runs of one high part may be long.
+        at, end = self._before(high), self._before(high + 1)
+        last, todo = end.copy(), np.flatnonzero(at < end)
         while len(todo):
-            held = (self.high[place >> 6] >> (place & 63).astype(np.uint64)) & _U(1) == 1
-            todo, place = todo[held], place[held]
-            at = place - high[todo]
-            here = self._low(at)
-            same = here == low[todo]
-            out[todo[same]] = at[same]
-            on = here < low[todo]
-            todo, place = todo[on], place[on] + 1
+            middle = (at[todo] + end[todo]) // 2
+            less = self._low(middle) < low[todo]
+            at[todo[less]], end[todo[~less]] = middle[less] + 1, middle[~less]
+            todo = todo[at[todo] < end[todo]]
+        inside = np.flatnonzero(at < last)
+        out = np.full(len(values), -1, np.int64)
+        hit = inside[self._low(at[inside]) == low[inside]]
+        out[hit] = at[hit]
         return out
