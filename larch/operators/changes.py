@@ -77,24 +77,16 @@ def cdc_capture(old: DataFrame, new: DataFrame, keys: Sequence[str], cols: Seque
     return j.where(images.isNotNull()).select(F.explode(images).alias("_c")).select("_c.*")
 
 
-def audit_value_changes(before: DataFrame, after: DataFrame, key: str, column: str,
-                        changed_rows: Column | None, clock: Column,
-                        old_col: str, new_col: str, date_col: str = "ChangeDate") -> DataFrame:
-    """Key, old value, new value and time for each updated row.
-
-    ``before`` and ``after`` are the table images; ``changed_rows`` (evaluated on
-    ``before``) marks the rows the statement updated, whether or not the value
-    moved. Without it, rows whose value differs null-safely are logged.
+def audit_value_changes(table: DataFrame, updated: Column, key: str, column: str, new_value: Column,
+                        clock: Column, old_col: str, new_col: str, date_col: str = "ChangeDate") -> DataFrame:
+    """Key, old value, new value and time for each row that an update of ``column`` hits.
+
+    ``updated`` is the update's own condition; a row counts whether or not its
+    value moved. ``new_value`` sees the old values and takes the column's type.
     """
-    b = before.select(key, F.col(column).alias(old_col),
-                      (changed_rows if changed_rows is not None else F.lit(None)).alias("_hit"))
-    a = after.select(key, F.col(column).alias(new_col))
-    j = b.join(a, key)
-    if changed_rows is None:
-        j = j.where(~F.col(old_col).eqNullSafe(F.col(new_col)))
-    else:
-        j = j.where(F.coalesce(F.col("_hit"), F.lit(False)))
-    return j.select(key, old_col, new_col, clock.alias(date_col))
+    kind = table.schema[column].dataType
+    return table.where(updated).select(key, F.col(column).alias(old_col),
+                                       new_value.cast(kind).alias(new_col), clock.alias(date_col))
 
 
 def redirect_inserts(incoming: DataFrame, clock: Column, predicate: Column | None = None,

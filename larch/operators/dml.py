@@ -51,10 +51,6 @@ def update_where(table: DataFrame, assignments: Mapping[str, Column],
     return table.select(*cols)
 
 
-def updated_mask(predicate: Column | None) -> Column:
-    return F.lit(True) if predicate is None else F.coalesce(predicate, F.lit(False))
-
-
 def delete_where(table: DataFrame, predicate: Column) -> DataFrame:
     """Remove rows where ``predicate`` is true; a null predicate keeps the row."""
     return table.where(~F.coalesce(predicate, F.lit(False)))

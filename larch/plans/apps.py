@@ -8,9 +8,8 @@ from pyspark.sql import types as T
 
 from larch.functions import strings as S
 from larch.functions.numbers import nan_to_null, rating_band
-from larch.session import run_dir
 from larch.sources.csv import APPS_DECLARED, REVIEWS_DECLARED
-from larch.sources.sinks import write_parquet
+from larch.sources.sinks import publish_table
 from larch.sources.tables import Tables
 
 NAN_TEXT = "nan"   # the review placeholder the source writes for an empty review
@@ -38,13 +37,12 @@ def app_catalog_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     Each listing of an app joins the same k reviews, so the join is never
     materialised: the mean over joined rows equals the mean over the app's
     distinct listings, and the matched rows are listings × k. Popular apps
-    with many reviews therefore cost one partial-aggregated count. The listing
-    table, with its derived columns, is written beside the ratings.
+    with many reviews therefore cost one partial-aggregated count. The listings,
+    with their derived columns, are published as ``app_listings`` and the
+    result as ``app_ratings``.
     """
     t = Tables(spark, data_dir)
-    folder = run_dir(spark, "app_catalog_enrichment")
-    write_parquet(listings(t).distinct(), f"{folder}/listings")
-    apps = spark.read.parquet(f"{folder}/listings")
+    apps = publish_table(listings(t).distinct(), "app_listings")
     reviews = with_declared_types(t.app_reviews, REVIEWS_DECLARED)
     per_app = apps.groupBy("App").agg(F.avg(nan_to_null(F.col("Rating"))).alias("AvgRating"),
                                       F.count(F.lit(1)).alias("_listings"))
@@ -52,9 +50,7 @@ def app_catalog_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     result = (per_app.join(review_counts, "App", "left")
                      .select("App", "AvgRating",
                              (F.col("_listings") * F.coalesce("_k", F.lit(0))).cast("bigint").alias("ReviewRows")))
-    path = f"{folder}/app_ratings"
-    write_parquet(result, path)
-    return spark.read.parquet(path)
+    return publish_table(result, "app_ratings")
 
 
 APP_CATALOG_ENRICHMENT_SQL = """

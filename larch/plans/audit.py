@@ -11,7 +11,7 @@ from larch.operators.changes import audit_value_changes, statement_audit_row
 from larch.operators.dml import conform, delete_where, insert_rows, update_where
 from larch.plans.orders import MONEY4, sales_totals
 from larch.session import run_dir
-from larch.sources.sinks import write_parquet
+from larch.sources.sinks import append_to_log, publish_table, write_parquet
 from larch.sources.tables import Tables
 
 CLOCK = "2025-01-01 00:00:00"
@@ -27,8 +27,9 @@ def audited_order_update(spark: SparkSession, data_dir: str, customer: int | Non
     """Report a customer's sales total, set one order's total due, return the logged change.
 
     Defaults: the smallest customer key with an order, and that customer's
-    smallest order key. The updated orders table and the value-change log are
-    written; the log row is joined with the customer's total before the update.
+    smallest order key. The updated orders are published as ``updated_orders``
+    and the change is appended to the log ``order_total_changes``; its row is
+    joined with the customer's total before the update.
     """
     t = Tables(spark, data_dir)
     orders, customers = t.orders, t.customer
@@ -40,15 +41,12 @@ def audited_order_update(spark: SparkSession, data_dir: str, customer: int | Non
     total = sales_totals(orders, customers, customer)
     hit = F.col("o_orderkey") == F.lit(order)
     new_value = F.lit(new_total).cast(MONEY4)
-    base = run_dir(spark, "audited_order_update")
-    write_parquet(update_where(orders, {"o_totalprice": new_value}, hit), f"{base}/orders")
-    before = orders.where(hit).select("o_orderkey", F.col("o_totalprice").cast(MONEY4).alias("o_totalprice"))
-    after = before.select("o_orderkey", new_value.alias("o_totalprice"))
-    log = audit_value_changes(before, after, "o_orderkey", "o_totalprice", F.lit(True),
-                              _clock(clock), "OldTotalDue", "NewTotalDue")
-    write_parquet(log, f"{base}/value_change_log", mode="append")
-    logged = (spark.read.parquet(f"{base}/value_change_log")
-                   .withColumn("CustomerID", F.lit(customer).cast("bigint")))
+    publish_table(update_where(orders, {"o_totalprice": new_value}, hit), "updated_orders")
+    priced = orders.select("o_orderkey", F.col("o_totalprice").cast(MONEY4).alias("o_totalprice"))
+    changes = audit_value_changes(priced, hit, "o_orderkey", "o_totalprice", new_value,
+                                  _clock(clock), "OldTotalDue", "NewTotalDue")
+    logged = (append_to_log(changes, "order_total_changes")
+              .withColumn("CustomerID", F.lit(customer).cast("bigint")))
     return (total.join(logged, "CustomerID")
                  .select("CustomerID", "totalsalesamount", F.col("o_orderkey").alias("SalesOrderID"),
                          "OldTotalDue", "NewTotalDue", "ChangeDate"))
@@ -68,19 +66,19 @@ FROM c, o
 
 def treatment_cost_audit(spark: SparkSession, data_dir: str, treatment_type: str = "Surgery",
                          factor: str = "1.10", clock: str = CLOCK) -> DataFrame:
-    """Raise one treatment type's cost by a factor and log every updated row's old and new cost."""
+    """Raise one treatment type's cost by a factor and log every updated row's old and new cost.
+
+    The treatments are published as ``repriced_treatments``, the changes are
+    appended to the log ``treatment_cost_changes``; this run's are returned.
+    """
     t = Tables(spark, data_dir)
     treatments = t.treatments
     hit = F.col("TreatmentType") == treatment_type
     raised = F.round(F.col("Cost") * F.lit(Decimal(factor)), 2)
-    base = run_dir(spark, "treatment_cost_audit")
-    write_parquet(update_where(treatments, {"Cost": raised}, hit), f"{base}/treatments")
-    before = treatments.where(hit).select("TreatmentID", "Cost")
-    after = update_where(before, {"Cost": raised})
-    log = audit_value_changes(before, after, "TreatmentID", "Cost", F.lit(True), _clock(clock),
-                              "OldCost", "NewCost")
-    write_parquet(log, f"{base}/value_change_log", mode="append")
-    return spark.read.parquet(f"{base}/value_change_log")
+    publish_table(update_where(treatments, {"Cost": raised}, hit), "repriced_treatments")
+    changes = audit_value_changes(treatments, hit, "TreatmentID", "Cost", raised, _clock(clock),
+                                  "OldCost", "NewCost")
+    return append_to_log(changes, "treatment_cost_changes")
 
 
 TREATMENT_COST_AUDIT_SQL = """
@@ -94,8 +92,9 @@ def staff_statement_audit(spark: SparkSession, data_dir: str, clock: str = CLOCK
                           user: str = "etl") -> DataFrame:
     """Run insert, update and delete statements on the staff table with one audit row each.
 
-    The table is written after every statement; each audit row is one
-    ungrouped aggregate over the rows that statement changed.
+    The table is written after every statement and published at the end as
+    ``audited_staffs``; each audit row is one ungrouped aggregate over the rows
+    that statement changed.
     """
     t = Tables(spark, data_dir)
     base = run_dir(spark, "staff_statement_audit")
@@ -119,6 +118,6 @@ def staff_statement_audit(spark: SparkSession, data_dir: str, clock: str = CLOCK
     marked = s2.join(known, s2.HospitalID == known._h, "left")
     # NOT IN over a key column without nulls: a null HospitalID stays (unknown, not true).
     orphan = F.col("HospitalID").isNotNull() & F.col("_known").isNull()
-    write_parquet(delete_where(marked, orphan).select(*s0.columns), f"{base}/v3")
+    publish_table(delete_where(marked, orphan).select(*s0.columns), "audited_staffs")
     audit3 = statement_audit_row(3, "delete", marked.where(orphan), now, who)
     return audit1.unionByName(audit2).unionByName(audit3)

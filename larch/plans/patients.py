@@ -7,7 +7,7 @@ from the distinct patients rows as ``(PatientID, Name, City)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larch.operators import scd
@@ -15,7 +15,7 @@ from larch.operators.changes import cdc_capture, final_state, normalize_feed, re
 from larch.operators.dml import merge_upsert
 from larch.operators.relational import latest_per_key
 from larch.session import run_dir
-from larch.sources.sinks import write_parquet
+from larch.sources.sinks import publish_table, write_parquet
 from larch.sources.tables import Tables
 
 KEY = "PatientID"
@@ -97,17 +97,20 @@ def patient_change_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc_capture(patient_base(t), current_patients(t), [KEY], ATTRS)
 
 
-def patient_insert_redirect(spark: SparkSession, data_dir: str, clock: str = CLOCK) -> DataFrame:
-    """Divert incoming INSERT rows to a time-stamped side table; patients stay unchanged."""
+def patient_insert_redirect(spark: SparkSession, data_dir: str, clock: str = CLOCK,
+                            predicate: Column | None = None) -> DataFrame:
+    """Divert incoming INSERT rows to the time-stamped table ``redirected_patient_inserts``.
+
+    ``predicate`` picks the rows to divert, all by default. Only when it lets
+    rows through is a patient table with them published, ``extended_patients``.
+    """
     t = Tables(spark, data_dir)
     incoming = patient_feed(t).where(F.col("op") == "INSERT").select("change_id", KEY, *ATTRS)
-    side, passed = redirect_inserts(incoming, F.lit(clock).cast("timestamp_ntz"))
-    base = run_dir(spark, "patient_insert_redirect")
-    write_parquet(side, f"{base}/patient_inserts_redirected")
-    # The patient table receives only the rows the predicate let through (none by default).
-    write_parquet(t.patients.unionByName(passed.select(KEY, *ATTRS), allowMissingColumns=True),
-                  f"{base}/patients")
-    return spark.read.parquet(f"{base}/patient_inserts_redirected")
+    side, passed = redirect_inserts(incoming, F.lit(clock).cast("timestamp_ntz"), predicate)
+    if predicate is not None and not passed.isEmpty():
+        publish_table(t.patients.unionByName(passed.select(KEY, *ATTRS), allowMissingColumns=True),
+                      "extended_patients")
+    return publish_table(side, "redirected_patient_inserts")
 
 
 PATIENT_INSERT_REDIRECT_SQL = """

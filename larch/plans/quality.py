@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from larch.functions.dates import business_days, standardize_date, whole_years
 from larch.functions.numbers import size_band
 from larch.operators import quality as q
-from larch.session import run_dir
-from larch.sources.sinks import write_parquet
+from larch.session import cut_lineage
+from larch.sources.sinks import publish_table
 from larch.sources.tables import Tables
 
 STUDENT_NUMERIC = ["id", "latitude", "longitude", "age", "english_grade", "math_grade",
@@ -19,18 +19,18 @@ DEFAULT_HOLIDAYS = ("2023-07-04", "2023-07-20")
 
 
 def validated_treatment_load(spark: SparkSession, data_dir: str,
-                             out_dir: str | None = None) -> DataFrame:
-    """Gate a treatments batch: publish min-max scaled costs only if it has no issue.
+                             table: str = "validated_treatments") -> DataFrame:
+    """Gate a treatments batch: publish it as ``table``, costs scaled to [0, 1], only if it has no issue.
 
     The issue report (missing values per column, outliers per numeric column)
     is returned in every case. It has at most two rows per column, so reading
     it on the driver to take the decision is bounded.
     """
     batch = Tables(spark, data_dir).treatments
-    issues = q.batch_issues(batch, ["TreatmentID", "PatientID", "Cost"]).cache()
-    if issues.limit(1).count() == 0:
-        scaled = q.minmax_scale(batch, "Cost", "Cost")
-        write_parquet(scaled, out_dir or f"{run_dir(spark, 'validated_treatments')}/treatments")
+    issues = q.batch_issues(batch, ["TreatmentID", "PatientID", "Cost"])
+    issues = cut_lineage(issues)
+    if issues.isEmpty():
+        publish_table(q.minmax_scale(batch, "Cost", "Cost"), table)
     return issues
 
 

@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from larch.operators.transfers import apply_transfers, negative_balances
-from larch.session import run_dir
-from larch.sources.sinks import write_parquet
+from larch.sources.sinks import publish_table
 from larch.sources.tables import Tables
 
 
 def supply_transfer_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the stock table after all transfers, and its negative pairs; return the stock."""
+    """Publish the stock after all transfers, and its negative pairs; return the stock.
+
+    The tables are ``supply_stock`` and ``supply_shortfalls``.
+    """
     t = Tables(spark, data_dir)
-    base = run_dir(spark, "supply_transfer_apply")
-    write_parquet(apply_transfers(t.supply_stock, t.supply_transfers), f"{base}/stock")
-    stock = spark.read.parquet(f"{base}/stock")
-    write_parquet(negative_balances(stock), f"{base}/negative_balances")
+    stock = publish_table(apply_transfers(t.supply_stock, t.supply_transfers), "supply_stock")
+    publish_table(negative_balances(stock), "supply_shortfalls")
     return stock
 
 

@@ -7,7 +7,10 @@ database whose location sits in the shared work folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larch.session import shared_dir
 
@@ -92,6 +95,20 @@ def publish_table(df: DataFrame, name: str, database: str = DEFAULT_DATABASE,
     return spark.table(full)
 
 
+def append_to_log(df: DataFrame, name: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Add ``df`` to a log table that keeps the rows of every run; return this run's rows.
+
+    The log is partitioned by ``run_id``, so reading one run back does not scan
+    the others.
+    """
+    spark = df.sparkSession
+    ensure_database(spark, database)
+    full, run_id = qualified(name, database), uuid.uuid4().hex
+    (df.withColumn("run_id", F.lit(run_id)).write.mode("append").format("parquet")
+       .partitionBy("run_id").saveAsTable(full))
+    return spark.table(full).where(F.col("run_id") == run_id).drop("run_id")
+
+
 def register_external_table(spark: SparkSession, name: str, path: str,
                             database: str = DEFAULT_DATABASE,
                             file_format: str = "parquet") -> DataFrame:
@@ -113,8 +130,6 @@ def save_external_table(df: DataFrame, name: str, path: str,
 def describe_table(spark: SparkSession, name: str,
                    database: str = DEFAULT_DATABASE) -> DataFrame:
     """Column names and Spark SQL types of a catalog table, in table order."""
-    from pyspark.sql import functions as F
-
     desc = spark.sql(f"DESCRIBE TABLE {qualified(name, database)}")
     # DESCRIBE appends partition sections after a blank or '#' row; keep the columns.
     return (desc.where(~F.col("col_name").startswith("#") & (F.col("col_name") != ""))
