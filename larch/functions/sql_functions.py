@@ -7,6 +7,8 @@ cannot state.
 
 from __future__ import annotations
 
+import unicodedata
+
 import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -78,3 +80,15 @@ def register_all(spark: SparkSession, suffix: str = "bobby", amount: int = 10_00
         RETURNS DOUBLE RETURN x + {float(amount)}""")
     return [register_tag_name(spark), register_line_price(spark), "add_amount",
             register_python_suffix(spark, "tag_name_py", suffix)]
+
+
+@F.pandas_udf(T.StringType())
+def fold_accents(texts: pd.Series) -> pd.Series:
+    """Text without accents and in lower case; letters that have no decomposition stay, null stays null."""
+    def fold(text: str | None) -> str | None:
+        if text is None:
+            return None
+        parts = unicodedata.normalize("NFKD", text)
+        return "".join(c for c in parts if unicodedata.category(c) != "Mn").lower()
+
+    return texts.map(fold)

@@ -91,3 +91,9 @@ def select_numeric(df: DataFrame) -> DataFrame:
 def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Cast columns to new types; a value that does not fit becomes null instead of failing."""
     return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
+
+
+def calendar_days(df: DataFrame, day: str) -> DataFrame:
+    """One row for each date from the smallest to the largest ``day`` of ``df``; none when it has no date."""
+    span = df.agg(F.min(day).alias("lo"), F.max(day).alias("hi")).where("lo IS NOT NULL")
+    return span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias(day))

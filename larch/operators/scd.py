@@ -88,6 +88,8 @@ def dense_numbering(keys: DataFrame, key: str, start_after, out: str,
 # Type 2
 # --------------------------------------------------------------------------
 
+# Batch number of the rows that stood before the first feed batch.
+START_BATCH = 0
 SCD2_OUT_SCHEMA = ("s_key BIGINT, {key} BIGINT, {attrs}, valid_from TIMESTAMP_NTZ, "
                    "valid_to TIMESTAMP_NTZ, opened_batch INT, closed_batch INT")
 
@@ -180,7 +182,7 @@ def scd2_history(initial: DataFrame, changes: DataFrame, key: str, attrs: Sequen
         (F.col(key) * 2).cast("bigint").alias("s_key"), key, *attrs,
         F.lit(valid_from).cast("timestamp_ntz").alias("valid_from"),
         F.lit(None).cast("timestamp_ntz").alias("valid_to"),
-        F.lit(0).alias("opened_batch"), F.lit(None).cast("int").alias("closed_batch"))
+        F.lit(START_BATCH).alias("opened_batch"), F.lit(None).cast("int").alias("closed_batch"))
     changed_keys = changes.select(key).distinct()
     untouched = start.join(changed_keys, key, "left_anti")
     touched = start.join(changed_keys, key, "left_semi")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from larch.functions import strings as S
 from larch.functions.numbers import nan_to_null, rating_band
@@ -221,3 +222,20 @@ SELECT App, Rating, Reviews,
             ELSE CAST(Rating AS VARCHAR) END AS band
 FROM (SELECT DISTINCT * FROM apps)
 """
+
+
+def app_top_chart(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The ``n`` apps with the most reviews, highest first; an app counts by its best listing."""
+    best = (Tables(spark, data_dir).apps.where("App IS NOT NULL AND Reviews IS NOT NULL")
+            .groupBy("App").agg(F.max("Reviews").alias("reviews")))
+    order = [F.desc("reviews"), F.asc("App")]
+    # Only the n rows of the chart are numbered.
+    return (best.orderBy(*order).limit(n)
+            .select(F.row_number().over(Window.orderBy(*order)).alias("position"), "App", "reviews")
+            .orderBy("position"))
+
+
+APP_TOP_CHART_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY MAX(Reviews) DESC, App) AS INTEGER) AS position, App, MAX(Reviews) AS reviews
+FROM apps WHERE App IS NOT NULL AND Reviews IS NOT NULL GROUP BY App ORDER BY position LIMIT 20
+"""

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larch.functions.sql_functions import fold_accents
+from larch.functions.strings import BLANKS_PATTERN
 from larch.operators import scd
 from larch.operators.changes import cdc_capture, final_state, normalize_feed, redirect_inserts, upserts
 from larch.operators.dml import merge_upsert
@@ -152,3 +154,20 @@ def patient_dimension_as_of(spark: SparkSession, data_dir: str, at: str = AS_OF_
     """Each patient's dimension row valid at ``at`` (half-open intervals)."""
     dim = _dimension(spark, data_dir)
     return scd.scd2_point_in_time(dim, at).select(KEY, *ATTRS, "valid_from")
+
+
+def patient_dimension_after_batch(spark: SparkSession, data_dir: str, batch: int = 15) -> DataFrame:
+    """The type-2 dimension as it stood after feed batch ``batch``, from the stored row versions.
+
+    A number below the first batch gives the starting rows.
+    """
+    versions = build_patient_dimension(spark, data_dir, f"{run_dir(spark, 'patient_scd2')}/versions")
+    return scd.scd2_as_of_batch(versions, max(batch, scd.START_BATCH)).select(
+        KEY, *ATTRS, "valid_from", "valid_to", "is_current")
+
+
+def patient_name_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word of a patient's name, without accents and in lower case, with the patient's id."""
+    names = Tables(spark, data_dir).patients.where("Name IS NOT NULL").select("Name", KEY).distinct()
+    words = F.split(fold_accents("Name"), BLANKS_PATTERN)
+    return names.select(F.explode(words).alias("word"), KEY).where("word <> ''").distinct()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larch.functions.arrays import euclidean_norm, scale
+from larch.operators.catalog import calendar_days
 from larch.operators.windows import mean_of, ordered_scan
 from larch.sources.tables import Tables
 
@@ -103,3 +104,19 @@ SELECT vec_id, sqrt(list_sum(list_transform(embedding, lambda x: CAST(x AS DOUBL
        list_transform(embedding, lambda x: CAST(x AS DOUBLE) * 2) AS doubled
 FROM embeddings
 """
+
+
+def daily_treatment_cost_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Treatment cost per calendar day over the whole span, days without any as zero, in date order."""
+    daily = (Tables(spark, data_dir).treatments.where("TreatmentDate IS NOT NULL")
+             .groupBy(F.col("TreatmentDate").alias("day")).agg(F.sum("Cost").alias("total")))
+    return (calendar_days(daily, "day").join(daily, "day", "left")
+            .select("day", F.coalesce("total", F.lit(0)).cast("decimal(22,2)").alias("total_cost")).orderBy("day"))
+
+
+DAILY_TREATMENT_COST_SERIES_SQL = """
+WITH c AS (SELECT CAST(unnest(generate_series(MIN(TreatmentDate), MAX(TreatmentDate), INTERVAL 1 DAY)) AS DATE) AS day
+           FROM treatments)
+SELECT day, CAST(COALESCE(SUM(Cost), 0) AS DECIMAL(22,2)) AS total_cost
+FROM c LEFT JOIN treatments ON TreatmentDate = day GROUP BY day ORDER BY day
+"""

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from larch.functions.dates import to_minute, whole_days_between
 from larch.functions.strings import long_words
+from larch.operators.catalog import calendar_days
 from larch.operators.layout import compact_files, file_inventory as list_files, TARGET_FILE_BYTES
 from larch.operators.relational import earliest_per_key, latest_per_key, lookup_join
 from larch.operators.windows import ordered_scan
 from larch.session import run_dir
-from larch.sources.sinks import CSV_ROUND_TRIP, write_csv, write_parquet
+from larch.sources.sinks import CSV_ROUND_TRIP, publish_table, qualified, write_csv, write_parquet
 from larch.sources.tables import SCHEMAS, Tables
 
 VISIT_COLUMNS = ["visitID", "TreatmentID", "staffID", "Diagnosis", "VisitDate", "ingested_at", "Notes"]
@@ -57,12 +58,7 @@ def daily_visit_series(spark: SparkSession, data_dir: str) -> DataFrame:
     v = Tables(spark, data_dir).visits.where(F.col("visitID").isNotNull())
     first = v.groupBy("visitID").agg(F.to_date(F.min("VisitDate")).alias("day"))
     counts = first.groupBy("day").agg(F.count(F.lit(1)).alias("visits"))
-    # The calendar has one row per day of the span: bounded by the date range,
-    # not by the data volume.
-    calendar = (counts.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-                      .where(F.col("lo").isNotNull())
-                      .select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("day")))
-    return (calendar.join(counts, "day", "left")
+    return (calendar_days(counts, "day").join(counts, "day", "left")
                     .select("day", F.coalesce("visits", F.lit(0)).cast("bigint").alias("visits"))
                     .orderBy("day"))
 
@@ -206,3 +202,27 @@ def visits_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visit table's files with path, size and modification time."""
     return list_files(spark, Tables(spark, data_dir).path("visits"))
+
+
+def visit_archive_view(spark: SparkSession, data_dir: str, cutover: str = "2024-01-01 00:00:00") -> DataFrame:
+    """The stored view ``visit_archive_report`` over an archive that gains its notes at ``cutover``.
+
+    Visits before ``cutover`` are loaded into an empty typed table without
+    notes; then the table gets the column and takes all other visits.
+    """
+    visits = Tables(spark, data_dir).visits
+    before = F.coalesce(F.col("VisitDate") < F.lit(cutover).cast("timestamp_ntz"), F.lit(False))
+    archive, view = qualified("visit_archive"), qualified("visit_archive_report")
+    publish_table(spark.createDataFrame([], visits.drop("Notes").schema), "visit_archive")
+    visits.where(before).drop("Notes").write.insertInto(archive)
+    spark.sql(f"ALTER TABLE {archive} ADD COLUMNS (Notes STRING)")
+    visits.where(~before).select(*spark.table(archive).columns).write.insertInto(archive)
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS "
+              f"SELECT visitID, Diagnosis, VisitDate, Notes FROM {archive} WHERE visitID IS NOT NULL")
+    return spark.table(view)
+
+
+VISIT_ARCHIVE_VIEW_SQL = """
+SELECT visitID, Diagnosis, VisitDate, CASE WHEN VisitDate < TIMESTAMP '2024-01-01' THEN NULL ELSE Notes END AS Notes
+FROM visits WHERE visitID IS NOT NULL
+"""

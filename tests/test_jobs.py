@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from larch.plans import audit, orders, quality, series, supply, visits
+from larch.plans import apps, audit, orders, quality, series, stays, supply, visits
 from tests.conftest import DATA_ROOT
 from tests.oracle import assert_same, duck
 
@@ -34,6 +34,12 @@ CASES = [
     (series.treatment_cost_moving_average, series.TREATMENT_COST_MOVING_AVERAGE_SQL, False),
     (series.user_spend_moving_average, series.USER_SPEND_MOVING_AVERAGE_SQL, False),
     (series.embedding_norms, series.EMBEDDING_NORMS_SQL, False),
+    (series.daily_treatment_cost_series, series.DAILY_TREATMENT_COST_SERIES_SQL, True),
+    (stays.daily_inpatient_census, stays.DAILY_INPATIENT_CENSUS_SQL, False),
+    (stays.stay_survival_curve, stays.STAY_SURVIVAL_CURVE_SQL, False),
+    (stays.inpatient_stay_bill, stays.INPATIENT_STAY_BILL_SQL, False),
+    (visits.visit_archive_view, visits.VISIT_ARCHIVE_VIEW_SQL, False),
+    (apps.app_top_chart, apps.APP_TOP_CHART_SQL, True),
 ]
 
 

@@ -1,4 +1,4 @@
-"""What jobs leave behind in the catalog."""
+"""What jobs leave behind in the catalog, and small patient jobs."""
 
 import datetime as dt
 from decimal import Decimal
@@ -71,3 +71,26 @@ def test_inserts_that_are_let_through_reach_the_patients(spark, tmp_path):
     side = patients.patient_insert_redirect(spark, str(tmp_path), predicate=F.col("City") == "Rome")
     assert [r.PatientID for r in side.collect()] == [3]
     assert sorted(r.PatientID for r in spark.table("larch.extended_patients").collect()) == [1, 2]
+
+
+def test_names_are_found_without_accents(spark, tmp_path):
+    # Made-up names.
+    _save(spark, tmp_path, "patients", [(i, name, None, None, None, None, None) for i, name in [
+        (1, "Zo\u00eb  O'Hara-Li"), (2, " ZOE\u00a0\u00d8dra"), (2, "Zoe"), (3, None), (4, " ")]])
+    found = patients.patient_name_index(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, found)) == [("o'hara-li", 1), ("zoe", 1), ("zoe", 2), ("\u00f8dra", 2)]
+
+
+def test_dimension_after_each_batch(spark, tmp_path):
+    # Made-up patients and feed: a move in batch 2, a departure in batch 4.
+    _save(spark, tmp_path, "patients", [(1, "Ann", None, None, None, None, "Oslo")])
+    day = [dt.datetime(2025, 1, n) for n in range(1, 9)]
+    _save(spark, tmp_path, "patient_feed", [(1, 1, "UPDATE", "Ann", "Bern", day[2], 2), (2, 1, "DELETE", None, None, day[5], 4)])
+
+    def after(batch):
+        rows = patients.patient_dimension_after_batch(spark, str(tmp_path), batch).collect()
+        return sorted((r.City, r.valid_to, r.is_current) for r in rows)
+
+    assert after(-3) == after(1) == [("Oslo", None, True)]
+    assert after(2) == after(3) == [("Bern", None, True), ("Oslo", day[2], False)]
+    assert after(4) == [("Bern", day[5], False), ("Oslo", day[2], False)]
