@@ -172,8 +172,8 @@ class VersionedTable:
             zorder_cluster(current, list(zorder_by), dest, files)
         else:
             write_parquet(current.repartition(files), dest)
-        # Both forms are one operation kind, as in table-format histories.
-        return self._append(version, "OPTIMIZE", None, snapshot=True, row_count_before=rows)
+        operation = f"OPTIMIZE ZORDER BY ({', '.join(zorder_by)})" if zorder_by else "OPTIMIZE"
+        return self._append(version, operation, None, snapshot=True, row_count_before=rows)
 
     def _current_bytes(self) -> int:
         commits = self._commits()

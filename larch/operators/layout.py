@@ -33,12 +33,14 @@ def compact_files(spark: SparkSession, source: str, dest: str,
                   target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite the Parquet files at ``source`` as about bytes / target files at ``dest``.
 
-    A round-robin repartition gives files of even size; the rows, repeats
+    The scan's splits are merged without a shuffle; only when more files are
+    asked for than there are splits are the rows dealt anew. The rows, repeats
     included, are unchanged.
     """
     n_files = max(1, math.ceil(total_bytes(spark, source) / target_file_bytes))
     df = spark.read.parquet(source)
-    write_parquet(df.repartition(n_files), dest)
+    merged = df.coalesce(n_files) if df.rdd.getNumPartitions() >= n_files else df.repartition(n_files)
+    write_parquet(merged, dest)
     return spark.read.parquet(dest)
 
 

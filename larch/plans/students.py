@@ -15,8 +15,9 @@ RENAMED = "Renamed Student"
 INSERTED = "New Student"
 
 
-def student_lifecycle(spark: SparkSession, data_dir: str, root: str | None = None) -> VersionedTable:
-    """Run the roster's lifecycle and return the versioned table.
+def student_lifecycle(spark: SparkSession, data_dir: str, root: str | None = None,
+                      last: int = 6) -> VersionedTable:
+    """Run the roster's lifecycle up to version ``last`` and return the versioned table.
 
     0 CREATE (plus CSV copy and an external table over the files), 1 DELETE the
     smallest id, 2 UPDATE the second smallest id's name, 3 RESTORE version 1,
@@ -30,14 +31,16 @@ def student_lifecycle(spark: SparkSession, data_dir: str, root: str | None = Non
     # Two scalars from one statistics row; a bounded read on the driver.
     stats = students.agg(F.min("id").alias("lo"), F.max("id").alias("hi")).first()
     second = students.where(F.col("id") > stats["lo"]).agg(F.min("id")).first()[0]
-    vt.delete(F.col("id") == stats["lo"])
-    vt.update({"name": F.lit(RENAMED)}, F.col("id") == F.lit(second))
-    vt.restore(1)
     new_row = spark.range(1).select(F.lit(stats["hi"] + 1).cast("bigint").alias("id"),
                                     F.lit(INSERTED).alias("name"))
-    vt.insert(new_row)
-    vt.optimize()
-    vt.optimize(zorder_by=["latitude", "longitude"])
+    steps = [lambda: vt.delete(F.col("id") == stats["lo"]),
+             lambda: vt.update({"name": F.lit(RENAMED)}, F.col("id") == F.lit(second)),
+             lambda: vt.restore(1),
+             lambda: vt.insert(new_row),
+             lambda: vt.optimize(),
+             lambda: vt.optimize(zorder_by=["latitude", "longitude"])]
+    for step in steps[:last]:
+        step()
     return vt
 
 
@@ -48,12 +51,12 @@ def student_table_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def student_table_as_of(spark: SparkSession, data_dir: str, version: int = 2) -> DataFrame:
     """The roster as it stood at ``version`` of its lifecycle."""
-    return student_lifecycle(spark, data_dir).as_of(version)
+    return student_lifecycle(spark, data_dir, last=version).as_of(version)
 
 
 def student_table_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roster after the restore and the insert (version 4)."""
-    return student_lifecycle(spark, data_dir).as_of(4).select("id", "name", "latitude", "longitude", "age")
+    return student_lifecycle(spark, data_dir, last=4).as_of(4).select("id", "name", "latitude", "longitude", "age")
 
 
 def student_zorder_cluster(spark: SparkSession, data_dir: str, n_files: int | None = None,

@@ -21,7 +21,7 @@ def test_history(lifecycle):
     assert got == [
         (0, "CREATE", n, 0, 0, n), (1, "DELETE", 0, 1, 0, n - 1), (2, "UPDATE", 0, 0, 1, n - 1),
         (3, "RESTORE", 0, 0, 1, n - 1), (4, "INSERT", 1, 0, 0, n), (5, "OPTIMIZE", 0, 0, 0, n),
-        (6, "OPTIMIZE", 0, 0, 0, n)]
+        (6, "OPTIMIZE ZORDER BY (latitude, longitude)", 0, 0, 0, n)]
 
 
 def test_as_of_versions(lifecycle):
