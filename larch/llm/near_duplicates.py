@@ -11,10 +11,13 @@ similarity of the two texts (ProbMinHash).
 Equal texts are collapsed before anything else. Signatures are cut into bands;
 texts that share a band meet in a bucket. A bucket never emits all its pairs:
 it gives the edges of a maximum spanning tree over the estimated similarities
-and each text's nearest partners, which keeps texts connected at every
-similarity that the pairs would connect them at. Each edge is then verified on
-the exact shingle sets, and connected components of verified edges are the
-classes.
+and each text's nearest partners. Each edge is then verified on the exact
+shingle sets, and connected components of verified edges are the first classes.
+
+Links can still be missing: an edge may fail its check while a weaker one would
+hold, and a large bucket is compared in blocks. So every bucket that spans
+several classes is searched again, all its texts outside its largest class
+against all its texts, for the nearest partners in each other class.
 """
 
 from __future__ import annotations
@@ -38,7 +41,7 @@ MIN_SIMILARITY = 0.8
 BANDS = 20
 BAND_SLOTS = 4
 SLOTS = BANDS * BAND_SLOTS
-# Members compared with one another at once; a larger bucket is dealt anew in every band.
+# Members compared with one another at once; a larger bucket is split into blocks.
 BLOCK_TEXTS = 1500
 NEAREST = 3
 # Edges are proposed down to this much below the threshold: four standard errors of the estimate.
@@ -91,6 +94,14 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                    "shingles": pa.array(sets, pa.list_(pa.int32()))})
 
 
+def _agreement(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Part of the slots in which each row of ``x`` agrees with each row of ``y``."""
+    alike = np.zeros((len(x), len(y)), np.float32)
+    for a, b in zip(x.T, y.T):
+        alike += a[:, None] == b[None, :]
+    return alike / x.shape[1]
+
+
 def spanning_edges(signature: np.ndarray, least: float, nearest: int = NEAREST) -> list[tuple[int, int]]:
     """Edges of a maximum spanning forest over estimated similarities, and to the nearest rows.
 
@@ -98,10 +109,7 @@ def spanning_edges(signature: np.ndarray, least: float, nearest: int = NEAREST)
     ``nearest + 1`` for each row.
     """
     n = len(signature)
-    alike = np.zeros((n, n), np.float32)
-    for slot in signature.T:
-        alike += slot[:, None] == slot[None, :]
-    alike /= signature.shape[1]
+    alike = _agreement(signature, signature)
     np.fill_diagonal(alike, -1)
     edges = set()
     inside = np.zeros(n, bool)
@@ -120,16 +128,41 @@ def spanning_edges(signature: np.ndarray, least: float, nearest: int = NEAREST)
     return sorted(edges)
 
 
+def _unpacked(signatures: pd.Series) -> np.ndarray:
+    return np.stack([np.frombuffer(x, np.uint32) for x in signatures])
+
+
+def _edge_frame(a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
+    return pd.DataFrame([sorted(pair) for pair in zip(a, b)], columns=["a", "b"], dtype=object)
+
+
 def _bucket_edges(group: pd.DataFrame) -> pd.DataFrame:
     keys = group["text_key"].to_numpy()
-    signature = np.stack([np.frombuffer(x, np.uint32) for x in group["signature"]])
-    edges = spanning_edges(signature, MIN_SIMILARITY - SLACK)
-    pairs = [sorted((keys[a], keys[b])) for a, b in edges]
-    return pd.DataFrame(pairs, columns=["a", "b"], dtype=object)
+    edges = np.array(spanning_edges(_unpacked(group["signature"]), MIN_SIMILARITY - SLACK), np.int64).reshape(-1, 2)
+    return _edge_frame(keys[edges[:, 0]], keys[edges[:, 1]])
+
+
+def _edges_to_other_classes(group: pd.DataFrame) -> pd.DataFrame:
+    """For each text that ``asks``, its nearest partners in each other class among the rest."""
+    kind = pd.factorize(group["component"])[0]
+    asks = group["asks"].to_numpy(bool)
+    if asks.all() or not asks.any():
+        return _edge_frame([], [])
+    keys, signature = group["text_key"].to_numpy(), _unpacked(group["signature"])
+    alike = _agreement(signature[asks], signature[~asks])
+    alike[kind[asks][:, None] == kind[~asks][None, :]] = 0
+    row, column = np.nonzero(alike >= MIN_SIMILARITY - SLACK)
+    other = kind[~asks][column]
+    order = np.lexsort((-alike[row, column], other, row))
+    row, column, other = row[order], column[order], other[order]
+    # The first NEAREST of each run of one text and one class: those whose run began fewer places before.
+    near = np.ones(len(row), bool)
+    near[NEAREST:] = (row[NEAREST:] != row[:-NEAREST]) | (other[NEAREST:] != other[:-NEAREST])
+    return _edge_frame(keys[asks][row[near]], keys[~asks][column[near]])
 
 
-def _candidate_edges(texts: DataFrame) -> DataFrame:
-    """Pairs of text keys worth verifying, at most a few for each text and band."""
+def _buckets(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs of texts alone in a bucket (``a``, ``b``), and the members of larger buckets of ``n`` texts."""
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(
         F.col("signature").substr(i * (4 * BAND_SLOTS) + 1, F.lit(4 * BAND_SLOTS)), i))
     rows = texts.where("signature IS NOT NULL").select("text_key", F.explode(bands).alias("bucket"))
@@ -139,11 +172,78 @@ def _candidate_edges(texts: DataFrame) -> DataFrame:
                    F.bit_xor(F.xxhash64("text_key")).alias("members"))
               .where("n > 1").groupBy("n", "a", "b", "members").agg(F.min("bucket").alias("bucket")))
     shared = stored(shared, "near-duplicate-buckets")
+    members = stored(rows.join(shared.where("n > 2").select("bucket", "n"), "bucket"), "near-duplicate-members")
+    return shared.where("n = 2").select("a", "b"), members
+
+
+def _edges_within(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """A few edges for each member of a bucket that connect those alike."""
     block = F.pmod(F.xxhash64("text_key", "bucket"), F.ceil(F.col("n") / BLOCK_TEXTS))
-    larger = (rows.join(shared.where("n > 2").select("bucket", "n"), "bucket")
-              .join(texts.select("text_key", "signature"), "text_key")
-              .groupBy("bucket", block.alias("block")).applyInPandas(_bucket_edges, "a binary, b binary"))
-    return shared.where("n = 2").select("a", "b").union(larger).distinct()
+    return (members.join(texts.select("text_key", "signature"), "text_key")
+            .groupBy("bucket", block.alias("block")).applyInPandas(_bucket_edges, "a binary, b binary"))
+
+
+def _edges_between(members: DataFrame, texts: DataFrame, parts: DataFrame) -> DataFrame:
+    """Edges between texts that share a bucket but no component of ``parts`` (``text_key``, ``component``).
+
+    Of two such texts one at least is outside the bucket's largest component.
+    Those texts ask, in blocks, and meet every block of members.
+    """
+    # Smaller buckets have had all their pairs checked.
+    members = members.where(F.col("n") > NEAREST + 1).join(parts, "text_key", "left").withColumn(
+        "component", F.coalesce("component", "text_key"))
+    sizes = members.groupBy("bucket", "n", "component").agg(F.count(F.lit(1)).alias("size"))
+    mixed = (sizes.groupBy("bucket", "n").agg(F.max(F.struct("size", "component")).alias("main"))
+             .where("main.size < n").select("bucket", F.col("main.component").alias("main"),
+                                            (F.col("n") - F.col("main.size")).alias("others")))
+    mixed = stored(mixed, "near-duplicate-mixed-buckets")
+    found = (members.join(broadcast_if_small(mixed, 80), "bucket")
+             .join(texts.select("text_key", "signature"), "text_key"))
+
+    def blocks(of: str):
+        return F.ceil(F.col(of) / BLOCK_TEXTS).cast("int")
+
+    def block(of: str):
+        return F.pmod(F.xxhash64("text_key", "bucket"), blocks(of)).cast("int")
+
+    def every(of: str):
+        return F.explode(F.sequence(F.lit(0), blocks(of) - 1))
+
+    row = ["bucket", "text_key", "component", "signature"]
+    asking = found.where("component <> main").select(
+        *row, F.lit(True).alias("asks"), block("others").alias("asking"), every("n").alias("asked"))
+    asked = found.select(*row, F.lit(False).alias("asks"), every("others").alias("asking"), block("n").alias("asked"))
+    return asking.union(asked).groupBy("bucket", "asking", "asked").applyInPandas(
+        _edges_to_other_classes, "a binary, b binary")
+
+
+def _verified(edges: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Those of the stored ``edges`` whose texts share enough shingles."""
+    ends = stored(edges.select(F.explode(F.array("a", "b")).alias("text_key")).distinct(), "near-duplicate-ends")
+    sets = (keyed.join(broadcast_if_small(ends, 100), "text_key", "left_semi")
+            .mapInArrow(_shingle_sets, "text_key binary, shingles array<int>")
+            .groupBy("text_key").agg(F.first("shingles").alias("shingles")))
+    sets = stored(sets, "near-duplicate-shingles")
+    both = F.size(F.array_intersect("x", "y"))
+    linked = (edges.join(sets.select(F.col("text_key").alias("a"), F.col("shingles").alias("x")), "a")
+              .join(sets.select(F.col("text_key").alias("b"), F.col("shingles").alias("y")), "b")
+              .select("a", "b", both.alias("both"), (F.size("x") + F.size("y")).alias("sum"))
+              .where(F.col("both") >= MIN_SIMILARITY * (F.col("sum") - F.col("both"))).select("a", "b"))
+    return stored(linked, "near-duplicate-links")
+
+
+def _components(texts: DataFrame, keyed: DataFrame) -> DataFrame:
+    """``text_key`` and ``component`` of every text that is linked to another."""
+    pairs, members = _buckets(texts)
+    edges = stored(pairs.union(_edges_within(members, texts)).distinct(), "near-duplicate-edges")
+    parts = stored(connected_components(_verified(edges, keyed)).withColumnRenamed("node", "text_key"),
+                   "near-duplicate-components")
+    more = stored(_edges_between(members, texts, parts).distinct().join(edges, ["a", "b"], "left_anti"),
+                  "near-duplicate-edges")
+    if more.isEmpty():
+        return parts
+    links = _verified(more, keyed).union(parts.select("text_key", "component"))
+    return connected_components(links).withColumnRenamed("node", "text_key")
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -164,19 +264,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     texts = signed.groupBy("text_key").agg(F.first("signature").alias("signature"),
                                            F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
     texts = stored(texts, "near-duplicate-texts")
-    edges = stored(_candidate_edges(texts), "near-duplicate-edges")
-    ends = stored(edges.select(F.explode(F.array("a", "b")).alias("text_key")).distinct(), "near-duplicate-ends")
-    sets = (keyed.join(broadcast_if_small(ends, 100), "text_key", "left_semi")
-            .mapInArrow(_shingle_sets, "text_key binary, shingles array<int>")
-            .groupBy("text_key").agg(F.first("shingles").alias("shingles")))
-    sets = stored(sets, "near-duplicate-shingles")
-    both = F.size(F.array_intersect("x", "y"))
-    linked = (edges.join(sets.select(F.col("text_key").alias("a"), F.col("shingles").alias("x")), "a")
-              .join(sets.select(F.col("text_key").alias("b"), F.col("shingles").alias("y")), "b")
-              .select("a", "b", both.alias("both"), (F.size("x") + F.size("y")).alias("sum"))
-              .where(F.col("both") >= MIN_SIMILARITY * (F.col("sum") - F.col("both"))).select("a", "b"))
-    parts = connected_components(linked)
-    joined = texts.join(parts.withColumnRenamed("node", "text_key"), "text_key", "left").select(
+    joined = texts.join(_components(texts, keyed), "text_key", "left").select(
         "text_key", "first_id", "copies", F.coalesce("component", "text_key").alias("component"))
     first = F.struct(F.col("first_id").isNull().alias("last"), "first_id", "text_key")
     classes = joined.groupBy("component").agg(F.min(first).alias("first"), F.sum("copies").alias("class_rows"))

@@ -6,6 +6,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
+from larch.llm import near_duplicates
 from larch.llm.decontamination import contained_items, without_items
 from larch.llm.elias_fano import Sequence, write_sequence
 from larch.llm.near_duplicates import keep_one_of_each, near_duplicate_classes
@@ -40,6 +41,31 @@ def test_near_duplicates(spark):
     assert near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_near_duplicate_classes_equal_those_of_all_pairs(spark, monkeypatch):
+    # Families of edited copies, compared in blocks far smaller than their buckets.
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 6)
+    draw = random.Random(11)
+    texts = []
+    for _ in range(6):
+        base = _text(draw, 100).split()
+        for _ in range(25):
+            copy = list(base)
+            for at in draw.sample(range(100), draw.randrange(5)):
+                copy[at] = "new" + str(draw.randrange(10**6))
+            texts.append(" ".join(copy))
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    want = list(range(len(texts)))
+    for i, x in enumerate(sets):
+        for j, y in enumerate(sets[:i]):
+            if len(x & y) >= 0.8 * len(x | y) and want[i] != want[j]:
+                low, high = sorted((want[i], want[j]))
+                want = [low if c == high else c for c in want]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCS)
+    keyed = docs.select("doc_id", F.unhex(F.md5("text")).alias("text_key"))
+    got = {r.doc_id: r.class_id for r in keyed.join(near_duplicate_classes(docs), "text_key").collect()}
+    assert [got[i] for i in range(len(texts))] == want
+
+
 def test_items_inside_documents(spark):
     draw = random.Random(5)
     item = _text(draw, 20)
