@@ -14,6 +14,9 @@ the text.
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,19 +47,24 @@ CONTEXT_CHARS = 40
 _BLOCK = 128
 
 
-def _totals(values: Column, start: Column) -> Column:
-    """``start``, then the running totals after each value."""
-    return F.aggregate(values, F.array(start), lambda done, x: F.concat(done, F.array(F.element_at(done, -1) + x)))
+def _blocks(values: Column) -> Column:
+    """``values``, which is not empty, in arrays of ``_BLOCK``."""
+    return F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / _BLOCK).cast("int")),
+                       lambda b: F.slice(values, b * _BLOCK + 1, _BLOCK))
+
 
+def _running(values: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """``start``, then the running result of ``step`` after each value."""
+    return F.aggregate(values, F.array(start), lambda done, x: F.concat(done, F.array(step(F.element_at(done, -1), x))))
 
-def _totals_before(values: Column) -> Column:
-    """For each value the sum of those before it; ``values`` is not empty."""
-    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / _BLOCK).cast("int")),
-                         lambda b: F.slice(values, b * _BLOCK + 1, _BLOCK))
+
+def _running_before(values: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """For each value the result of ``step`` over 0 and those before it; ``values`` is not empty."""
+    blocks = _blocks(values)
     zero = F.lit(0).cast("long")
-    sums = F.transform(blocks, lambda block: F.aggregate(block, zero, lambda a, x: a + x))
-    inner = F.zip_with(blocks, F.slice(_totals(sums, zero), F.lit(1), F.size(sums)),
-                       lambda block, start: F.slice(_totals(block, start), F.lit(1), F.size(block)))
+    whole = F.transform(blocks, lambda block: F.aggregate(block, zero, lambda done, x: step(done, x)))
+    inner = F.zip_with(blocks, F.slice(_running(whole, zero, step), F.lit(1), F.size(whole)),
+                       lambda block, start: F.slice(_running(block, start, step), F.lit(1), F.size(block)))
     return F.flatten(inner)
 
 
@@ -114,9 +122,9 @@ def with_personal_data(docs: DataFrame, text: str = "text", out: str = "personal
     work = work.select(*kept, *[F.when(F.size(f"_found_{k}") > 0, F.split("_body", p, -1)).alias(f"_between_{k}")
                                 for k, p in PATTERNS.items()])
     kept += [F.col(f"_between_{k}") for k in PATTERNS]
-    work = work.select(*kept, *[F.when(F.size(f"_found_{k}") > 0, _totals_before(F.zip_with(
+    work = work.select(*kept, *[F.when(F.size(f"_found_{k}") > 0, _running_before(F.zip_with(
         F.slice(f"_between_{k}", F.lit(1), F.size(f"_found_{k}")), f"_found_{k}",
-        lambda gap, value: (F.length(gap) + F.length(value)).cast("long")))).alias(f"_before_{k}") for k in PATTERNS])
+        lambda gap, value: (F.length(gap) + F.length(value)).cast("long")), operator.add)).alias(f"_before_{k}") for k in PATTERNS])
     spans = []
     for order, kind in enumerate(PATTERNS):
         found = F.arrays_zip(F.col(f"_found_{kind}").alias("value"), F.col(f"_between_{kind}").alias("gap"),
@@ -131,29 +139,28 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 
     Overlapping spans become one, named for the first. Null texts stay null.
     """
-    found = with_personal_data(docs, out="_spans")
-
-    def join(done: Column, x: Column) -> Column:
-        last = F.element_at(done, -1)
-        item = F.struct(x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind"))
-        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], x["end"]).alias("end"),
-                          last["kind"].alias("kind"))
-        return F.when(x["start"] < F.try_element_at(done, F.lit(-1))["end"], F.concat(
-            F.slice(done, F.lit(1), F.size(done) - 1), F.array(longer))).otherwise(F.concat(done, F.array(item)))
-
-    empty = F.array().cast("array<struct<start:bigint,end:bigint,kind:string>>")
     names = [F.col(f"`{c}`") for c in docs.columns]
-    merged = found.select(*names, F.when(F.size("_spans") > 0, F.aggregate(
-        "_spans", empty, lambda done, x: F.when(F.size(done) == 0, F.array(F.struct(
-            x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind")))).otherwise(
-                join(done, x)))).alias("_merged"))
-    since = F.concat(F.array(F.lit(0).cast("long")), F.transform("_merged", lambda x: x["end"]))
-    pieces = F.zip_with("_merged", F.slice(since, F.lit(1), F.size("_merged")), lambda x, at: F.concat(
-        F.substr("text", at.cast("int") + 1, (x["start"] - at).cast("int")),
-        F.lit("["), F.upper(x["kind"]), F.lit("]")))
-    masked = F.when(F.col("_merged").isNull(), F.col("text")).otherwise(F.concat(
-        F.array_join(pieces, ""), F.substr("text", F.element_at("_merged", -1)["end"].cast("int") + 1)))
-    out = merged.select(*[masked.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns])
+    found = with_personal_data(docs, out="_spans")
+    ends = F.transform("_spans", lambda x: x["end"])
+    found = found.select(*names, "_spans", F.when(F.size("_spans") > 0, _running_before(ends, F.greatest)).alias("_since"))
+    # Each span with the end of all before it: what lies between is kept.
+    found = found.select(*names, F.zip_with("_spans", "_since", lambda x, since: F.struct(
+        x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind"), since.alias("since"))).alias("_cuts"))
+
+    def part(text: Column, begin: Column, end: Column) -> Column:
+        return F.substr(text, (begin + 1).cast("int"), F.greatest(end - begin, F.lit(0)).cast("int"))
+
+    # Finding a place in a text takes time in proportion to it, so pieces are cut from the part that a block spans.
+    blocks = F.transform(_blocks(F.col("_cuts")), lambda block: F.struct(
+        block.alias("cuts"), block[0]["since"].alias("first"),
+        part(F.col("text"), block[0]["since"], F.element_at(block, -1)["start"]).alias("part")))
+    pieces = F.transform(blocks, lambda b: F.array_join(F.transform(b["cuts"], lambda x: F.when(
+        x["start"] >= x["since"], F.concat(part(b["part"], x["since"] - b["first"], x["start"] - b["first"]),
+                                           F.lit("["), F.upper(x["kind"]), F.lit("]"))).otherwise("")), ""))
+    last = F.element_at("_cuts", -1)
+    masked = F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(F.concat(
+        F.array_join(pieces, ""), F.substr("text", F.greatest(last["end"], last["since"]).cast("int") + 1)))
+    out = found.select(*[masked.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns])
     return out.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else out
 
 

@@ -91,12 +91,17 @@ def _holds(kind, value):
     return kind == "email" or 9 <= len(digits) <= 15
 
 
-def test_personal_data_equals_plain_patterns(spark):
+def _odd_texts():
     # Made-up addresses and numbers, cut up and joined at random.
     draw = random.Random(6)
     parts = ["a.b@c.de", "x@y", "@", ".", "_", " ", "-", "+1 (377) 555-0271", "4111 1111 1111 1111", "4111111111111112",
              "10.0.0.255", "1.2.3.256", "é😀", "+", "0", "77", "(", "a1"]
-    texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(400)] + [None, "", "10.0.0.1 " * 400]
+    return ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(400)] + [
+        None, "", "10.0.0.1 " * 400, "é 10.0.0.1@x.de, +1 (377) 555-0271 " * 300]
+
+
+def test_personal_data_equals_plain_patterns(spark):
+    texts = _odd_texts()
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCS)
     got = {r.doc_id: [(x.start, x.kind, x.end) for x in r.personal_data if x.kind in CERTAIN]
            for r in with_personal_data(docs).collect()}
@@ -106,6 +111,20 @@ def test_personal_data_equals_plain_patterns(spark):
         assert got[i] == [(a, CERTAIN[k], b) for a, k, b in want], text
 
 
+def test_masking_replaces_each_run_of_spans(spark):
+    texts = _odd_texts()
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCS)
+    spans = {r.doc_id: r.personal_data for r in with_personal_data(docs).collect()}
+    got = {r.doc_id: r.text for r in mask_personal_data(docs).collect()}
+    for i, text in enumerate(texts):
+        out, at = "", 0
+        for x in spans[i]:
+            if x.start >= at:
+                out += text[at:x.start] + f"[{x.kind.upper()}]"
+            at = max(at, x.end)
+        assert got[i] == (None if text is None else out + text[at:])
+
+
 def test_account_number_is_masked(spark):
     # A sample account number that passes its check, and one that does not.
     docs = spark.createDataFrame([(1, "IBAN GB82 WEST 1234 5698 7654 32 ok", "x"), (2, "GB83 WEST 1234 5698 7654 32", "x")], DOCS)
