@@ -1,12 +1,13 @@
-"""Near-duplicate documents by weighted minwise hashing.
+"""Near-duplicate documents by minwise hashing.
 
-Five-word shingles, weighted by how often they occur, arrive at the slots of a
-signature as Poisson processes: an element of weight w has exponential gaps of
-mean 1/w between its arrivals, each arrival picks a slot at random, and the
-first element to reach a slot owns it. An element stops as soon as its time
-passes the latest first arrival, so long texts cost little more than one draw
-per shingle. Two signatures agree in a slot with the probability Jaccard
-similarity of the two texts (ProbMinHash).
+The distinct five-word shingles of a text arrive at the slots of a signature as
+Poisson processes: an element has exponential gaps of mean 1 between its
+arrivals, each arrival picks a slot at random, and the first element to reach a
+slot owns it. An element stops as soon as its time passes the latest first
+arrival, so long texts cost little more than one draw per shingle. Two
+signatures agree in a slot with a probability equal to the Jaccard similarity
+of the two shingle sets (ProbMinHash with equal weights). Repeats within a text
+do not count, neither here nor when a pair is verified.
 
 Equal texts are collapsed before anything else. Signatures are cut into bands;
 texts that share a band meet in a bucket. A bucket never emits all its pairs:
@@ -51,9 +52,8 @@ SLACK = 0.18
 def signatures(shingles: np.ndarray, text: np.ndarray, n_texts: int, slots: int = SLOTS) -> np.ndarray:
     """(texts, slots) array of 32-bit slot owners; texts without shingles have zeros."""
     key = shingles ^ mix(text.astype(np.uint64) + np.uint64(1))
-    _, at, count = np.unique(key, return_index=True, return_counts=True)
+    _, at = np.unique(key, return_index=True)
     element, row = shingles[at], text[at]
-    rate = 1.0 + np.log(count)
     best = np.full(n_texts * slots, np.inf)
     owner = np.zeros(n_texts * slots, np.uint64)
     time = np.zeros(len(element))
@@ -61,14 +61,14 @@ def signatures(shingles: np.ndarray, text: np.ndarray, n_texts: int, slots: int
     while len(element):
         draw += 1
         bits = mix(element + mix(np.array([draw], np.uint64)))
-        time = time - np.log1p((bits >> np.uint64(11)) * -(2.0**-53)) / rate
+        time = time - np.log1p((bits >> np.uint64(11)) * -(2.0**-53))
         cell = row * slots + (mix(bits) % np.uint64(slots)).astype(np.int64)
         np.minimum.at(best, cell, time)
         first = best[cell] == time
         owner[cell[first]] = element[first]
         late = best.reshape(n_texts, slots).max(axis=1)
         on = time < late[row]
-        element, row, rate, time = element[on], row[on], rate[on], time[on]
+        element, row, time = element[on], row[on], time[on]
     return (owner >> np.uint64(32)).astype(np.uint32).reshape(n_texts, slots)
 
 

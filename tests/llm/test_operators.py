@@ -66,6 +66,14 @@ def test_near_duplicate_classes_equal_those_of_all_pairs(spark, monkeypatch):
     assert [got[i] for i in range(len(texts))] == want
 
 
+def test_repeated_lines_do_not_hide_near_duplicates():
+    # 100 shingles in both texts, 20 of them 100 times in the second.
+    shingles = np.random.default_rng(3).integers(0, 2**63, 100).astype(np.uint64)
+    both = np.concatenate([shingles, shingles, np.repeat(shingles[:20], 99)])
+    x, y = near_duplicates.signatures(both, np.repeat([0, 1], [100, 2080]), 2)
+    assert (x == y).all()
+
+
 def test_items_inside_documents(spark):
     draw = random.Random(5)
     item = _text(draw, 20)
