@@ -18,7 +18,9 @@ shingle sets, and connected components of verified edges are the first classes.
 Links can still be missing: an edge may fail its check while a weaker one would
 hold, and a large bucket is compared in blocks. So every bucket that spans
 several classes is searched again, all its texts outside its largest class
-against all its texts, for the nearest partners in each other class.
+against all its texts, for the nearest partners in each other class. Where a
+text has more candidates in a class than those, and none of them held, its
+shingle set is compared with those of the whole class.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larch.llm.graph import connected_components
@@ -142,12 +144,19 @@ def _bucket_edges(group: pd.DataFrame) -> pd.DataFrame:
     return _edge_frame(keys[edges[:, 0]], keys[edges[:, 1]])
 
 
+def _asked_frame(text: np.ndarray, partner: np.ndarray, more: np.ndarray) -> pd.DataFrame:
+    return pd.DataFrame({"text_key": text, "partner": partner, "more": more})
+
+
 def _edges_to_other_classes(group: pd.DataFrame) -> pd.DataFrame:
-    """For each text that ``asks``, its nearest partners in each other class among the rest."""
+    """For each text that ``asks``, its nearest partners in each other class among the rest.
+
+    ``more`` marks one partner in each class that holds further candidates.
+    """
     kind = pd.factorize(group["component"])[0]
     asks = group["asks"].to_numpy(bool)
     if asks.all() or not asks.any():
-        return _edge_frame([], [])
+        return _asked_frame(*np.empty((2, 0), object), np.empty(0, bool))
     keys, signature = group["text_key"].to_numpy(), _unpacked(group["signature"])
     alike = _agreement(signature[asks], signature[~asks])
     alike[kind[asks][:, None] == kind[~asks][None, :]] = 0
@@ -156,9 +165,35 @@ def _edges_to_other_classes(group: pd.DataFrame) -> pd.DataFrame:
     order = np.lexsort((-alike[row, column], other, row))
     row, column, other = row[order], column[order], other[order]
     # The first NEAREST of each run of one text and one class: those whose run began fewer places before.
-    near = np.ones(len(row), bool)
+    near, more = np.ones(len(row), bool), np.zeros(len(row), bool)
     near[NEAREST:] = (row[NEAREST:] != row[:-NEAREST]) | (other[NEAREST:] != other[:-NEAREST])
-    return _edge_frame(keys[asks][row[near]], keys[~asks][column[near]])
+    more[:-NEAREST] = ~near[NEAREST:]
+    # The first of a run stands for it.
+    more[1:] &= (row[1:] != row[:-1]) | (other[1:] != other[:-1])
+    return _asked_frame(keys[asks][row[near]], keys[~asks][column[near]], more[near])
+
+
+def _links_to_class(group: pd.DataFrame) -> pd.DataFrame:
+    """For each text that ``asks``, one of the rest that shares enough shingles, if there is any."""
+    asks = group["asks"].to_numpy(bool)
+    if asks.all() or not asks.any():
+        return _edge_frame([], [])
+    keys, sets = group["text_key"].to_numpy(), group["shingles"].to_numpy()
+    members = keys[~asks]
+    size = np.array([len(x) for x in sets[~asks]])
+    known, place = np.unique(np.concatenate(sets[~asks]), return_inverse=True)
+    start = np.cumsum(size) - size
+    a, b = [], []
+    for key, shingles in zip(keys[asks], sets[asks]):
+        held = np.zeros(len(known), bool)
+        at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
+        held[at[known[at] == shingles]] = True
+        both = np.add.reduceat(held[place], start, dtype=np.int64)
+        linked = both >= MIN_SIMILARITY * (size + len(shingles) - both)
+        if linked.any():
+            a.append(key)
+            b.append(members[np.argmax(linked)])
+    return _edge_frame(a, b)
 
 
 def _buckets(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -183,11 +218,24 @@ def _edges_within(members: DataFrame, texts: DataFrame) -> DataFrame:
             .groupBy("bucket", block.alias("block")).applyInPandas(_bucket_edges, "a binary, b binary"))
 
 
+def _blocks(of: str) -> Column:
+    return F.ceil(F.col(of) / BLOCK_TEXTS).cast("int")
+
+
+def _block(of: str, *key: str) -> Column:
+    return F.pmod(F.xxhash64(*key), _blocks(of)).cast("int")
+
+
+def _every_block(of: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), _blocks(of) - 1))
+
+
 def _edges_between(members: DataFrame, texts: DataFrame, parts: DataFrame) -> DataFrame:
-    """Edges between texts that share a bucket but no component of ``parts`` (``text_key``, ``component``).
+    """Pairs of texts that share a bucket but no component of ``parts`` (``text_key``, ``component``).
 
     Of two such texts one at least is outside the bucket's largest component.
-    Those texts ask, in blocks, and meet every block of members.
+    Those texts ask, in blocks, and meet every block of members. Returns
+    ``text_key``, ``partner`` and ``more`` (see :func:`_edges_to_other_classes`).
     """
     # Smaller buckets have had all their pairs checked.
     members = members.where(F.col("n") > NEAREST + 1).join(parts, "text_key", "left").withColumn(
@@ -200,30 +248,54 @@ def _edges_between(members: DataFrame, texts: DataFrame, parts: DataFrame) -> Da
     found = (members.join(broadcast_if_small(mixed, 80), "bucket")
              .join(texts.select("text_key", "signature"), "text_key"))
 
-    def blocks(of: str):
-        return F.ceil(F.col(of) / BLOCK_TEXTS).cast("int")
-
-    def block(of: str):
-        return F.pmod(F.xxhash64("text_key", "bucket"), blocks(of)).cast("int")
-
-    def every(of: str):
-        return F.explode(F.sequence(F.lit(0), blocks(of) - 1))
-
     row = ["bucket", "text_key", "component", "signature"]
     asking = found.where("component <> main").select(
-        *row, F.lit(True).alias("asks"), block("others").alias("asking"), every("n").alias("asked"))
-    asked = found.select(*row, F.lit(False).alias("asks"), every("others").alias("asking"), block("n").alias("asked"))
+        *row, F.lit(True).alias("asks"), _block("others", "text_key", "bucket").alias("asking"),
+        _every_block("n").alias("asked"))
+    asked = found.select(*row, F.lit(False).alias("asks"), _every_block("others").alias("asking"),
+                         _block("n", "text_key", "bucket").alias("asked"))
     return asking.union(asked).groupBy("bucket", "asking", "asked").applyInPandas(
-        _edges_to_other_classes, "a binary, b binary")
+        _edges_to_other_classes, "text_key binary, partner binary, more boolean")
 
 
-def _verified(edges: DataFrame, keyed: DataFrame) -> DataFrame:
-    """Those of the stored ``edges`` whose texts share enough shingles."""
-    ends = stored(edges.select(F.explode(F.array("a", "b")).alias("text_key")).distinct(), "near-duplicate-ends")
-    sets = (keyed.join(broadcast_if_small(ends, 100), "text_key", "left_semi")
+def _links_to_whole_classes(found: DataFrame, parts: DataFrame, keyed: DataFrame) -> DataFrame:
+    """A link of each ``text_key`` of ``found`` to the component of its ``partner``, where one exists.
+
+    Texts that ``parts`` has in that component already are left out. The others
+    are compared, in blocks, with every text of the component.
+    """
+    of_partner = parts.select(F.col("text_key").alias("partner"), "component")
+    own = parts.select("text_key", F.col("component").alias("own"))
+    asking = (found.join(of_partner, "partner").join(own, "text_key", "left")
+              .where("own IS NULL OR own <> component").select("text_key", "component").distinct())
+    asking = stored(asking, "near-duplicate-asking")
+    sizes = (asking.groupBy("component").agg(F.count(F.lit(1)).alias("others"))
+             .join(parts.groupBy("component").agg(F.count(F.lit(1)).alias("n")), "component"))
+    sizes = broadcast_if_small(stored(sizes, "near-duplicate-asked-classes"), 60)
+    asked = parts.join(sizes, "component").select(
+        "component", "text_key", F.lit(False).alias("asks"), _every_block("others").alias("asking"),
+        _block("n", "text_key").alias("asked"))
+    asking = asking.join(sizes, "component").select(
+        "component", "text_key", F.lit(True).alias("asks"), _block("others", "text_key").alias("asking"),
+        _every_block("n").alias("asked"))
+    rows = stored(asking.union(asked), "near-duplicate-class-blocks")
+    links = (rows.join(_stored_sets(rows.select("text_key").distinct(), keyed), "text_key")
+             .groupBy("component", "asking", "asked").applyInPandas(_links_to_class, "a binary, b binary"))
+    return stored(links, "near-duplicate-links")
+
+
+def _stored_sets(wanted: DataFrame, keyed: DataFrame) -> DataFrame:
+    """``text_key`` and ``shingles`` of the ``wanted`` texts."""
+    wanted = stored(wanted, "near-duplicate-ends")
+    sets = (keyed.join(broadcast_if_small(wanted, 100), "text_key", "left_semi")
             .mapInArrow(_shingle_sets, "text_key binary, shingles array<int>")
             .groupBy("text_key").agg(F.first("shingles").alias("shingles")))
-    sets = stored(sets, "near-duplicate-shingles")
+    return stored(sets, "near-duplicate-shingles")
+
+
+def _verified(edges: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Those of the stored ``edges`` whose texts share enough shingles."""
+    sets = _stored_sets(edges.select(F.explode(F.array("a", "b")).alias("text_key")).distinct(), keyed)
     both = F.size(F.array_intersect("x", "y"))
     linked = (edges.join(sets.select(F.col("text_key").alias("a"), F.col("shingles").alias("x")), "a")
               .join(sets.select(F.col("text_key").alias("b"), F.col("shingles").alias("y")), "b")
@@ -238,12 +310,21 @@ def _components(texts: DataFrame, keyed: DataFrame) -> DataFrame:
     edges = stored(pairs.union(_edges_within(members, texts)).distinct(), "near-duplicate-edges")
     parts = stored(connected_components(_verified(edges, keyed)).withColumnRenamed("node", "text_key"),
                    "near-duplicate-components")
-    more = stored(_edges_between(members, texts, parts).distinct().join(edges, ["a", "b"], "left_anti"),
-                  "near-duplicate-edges")
-    if more.isEmpty():
+    found = stored(_edges_between(members, texts, parts).distinct(), "near-duplicate-found")
+    more = found.select(F.least("text_key", "partner").alias("a"), F.greatest("text_key", "partner").alias("b"))
+    more = stored(more.distinct().join(edges, ["a", "b"], "left_anti"), "near-duplicate-edges")
+    if not more.isEmpty():
+        parts = _joined(parts, _verified(more, keyed))
+    rest = found.where("more").select("text_key", "partner")
+    return parts if rest.isEmpty() else _joined(parts, _links_to_whole_classes(rest, parts, keyed))
+
+
+def _joined(parts: DataFrame, links: DataFrame) -> DataFrame:
+    """Components of ``parts`` after the stored ``links`` between them."""
+    if links.isEmpty():
         return parts
-    links = _verified(more, keyed).union(parts.select("text_key", "component"))
-    return connected_components(links).withColumnRenamed("node", "text_key")
+    return stored(connected_components(links.union(parts.select("text_key", "component")))
+                  .withColumnRenamed("node", "text_key"), "near-duplicate-components")
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:

@@ -74,6 +74,20 @@ def test_repeated_lines_do_not_hide_near_duplicates():
     assert (x == y).all()
 
 
+def test_near_duplicate_is_found_behind_many_closer_looking_texts(spark):
+    # Edited texts are near the original only (0.81), not near its copies with footers of their own (0.78).
+    draw = random.Random(8)
+    base = _text(draw, 200).split()
+    texts = [" ".join(base)] + [" ".join(base) + " " + _text(draw, 10) for _ in range(400)]
+    for i in range(10):
+        copy = list(base)
+        for at in range(10 + 2 * i, 200, 50):
+            copy[at] = "new" + str(i)
+        texts.append(" ".join(copy))
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCS)
+    assert [r.class_rows for r in near_duplicate_classes(docs).collect()] == [411] * 411
+
+
 def test_items_inside_documents(spark):
     draw = random.Random(5)
     item = _text(draw, 20)
