@@ -150,7 +150,7 @@ def identify(rows: DataFrame, text: str, declared: str, host: str) -> DataFrame:
 
 def page_evidence(pages: DataFrame) -> DataFrame:
     """Evidence in raw pages (``page_id``, ``url``, ``html``): ``text``, ``declared`` and ``host`` for :func:`identify`."""
-    body = F.regexp_replace("html", r"(?s)<(script|style)\b.*?</\1>|<!--.*?-->|<[^>]*>", " ")
+    body = F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1>|<!--.*?-->|<[^>]*>", " ")
     return pages.select("page_id", body.alias("text"),
                         F.regexp_extract("html", r"(?i)<html[^>]*?\slang=[\"']?([A-Za-z]{2})", 1).alias("declared"),
                         F.lower(F.regexp_extract("url", r"://([^/?#:]*)", 1)).alias("host"))
@@ -167,3 +167,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = identify(read_table(spark, data_dir, "documents"), "text", "lang", "source")
     return found.select("doc_id", F.col("lang").alias("declared"), "language",
                         F.col("language_probability").alias("probability"), (F.col("language") != UNKNOWN).alias("kept"))
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every row of ``pages``: ``page_id``, ``host``, ``declared``, ``language``, ``probability`` and ``kept``."""
+    found = identify(page_evidence(read_table(spark, data_dir, "pages")), "text", "declared", "host")
+    return found.select("page_id", "host", F.nullif("declared", F.lit("")).alias("declared"), "language",
+                        F.col("language_probability").alias("probability"), (F.col("language") != UNKNOWN).alias("kept"))

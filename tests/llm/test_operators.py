@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from larch.llm import near_duplicates
 from larch.llm.decontamination import contained_items, without_items
 from larch.llm.elias_fano import Sequence, write_sequence
+from larch.llm.language import page_languages
 from larch.llm.near_duplicates import keep_one_of_each, near_duplicate_classes
 from larch.llm.personal_data import CERTAIN, mask_personal_data, with_personal_data
 from larch.llm.sharding import communication_matrix, shuffle_into_shards
@@ -88,6 +89,17 @@ def test_near_duplicate_is_found_behind_many_closer_looking_texts(spark):
     assert [r.class_rows for r in near_duplicate_classes(docs).collect()] == [411] * 411
 
 
+def test_pages_get_a_language_from_text_markup_and_address(spark, sf_dir, tmp_path):
+    pages = spark.read.parquet(f"{sf_dir}/pages.parquet")
+    # Made-up pages: one without text but with a telling suffix, one with nothing to go by.
+    more = [(-1, "http://none.example.fr/", "<html></html>"), (-2, None, None)]
+    pages.unionByName(spark.createDataFrame(more, "page_id BIGINT, url STRING, html STRING")).write.parquet(f"{tmp_path}/pages.parquet")
+    got = {r.page_id: r for r in page_languages(spark, str(tmp_path)).collect()}
+    assert len(got) == pages.count() + 2
+    assert got[-1].language == "fr" and got[-2].language == "und"
+    assert sum(r.declared == r.language for r in got.values()) > 0.9 * len(got)
+
+
 def test_items_inside_documents(spark):
     draw = random.Random(5)
     item = _text(draw, 20)
