@@ -4,8 +4,13 @@ The posterior of each language multiplies the likelihood of the text (byte
 pairs), of the language that the markup declares, and of the address's suffix
 with a prior of the host. A host's prior is the mix of languages declared on
 it, smoothed towards that of its suffix, which is smoothed towards the whole
-table's; all counts come from grouped aggregation over every row. One more
-hypothesis, ``und``, is text in none of the languages.
+table's; all counts come from grouped aggregation over every row.
+
+The languages are those that the table declares and that can be told apart by
+their text. Each text is judged by models of the half of the texts that it is
+not in. One more hypothesis, ``und``, is text in none of the languages: it wins
+where a text fits its best language no better than texts usually fit a language
+that is not theirs.
 """
 
 from __future__ import annotations
@@ -21,9 +26,11 @@ from larch.llm.storage import broadcast_if_small, stored
 from larch.llm.text import slices, text_bytes
 from larch.sources.tables import read_table
 
-LANGUAGES = ("de", "en", "es", "fr")
 UNKNOWN = "und"
-SUFFIX_LANGUAGE = {"de": "de", "at": "de", "uk": "en", "us": "en", "es": "es", "mx": "es", "fr": "fr"}
+# Declared by texts without a language of their own.
+NO_LANGUAGE = ("", "und", "mul", "zxx", "mis")
+SUFFIX_LANGUAGE = {"de": "de", "at": "de", "uk": "en", "us": "en", "es": "es", "mx": "es", "fr": "fr", "it": "it",
+                   "nl": "nl", "pt": "pt", "br": "pt", "fi": "fi", "id": "id", "pl": "pl", "se": "sv", "dk": "da"}
 # Neighbouring byte pairs overlap and repeat, so each counts as this part of an independent one.
 PAIR_WEIGHT = 0.3
 DECLARED_RIGHT = 0.9
@@ -31,8 +38,10 @@ SUFFIX_RIGHT = 0.7
 UNKNOWN_PRIOR = 0.001
 # Rows that the prior of the next level counts as.
 HOST_STRENGTH = 20.0
-# Nats for each byte pair when the text is in none of the languages: any of about 60 bytes may follow.
-UNKNOWN_PAIR = -4.1
+# Nats for each byte pair of random letters: any of about 60 bytes may follow.
+RANDOM_PAIR = -4.1
+# Texts with fewer byte pairs do not count for the level below which a text is in no language.
+LEVEL_PAIRS = 100
 
 
 def _pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -50,65 +59,122 @@ def _pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return pair[inside], text[inside]
 
 
+def _declared(tag: Column) -> Column:
+    """Language of a tag such as ``en-GB``; null if it names none."""
+    language = F.regexp_extract(F.lower(F.trim(tag)), "^([a-z]{2,3})($|[-_])", 1)
+    return F.when(~language.isin(*NO_LANGUAGE), language)
+
+
+def _half(text: Column) -> Column:
+    return F.pmod(F.xxhash64(text), F.lit(2)).cast("int")
+
+
 def _count_pairs(batches):
     for batch in batches:
-        names = batch.column("language").to_numpy(zero_copy_only=False)
-        total = np.zeros((len(LANGUAGES), 65536), np.int64)
+        names, halves = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("language", "half"))
+        languages, order = np.unique(names.astype(str), return_inverse=True)
+        total = np.zeros((len(languages), 2 * 65536), np.int64)
         for start, texts in slices(batch.column("text")):
             pair, text = _pairs(texts)
-            order = np.array([LANGUAGES.index(x) for x in names[start:start + len(texts)]])
-            total += np.bincount(order[text] * 65536 + pair, minlength=total.size).reshape(total.shape)
+            row = (order * 2 + halves)[start:start + len(texts)]
+            total += np.bincount(row[text] * 65536 + pair, minlength=total.size).reshape(total.shape)
         language, pair = np.nonzero(total)
-        yield pa.record_batch({"language": pa.array(language, pa.int32()), "pair": pa.array(pair, pa.int32()),
+        yield pa.record_batch({"language": pa.array(languages[language], pa.string()), "pair": pa.array(pair, pa.int32()),
                                "n": pa.array(total[language, pair], pa.int64())})
 
 
-def pair_model(labelled: DataFrame) -> np.ndarray:
-    """Log probabilities (language, byte pair) of the second byte after the first.
+def pair_model(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
+    """Languages of ``labelled`` (``text``, ``language``), and log probabilities of the second byte after the first.
 
-    Counts every row of ``labelled`` (``text``, ``language``) whose language is
-    one of ``LANGUAGES``. The table has a fixed size, whatever the input.
+    The array (language, half and byte pair) holds for texts of each half what
+    the other half says. A language is left out if the texts that declare it
+    fit another one better, as when there are too few to learn from.
     """
-    rows = labelled.where(F.col("text").isNotNull() & F.col("language").isin(*LANGUAGES)).select("language", "text")
-    counts = (rows.mapInArrow(_count_pairs, "language int, pair int, n bigint")
+    rows = labelled.where("text IS NOT NULL AND language IS NOT NULL").select("language", "text", _half(F.col("text")).alias("half"))
+    counts = (rows.mapInArrow(_count_pairs, "language string, pair int, n bigint")
               .groupBy("language", "pair").agg(F.sum("n").alias("n")).toPandas())
-    seen = np.zeros((len(LANGUAGES), 65536))
-    seen[counts["language"], counts["pair"]] = counts["n"]
-    seen = seen.reshape(-1, 256, 256) + 0.01
-    return np.log(seen / seen.sum(axis=2, keepdims=True)).reshape(-1, 65536).astype(np.float32)
+    languages, row = np.unique(counts["language"].to_numpy(str), return_inverse=True)
+    seen = np.zeros((len(languages), 2 * 65536))
+    seen[row, counts["pair"]] = counts["n"]
+    other = seen.reshape(-1, 2, 256, 256)[:, ::-1] + 0.01
+    model = np.log(other / other.sum(axis=3, keepdims=True)).reshape(-1, 2 * 65536)
+    own = (seen @ model.T).argmax(axis=1) == np.arange(len(languages)) if len(languages) else np.zeros(0, bool)
+    return languages[own].tolist(), model[own].astype(np.float32)
 
 
-def _fit_udf(model: np.ndarray):
-    """Column function: log likelihood of a text in each language, then in none."""
+def _fits(model: np.ndarray, texts: pa.Array, half: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log likelihood (text, language) of each text, and its number of byte pairs."""
+    pair, text = _pairs(texts)
+    at = half.astype(np.int64)[text] * 65536 + pair
+    return (np.stack([np.bincount(text, one[at], minlength=len(texts)) for one in model], axis=1),
+            np.bincount(text, minlength=len(texts)))
+
+
+def unknown_level(texts: DataFrame, model: np.ndarray) -> float:
+    """Nats for each byte pair that best part texts in a known language from those in a language left out.
+
+    Every row of ``texts`` (``text``) serves as both: judged by all languages,
+    and by all but its best one.
+    """
+    if len(model) < 2:
+        return RANDOM_PAIR
+
+    def count(batches):
+        for batch in batches:
+            held = np.zeros((2, 1001), np.int64)
+            half = batch.column("half").to_numpy(zero_copy_only=False)
+            for start, part in slices(batch.column("text")):
+                fit, n = _fits(model, part, half[start:start + len(part)])
+                long = n >= LEVEL_PAIRS
+                best = np.sort(fit[long], axis=1)[:, :-3:-1] / n[long, None]
+                for one, x in zip(held, np.clip(np.round(-100 * best), 0, 1000).astype(np.int64).T):
+                    one += np.bincount(x, minlength=1001)
+            left_out, level = np.nonzero(held)
+            yield pa.record_batch({"left_out": pa.array(left_out, pa.int32()), "level": pa.array(level, pa.int32()),
+                                   "n": pa.array(held[left_out, level], pa.int64())})
+
+    rows = texts.where("text IS NOT NULL").select("text", _half(F.col("text")).alias("half"))
+    counts = (rows.mapInArrow(count, "left_out int, level int, n bigint")
+              .groupBy("left_out", "level").agg(F.sum("n").alias("n")).toPandas())
+    if counts.empty:
+        return RANDOM_PAIR
+    held = np.zeros((2, 1001))
+    held[counts["left_out"], counts["level"]] = counts["n"]
+    # Texts on the wrong side of each level: known ones that fit worse, left-out ones that fit as well or better.
+    wrong = held[0].sum() - held[0].cumsum() + held[1].cumsum()
+    least = np.flatnonzero(wrong == wrong.min())
+    return max(RANDOM_PAIR, -(least[0] + least[-1]) / 200)
+
+
+def _fit_udf(model: np.ndarray, level: float):
+    """Column function of a text and its half: log likelihood in each language, then in none."""
     @F.arrow_udf("array<double>")
-    def fit(column: pa.Array) -> pa.Array:
-        out = []
-        for _, texts in slices(column):
-            pair, text = _pairs(texts)
-            rows = [np.bincount(text, one[pair], minlength=len(texts)) for one in model]
-            rows.append(np.bincount(text, minlength=len(texts)) * UNKNOWN_PAIR)
-            out.extend((np.stack(rows, axis=1) * PAIR_WEIGHT).tolist())
+    def fit(column: pa.Array, half: pa.Array) -> pa.Array:
+        out, halves = [], half.to_numpy(zero_copy_only=False)
+        for start, texts in slices(column):
+            found, n = _fits(model, texts, halves[start:start + len(texts)])
+            out.extend((np.column_stack([found, n * level]) * PAIR_WEIGHT).tolist())
         return pa.array(out, pa.list_(pa.float64()))
     return fit
 
 
-def host_priors(rows: DataFrame) -> DataFrame:
-    """Log prior of each language for every ``host`` of ``rows`` (``host``, ``declared``)."""
-    counted = [F.count_if(F.col("declared") == x).alias(f"n_{x}") for x in LANGUAGES]
-    summed = [F.sum(f"n_{x}").alias(f"n_{x}") for x in LANGUAGES]
+def host_priors(rows: DataFrame, languages: Sequence[str]) -> DataFrame:
+    """Log prior of each of the ``languages`` for every ``host`` of ``rows`` (``host``, ``declared``)."""
+    counted = [F.count_if(F.col("declared") == x).alias(f"n_{x}") for x in languages]
+    summed = [F.sum(f"n_{x}").alias(f"n_{x}") for x in languages]
     hosts = stored(rows.groupBy("host").agg(*counted), "host-languages").withColumn(
         "suffix", F.when(F.contains("host", F.lit(".")), F.substring_index("host", ".", -1)).otherwise(""))
     total = hosts.agg(*summed).first()
     total = [(n or 0) + 1 for n in total]
 
     def smoothed(prior: list[Column]) -> Column:
-        n = sum((F.col(f"n_{x}") for x in LANGUAGES), F.lit(HOST_STRENGTH))
-        return F.array(*[(F.col(f"n_{x}") + HOST_STRENGTH * p) / n for x, p in zip(LANGUAGES, prior)])
+        n = sum((F.col(f"n_{x}") for x in languages), F.lit(HOST_STRENGTH))
+        return F.array(*[(F.col(f"n_{x}") + HOST_STRENGTH * p) / n for x, p in zip(languages, prior)])
 
     suffixes = hosts.groupBy("suffix").agg(*summed).select(
         "suffix", smoothed([F.lit(n / sum(total)) for n in total]).alias("of_suffix"))
     return hosts.join(suffixes, "suffix").select("host", F.transform(
-        smoothed([F.col("of_suffix")[i] for i in range(len(LANGUAGES))]), lambda p: F.log(p)).alias("prior"))
+        smoothed([F.col("of_suffix")[i] for i in range(len(languages))]), lambda p: F.log(p)).alias("prior"))
 
 
 def identify(rows: DataFrame, text: str, declared: str, host: str) -> DataFrame:
@@ -119,30 +185,35 @@ def identify(rows: DataFrame, text: str, declared: str, host: str) -> DataFrame:
     is ``und`` if that is missing too. The other columns are kept.
     """
     names = [F.col(f"`{c}`") for c in rows.columns]
-    said, at = F.lower(F.substr(F.trim(F.col(f"`{declared}`")), F.lit(1), F.lit(2))), F.lower(F.col(f"`{host}`"))
-    said = F.when(said.isin(*LANGUAGES), said)
-    model = pair_model(rows.select(F.col(f"`{text}`").alias("text"), said.alias("language")))
-    priors = stored(host_priors(rows.select(at.alias("host"), said.alias("declared")).where("host IS NOT NULL")),
+    said, at = _declared(F.col(f"`{declared}`")), F.lower(F.col(f"`{host}`"))
+    texts = rows.select(F.col(f"`{text}`").alias("text"), said.alias("language"))
+    languages, model = pair_model(texts)
+    if not languages:
+        return rows.select(*names, F.lit(UNKNOWN).alias("language"), F.lit(1.0).alias("language_probability"))
+    said = F.when(said.isin(*languages), said)
+    priors = stored(host_priors(rows.select(at.alias("host"), said.alias("declared")).where("host IS NOT NULL"), languages),
                     "language-priors").select(F.col("host").alias("_host"), F.col("prior").alias("_prior"))
-    work = rows.select(*names, said.alias("_said"), at.alias("_host"), _fit_udf(model)(F.col(f"`{text}`")).alias("_fit"))
+    work = rows.select(*names, said.alias("_said"), at.alias("_host"),
+                       _fit_udf(model, unknown_level(texts, model))(F.col(f"`{text}`"), _half(F.col(f"`{text}`"))).alias("_fit"))
     work = work.join(broadcast_if_small(priors, 150), "_host", "left")
     end = F.substring_index("_host", ".", -1)
-    suffix = F.coalesce(*[F.when(end == s, F.lit(x)) for s, x in SUFFIX_LANGUAGE.items()])
-    others = len(LANGUAGES) - 1
+    suffix = F.coalesce(*[F.when(end == s, F.lit(x)) for s, x in SUFFIX_LANGUAGE.items() if x in languages],
+                        F.lit(None).cast("string"))
+    others = max(len(languages) - 1, 1)
 
     def heard(value: Column, language: str, right: float) -> Column:
         return F.when(value.isNull(), 0.0).when(value == language, np.log(right).item()).otherwise(
             np.log((1 - right) / others).item())
 
-    even = np.log(1 / len(LANGUAGES)).item()
+    even = np.log(1 / len(languages)).item()
     scores = [F.col("_fit")[i] + heard(F.col("_said"), x, DECLARED_RIGHT) + heard(suffix, x, SUFFIX_RIGHT)
-              + F.coalesce(F.col("_prior")[i], F.lit(even)) for i, x in enumerate(LANGUAGES)]
-    silent = F.col("_said").isNull() & suffix.isNull() & F.col("_prior").isNull() & (F.col("_fit")[others + 1] == 0)
+              + F.coalesce(F.col("_prior")[i], F.lit(even)) for i, x in enumerate(languages)]
+    silent = F.col("_said").isNull() & suffix.isNull() & F.col("_prior").isNull() & (F.col("_fit")[len(languages)] == 0)
     # What markup and suffix say of a text in no language is as good as any guess.
     scores.append(F.when(silent, 0.0).otherwise(
-        F.col("_fit")[others + 1] + F.when(F.col("_said").isNull(), 0.0).otherwise(even)
+        F.col("_fit")[len(languages)] + F.when(F.col("_said").isNull(), 0.0).otherwise(even)
         + F.when(suffix.isNull(), 0.0).otherwise(even) + np.log(UNKNOWN_PRIOR).item()))
-    ranked = F.array(*[F.struct(s.alias("score"), F.lit(x).alias("language")) for s, x in zip(scores, (*LANGUAGES, UNKNOWN))])
+    ranked = F.array(*[F.struct(s.alias("score"), F.lit(x).alias("language")) for s, x in zip(scores, [*languages, UNKNOWN])])
     work = work.select(*names, ranked.alias("_ranked")).select(*names, "_ranked", F.array_max("_ranked").alias("_best"))
     mass = F.aggregate("_ranked", F.lit(0.0), lambda a, x: a + F.exp(x["score"] - F.col("_best")["score"]))
     return work.select(*names, F.col("_best")["language"].alias("language"), (1 / mass).alias("language_probability"))

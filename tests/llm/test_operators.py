@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from larch.llm import near_duplicates
 from larch.llm.decontamination import contained_items, without_items
 from larch.llm.elias_fano import Sequence, write_sequence
-from larch.llm.language import page_languages
+from larch.llm.language import in_known_language, page_languages
 from larch.llm.near_duplicates import keep_one_of_each, near_duplicate_classes
 from larch.llm.personal_data import CERTAIN, mask_personal_data, with_personal_data
 from larch.llm.sharding import communication_matrix, shuffle_into_shards
@@ -22,6 +22,10 @@ def _text(draw, n):
     return " ".join("".join(draw.choices("abcdefgh", k=4)) for _ in range(n))
 
 
+def _word(draw, letters):
+    return "".join(draw.choices(letters, k=draw.randrange(2, 8)))
+
+
 def test_elias_fano_finds_what_it_holds(tmp_path):
     values = np.unique(np.concatenate([np.arange(5000, 9000), np.random.default_rng(0).integers(0, 10**7, 500)])).astype(np.uint64)
     write_sequence(f"{tmp_path}/s", values, 10**7)
@@ -100,6 +104,17 @@ def test_pages_get_a_language_from_text_markup_and_address(spark, sf_dir, tmp_pa
     assert sum(r.declared == r.language for r in got.values()) > 0.9 * len(got)
 
 
+def test_languages_are_those_declared_in_the_table(spark):
+    # Made-up languages: each has its own words; the last is never declared.
+    draw = random.Random(9)
+    words = {x: [_word(draw, letters) for _ in range(80)] for x, letters in
+             {"it": "aeiolnrtsc", "en": "ethonwsdry", "fi": "aiktnsuelv", None: "zqxjaepowm"}.items()}
+    rows = [(i, " ".join(draw.choices(words[x], k=60)), x, "s") for i, x in enumerate(list(words) * 50)]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING, source STRING")
+    got = {r.doc_id: r.lang for r in in_known_language(docs).collect()}
+    assert got == {i: x for i, _, x, _ in rows if x}
+
+
 def test_items_inside_documents(spark):
     draw = random.Random(5)
     item = _text(draw, 20)
