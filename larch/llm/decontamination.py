@@ -2,10 +2,10 @@
 
 Containment search by minwise hashing. Each item keeps the smallest hashes of
 its five-word shingles as a sketch; a document that contains the item contains
-them too, however long it is. Items and documents are partitioned by size:
-sketches of items with few shingles hold all of them and must match almost
-fully, those of larger items a fixed number, of which part may be missing, and
-documents too short for an item are never paired with it. Each candidate is
+them too, however long it is, so all shingles of every document are looked up
+in the sketches. Sketches of items with few shingles hold all of them and must
+match almost fully, those of larger items a fixed number, of which part may be
+missing. Documents too short for an item are never paired with it. Each candidate is
 verified on the exact shingle sets. Everything is built from column functions.
 """
 
