@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 
 LINE_PRICE = "line_price"
 TAG_NAME = "tag_name"
+RAISE_AMOUNT = "raise_amount"
+LOWER_AMOUNT = "lower_amount"
 CUSTOMERS_OF_NATION = "customers_of_nation"
 
 
@@ -37,6 +39,13 @@ def register_tag_name(spark: SparkSession) -> str:
     return TAG_NAME
 
 
+def register_raise_and_lower(spark: SparkSession) -> list[str]:
+    """``raise_amount(x, amount)`` and ``lower_amount(x, amount)``: ``x`` plus and minus the amount, null for null."""
+    for name, sign in ((RAISE_AMOUNT, "+"), (LOWER_AMOUNT, "-")):
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(x DOUBLE, amount DOUBLE) RETURNS DOUBLE RETURN x {sign} amount")
+    return [RAISE_AMOUNT, LOWER_AMOUNT]
+
+
 def register_customers_of_nation(spark: SparkSession, customer_view: str, nation_view: str) -> str:
     """Table function ``customers_of_nation(name)``: customers of the nation with that name."""
     spark.sql(f"""
@@ -68,17 +77,14 @@ def register_python_suffix(spark: SparkSession, name: str, suffix: str) -> str:
     return name
 
 
-def register_all(spark: SparkSession, suffix: str = "bobby", amount: int = 10_000) -> list[str]:
+def register_all(spark: SparkSession, suffix: str = "bobby") -> list[str]:
     """Register the shared function library in one call.
 
-    ``tag_name`` (name plus suffix), ``line_price`` and ``add_amount`` (a
-    column plus a fixed amount) as SQL functions, and ``tag_name_py`` as the
-    Arrow-batched Python variant of the tag.
+    ``tag_name`` (name plus suffix), ``line_price``, ``raise_amount`` and
+    ``lower_amount`` as SQL functions, and ``tag_name_py`` as the Arrow-batched
+    Python variant of the tag with a fixed suffix.
     """
-    spark.sql(f"""
-        CREATE OR REPLACE TEMPORARY FUNCTION add_amount(x DOUBLE)
-        RETURNS DOUBLE RETURN x + {float(amount)}""")
-    return [register_tag_name(spark), register_line_price(spark), "add_amount",
+    return [register_tag_name(spark), register_line_price(spark), *register_raise_and_lower(spark),
             register_python_suffix(spark, "tag_name_py", suffix)]
 
 

@@ -31,6 +31,11 @@ def words(c: Column) -> Column:
     return extract_all(c, WORD_PATTERN)
 
 
+def folded_words(c: Column) -> Column:
+    """The text's words in lower case; each is folded alone, so folding never changes where words end."""
+    return F.transform(words(c), lambda word: F.lower(word))
+
+
 def emails(c: Column) -> Column:
     return extract_all(c, EMAIL_PATTERN)
 

@@ -9,6 +9,8 @@ column.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -172,3 +174,50 @@ def constraint_violations(df: DataFrame, not_null: Sequence[str] = (),
     for p in parts[1:]:
         result = result.unionByName(p)
     return result
+
+
+# A decimal number as a whole text: sign, digits, fraction and exponent.
+NUMBER_PATTERN = r"\A-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+
+
+def raw_csv_profile(raw: DataFrame) -> DataFrame:
+    """Profile CSV read without names or types (``_c0``, ``_c1``, ...), header lines among the records.
+
+    The first line names the columns; every record equal to it is a header line
+    of another file and does not count. Per column: ``position``,
+    ``column_name``, fields ``filled`` (not empty), ``distinct_values`` among
+    them, and how many are ``numeric``. Values are counted per column first, so
+    exact distinct counts of all columns take one pass and no large set.
+    """
+    header = raw.first()
+    if header is None:
+        return raw.sparkSession.createDataFrame([], "position int, column_name string, filled bigint, distinct_values bigint, numeric bigint")
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(raw.columns, header)])
+    values = (raw.where(~same).select(F.posexplode(F.array(*raw.columns)).alias("position", "value"))
+              .where("value <> ''").groupBy("position", "value").agg(F.count(F.lit(1)).alias("n")))
+    counts = values.groupBy("position").agg(
+        F.sum("n").alias("filled"), F.count(F.lit(1)).alias("distinct_values"),
+        F.sum(F.when(F.col("value").rlike(NUMBER_PATTERN), F.col("n")).otherwise(0)).alias("numeric"))
+    names = raw.sparkSession.createDataFrame(list(enumerate(header)), "position int, column_name string")
+    return names.join(counts, "position", "left").fillna(0, ["filled", "distinct_values", "numeric"])
+
+
+def correlations(df: DataFrame) -> DataFrame:
+    """Pearson correlation of every two numeric columns, over the rows that hold both.
+
+    ``column_a`` stands before ``column_b`` in the table; null and NaN count as
+    missing. ``correlation`` is null with fewer than two such ``pairs`` or where
+    a column has a single value in them. All pairs take one pass.
+    """
+    found, names = [], numeric_columns(df)
+    for a, b in combinations(names, 2):
+        x, y = (F.when(~_missing(df, c), F.col(c).cast("double")) for c in (a, b))
+        x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
+        varied = (F.count(x) > 1) & (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+        # ``corr`` itself divides by zero for a column of one value.
+        r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+        found.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), F.count(x).alias("pairs"),
+                              F.when(varied, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("correlation")))
+    if not found:
+        return df.sparkSession.createDataFrame([], "column_a string, column_b string, pairs bigint, correlation double")
+    return df.agg(F.array(*found).alias("found")).select(F.inline("found"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,8 +11,10 @@ from pyspark.sql.window import Window
 
 from larch.functions import strings as S
 from larch.functions.numbers import nan_to_null, rating_band
-from larch.sources.csv import APPS_DECLARED, REVIEWS_DECLARED
-from larch.sources.sinks import publish_table
+from larch.operators.quality import raw_csv_profile
+from larch.session import cut_lineage, run_dir
+from larch.sources.csv import APPS_DECLARED, REVIEWS_DECLARED, read_csv_raw
+from larch.sources.sinks import publish_table, write_parquet
 from larch.sources.tables import Tables
 
 NAN_TEXT = "nan"   # the review placeholder the source writes for an empty review
@@ -125,10 +129,10 @@ def apps_sorted_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
 # Review text
 # --------------------------------------------------------------------------
 
-def review_texts(t: Tables) -> DataFrame:
-    """Review texts other than null and the 'nan' placeholder (repeats kept)."""
+def review_texts(t: Tables, *columns: str) -> DataFrame:
+    """Review texts other than null and the 'nan' placeholder (repeats kept), after the given columns."""
     text = F.col("Translated_Review")
-    return t.app_reviews.where(text.isNotNull() & (text != NAN_TEXT)).select("Translated_Review")
+    return t.app_reviews.where(text.isNotNull() & (text != NAN_TEXT)).select(*columns, "Translated_Review")
 
 
 def review_email_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +194,7 @@ SELECT ch, COUNT(*) AS occurrences FROM (
 def review_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Case-folded word counts over all reviews, and the number of reviews holding each."""
     r = review_texts(Tables(spark, data_dir))
-    words = F.transform(S.words(F.col("Translated_Review")), lambda word: F.lower(word))
+    words = S.folded_words(F.col("Translated_Review"))
 
     def with_first(held: Column) -> Column:
         """Each word, and whether it is the first of its kind in the review."""
@@ -239,3 +243,47 @@ APP_TOP_CHART_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY MAX(Reviews) DESC, App) AS INTEGER) AS position, App, MAX(Reviews) AS reviews
 FROM apps WHERE App IS NOT NULL AND Reviews IS NOT NULL GROUP BY App ORDER BY position LIMIT 20
 """
+
+
+def apps_csv_profile(spark: SparkSession, path: str) -> DataFrame:
+    """Profile the listings' CSV files before a schema is declared; see :func:`raw_csv_profile`."""
+    return raw_csv_profile(read_csv_raw(spark, path))
+
+
+def build_word_index(reviews: DataFrame, path: str) -> DataFrame:
+    """Write where each word stands: ``word``, ``review``, ``App`` and ``position``, sorted by word.
+
+    ``reviews`` are numbered as they are read. A frequent word is spread over
+    several files, and a search reads only those of its words.
+    """
+    places = (reviews.select(F.monotonically_increasing_id().alias("review"), "App", "Translated_Review")
+              .select("review", "App", F.posexplode(S.folded_words(F.col("Translated_Review"))).alias("position", "word")))
+    write_parquet(cut_lineage(places).repartitionByRange("word", "review").sortWithinPartitions("word", "review", "position"), path)
+    return reviews.sparkSession.read.parquet(path)
+
+
+def find_phrases(index: DataFrame, phrases: Sequence[str]) -> DataFrame:
+    """(``phrase``, ``App``, ``occurrences``, ``reviews``) of phrases found in a word index.
+
+    A phrase stands where each of its words stands as far from the place as
+    within the phrase, so every hit votes for the place where its phrase would
+    begin. Case and what is between words do not matter; occurrences may overlap.
+    """
+    spark = index.sparkSession
+    asked = spark.createDataFrame([(p,) for p in dict.fromkeys(phrases)], "phrase string")
+    asked = asked.select("phrase", S.folded_words(F.col("phrase")).alias("words")).where("size(words) > 0")
+    asked = asked.select("phrase", F.size("words").alias("length"), F.posexplode("words").alias("at", "word"))
+    # The phrases are the caller's own list; their words as values let the scan skip files.
+    wanted = [r.word for r in asked.select("word").distinct().collect()]
+    hits = index.where(F.col("word").isin(wanted)).join(F.broadcast(asked), "word")
+    found = (hits.groupBy("phrase", "length", "App", "review", (F.col("position") - F.col("at")).alias("begin"))
+             .agg(F.count(F.lit(1)).alias("n")).where("n = length"))
+    return (found.groupBy("phrase", "App", "review").agg(F.count(F.lit(1)).alias("n")).groupBy("phrase", "App")
+            .agg(F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("reviews")))
+
+
+def review_phrase_search(spark: SparkSession, data_dir: str, phrases: Sequence[str] = (
+        "battery drain", "easy to use", "fix", "again again")) -> DataFrame:
+    """How often each phrase occurs in the reviews of each app."""
+    index = build_word_index(review_texts(Tables(spark, data_dir), "App"), f"{run_dir(spark, 'review_word_index')}/words")
+    return find_phrases(index, phrases)

@@ -113,3 +113,19 @@ PARAMETERIZED_STAFF_REPORT_SQL = """
 SELECT staffID, Role, StaffName, StaffName || ' ' || 'bobby' AS tagged_name
 FROM staffs WHERE Role IN ('Nurse', 'Doctor')
 """
+
+
+def shared_function_report(spark: SparkSession, data_dir: str, suffix: str = "bobby", amount: float = 10_000) -> DataFrame:
+    """Customers with a tagged name, and their balance raised and lowered by ``amount``, from the shared functions."""
+    fx.register_all(spark, suffix)
+    raised = Tables(spark, data_dir).customer.select(
+        "c_custkey", fx.call(fx.TAG_NAME, "c_name", F.lit(suffix)).alias("tagged_name"),
+        fx.call(fx.RAISE_AMOUNT, "c_acctbal", F.lit(float(amount))).alias("raised_balance"), "c_acctbal")
+    return spark.sql(f"""SELECT c_custkey, tagged_name, raised_balance, {fx.LOWER_AMOUNT}(c_acctbal, :amount) AS lowered_balance
+                         FROM {{customers}}""", args={"amount": float(amount)}, customers=raised)
+
+
+SHARED_FUNCTION_REPORT_SQL = """
+SELECT c_custkey, c_name || ' bobby' AS tagged_name, c_acctbal + 10000 AS raised_balance, c_acctbal - 10000 AS lowered_balance
+FROM customer
+"""

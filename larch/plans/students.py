@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from larch.operators.history import VersionedTable
 from larch.operators.layout import TARGET_FILE_BYTES, total_bytes, zorder_cluster
+from larch.operators.quality import correlations
 from larch.session import run_dir
 from larch.sources.sinks import register_external_table, write_csv
 from larch.sources.tables import Tables
@@ -72,3 +73,8 @@ def student_zorder_cluster(spark: SparkSession, data_dir: str, n_files: int | No
     dest = f"{run_dir(spark, 'student_zorder')}/students"
     return zorder_cluster(students, ["latitude", "longitude"], dest, files).select(
         "id", "latitude", "longitude", "name")
+
+
+def student_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of every two numeric columns of the roster, whichever it has."""
+    return correlations(Tables(spark, data_dir).students)

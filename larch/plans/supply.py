@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larch.operators.transfers import apply_transfers, negative_balances
+from larch.operators.transfers import apply_transfers, negative_balances, shortage_periods
 from larch.sources.sinks import publish_table
 from larch.sources.tables import Tables
 
@@ -26,6 +26,12 @@ def supply_negative_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return negative_balances(apply_transfers(t.supply_stock, t.supply_transfers))
 
 
+def supply_shortage_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When, how long and how deep each store ran short of a product while the transfers were carried out."""
+    t = Tables(spark, data_dir)
+    return shortage_periods(t.supply_stock, t.supply_transfers)
+
+
 SUPPLY_TRANSFER_APPLY_SQL = """
 WITH tr AS (SELECT DISTINCT * FROM supply_transfers),
 v AS (SELECT * FROM tr WHERE Quantity > 0 AND FromLocationID <> ToLocationID),
@@ -41,3 +47,19 @@ FROM supply_stock s FULL OUTER JOIN d ON s.ProductID = d.ProductID AND s.Locatio
 SUPPLY_NEGATIVE_BALANCES_SQL = f"""
 SELECT ProductID, LocationID, Quantity, -Quantity AS shortfall FROM ({SUPPLY_TRANSFER_APPLY_SQL}) WHERE Quantity < 0
 """
+
+SUPPLY_SHORTAGE_PERIODS_SQL = """
+WITH v AS (SELECT DISTINCT * FROM supply_transfers WHERE Quantity > 0 AND FromLocationID <> ToLocationID),
+m AS (SELECT ProductID, FromLocationID AS LocationID, requested_at AS moment, -CAST(Quantity AS BIGINT) AS delta FROM v
+      UNION ALL SELECT ProductID, ToLocationID, requested_at, CAST(Quantity AS BIGINT) FROM v
+      UNION ALL SELECT ProductID, LocationID, NULL, CAST(Quantity AS BIGINT) FROM supply_stock),
+d AS (SELECT ProductID, LocationID, moment, SUM(delta) AS delta FROM m GROUP BY ALL),
+b AS (SELECT *, SUM(delta) OVER (PARTITION BY ProductID, LocationID ORDER BY moment NULLS FIRST) AS balance FROM d),
+s AS (SELECT *, LAG(balance) OVER w AS before, LEAD(moment) OVER w AS next_at, balance < 0 AS short FROM b
+      WINDOW w AS (PARTITION BY ProductID, LocationID ORDER BY moment NULLS FIRST)),
+g AS (SELECT *, SUM(CASE WHEN short AND (before IS NULL OR before >= 0) THEN 1 ELSE 0 END)
+             OVER (PARTITION BY ProductID, LocationID ORDER BY moment NULLS FIRST) AS stretch FROM s)
+SELECT ProductID, LocationID, arg_min_null(moment, coalesce(moment, TIMESTAMP '0001-01-01')) AS short_from,
+       arg_max_null(next_at, coalesce(moment, TIMESTAMP '0001-01-01')) AS short_until, CAST(MIN(balance) AS BIGINT) AS lowest
+FROM g WHERE short GROUP BY ProductID, LocationID, stretch
+"""

@@ -12,7 +12,9 @@ from larch.operators.layout import compact_files, file_inventory as list_files,
 from larch.operators.relational import earliest_per_key, latest_per_key, lookup_join
 from larch.operators.windows import ordered_scan
 from larch.session import run_dir
-from larch.sources.sinks import CSV_ROUND_TRIP, publish_table, qualified, write_csv, write_parquet
+from larch.sources.csv import read_csv_typed
+from larch.sources.files import append_text_archive, read_text_archive, write_text_archive
+from larch.sources.sinks import publish_table, qualified, write_csv, write_parquet
 from larch.sources.tables import SCHEMAS, Tables
 
 VISIT_COLUMNS = ["visitID", "TreatmentID", "staffID", "Diagnosis", "VisitDate", "ingested_at", "Notes"]
@@ -195,8 +197,7 @@ def visits_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     visits = t.visits
     write_csv(visits, f"{base}/csv", header=False)
     write_parquet(visits, f"{base}/parquet")
-    return (spark.read.schema(SCHEMAS["visits"]).options(**CSV_ROUND_TRIP)
-                 .option("header", "false").option("multiLine", "true").csv(f"{base}/csv"))
+    return read_csv_typed(spark, f"{base}/csv", SCHEMAS["visits"], header=False)
 
 
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,3 +227,21 @@ VISIT_ARCHIVE_VIEW_SQL = """
 SELECT visitID, Diagnosis, VisitDate, CASE WHEN VisitDate < TIMESTAMP '2024-01-01' THEN NULL ELSE Notes END AS Notes
 FROM visits WHERE visitID IS NOT NULL
 """
+
+
+def notes_text_archive(spark: SparkSession, data_dir: str, cutover: str = "2024-01-01 00:00:00") -> DataFrame:
+    """Keep the visit notes as plain text in the archive ``visit_notes``, and count its different lines.
+
+    Notes of visits before ``cutover`` replace an earlier archive, all others
+    are appended, each as one line.
+    """
+    visits = Tables(spark, data_dir).visits
+    older = F.coalesce(F.col("VisitDate") < F.lit(cutover).cast("timestamp_ntz"), F.lit(False))
+    write_text_archive(visits.where(older).select("Notes"), "visit_notes")
+    append_text_archive(visits.where(~older).select("Notes"), "visit_notes")
+    return read_text_archive(spark, "visit_notes").groupBy("line").agg(F.count(F.lit(1)).alias("copies"))
+
+
+NOTES_TEXT_ARCHIVE_SQL = r"""
+SELECT regexp_replace(Notes, '\r\n|\r|\n', ' ', 'g') AS line, COUNT(*) AS copies FROM visits WHERE Notes IS NOT NULL GROUP BY line
+"""

@@ -1,10 +1,15 @@
-"""CSV readers: raw strings, header names, inferred types, declared schemas."""
+"""CSV readers: raw strings, header names, inferred types, declared schemas.
+
+An empty field is null and a quoted empty field an empty text. Records end with
+LF; for files whose records end with CR LF pass ``{"lineSep": None}``, which
+turns line breaks inside a field into LF as well.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larch.sources.sinks import CSV_ROUND_TRIP
+from larch.sources.sinks import CSV_READ_BACK
 
 APPS_DECLARED = ("App STRING, Category STRING, Rating DOUBLE, Reviews INT, Size STRING, "
                  "Installs STRING, Type STRING, Price STRING, Content_Rating STRING, "
@@ -15,9 +20,8 @@ REVIEWS_DECLARED = ("App STRING, Translated_Review STRING, Sentiment STRING, "
 
 def _reader(spark: SparkSession, options: dict | None):
     # A quoted field may hold line breaks, so records are not split at them.
-    opts = {**CSV_ROUND_TRIP, "multiLine": "true"}
-    opts.update(options or {})
-    return spark.read.options(**opts)
+    opts = {**CSV_READ_BACK, "multiLine": "true", **(options or {})}
+    return spark.read.options(**{k: v for k, v in opts.items() if v is not None})
 
 
 def read_csv_raw(spark: SparkSession, path: str, options: dict | None = None) -> DataFrame:
@@ -36,7 +40,7 @@ def read_csv_inferred(spark: SparkSession, path: str, options: dict | None = Non
             .option("inferSchema", "true").option("samplingRatio", "1.0").csv(path))
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: str, header: bool = True,
+def read_csv_typed(spark: SparkSession, path: str | list[str], schema: str, header: bool = True,
                    options: dict | None = None) -> DataFrame:
     """Apply a declared schema by position; a field that does not parse becomes null.
 

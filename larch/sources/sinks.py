@@ -27,6 +27,10 @@ CSV_ROUND_TRIP = {
     "dateFormat": "yyyy-MM-dd",
 }
 
+# To read such files back: lines end with LF alone, so a CR stays in its text,
+# and no text stands for null, so a quoted empty field stays an empty text.
+CSV_READ_BACK = {**CSV_ROUND_TRIP, "lineSep": "\n", "nullValue": "\uffff"}
+
 
 def _bare(path: str) -> str:
     """A local path without its ``file:`` scheme and with one leading slash."""

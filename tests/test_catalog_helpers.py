@@ -72,8 +72,8 @@ def test_transfer_conserves_stock(spark):
 
 
 def test_function_library(spark):
-    names = fx.register_all(spark, suffix="bobby", amount=10000)
-    row = spark.sql("SELECT tag_name('Ann', 'bobby') a, tag_name(NULL, 'x') b, add_amount(5) c, "
+    names = fx.register_all(spark, suffix="bobby")
+    row = spark.sql("SELECT tag_name('Ann', 'bobby') a, tag_name(NULL, 'x') b, raise_amount(5, 10000) c, lower_amount(5, 7) g, "
                     "line_price(3.00, 2) d, line_price(5.00, 9) e, tag_name_py('Bo') f").first()
-    assert (row.a, row.b, row.c, float(row.d), float(row.e), row.f) == ("Ann bobby", None, 10005.0, 6.0, 45.0, "Bo bobby")
+    assert (row.a, row.b, row.c, row.g, float(row.d), float(row.e), row.f) == ("Ann bobby", None, 10005.0, -2.0, 6.0, 45.0, "Bo bobby")
     assert "tag_name" in names

@@ -31,6 +31,9 @@ CASES = [
     (audit.treatment_cost_audit, audit.TREATMENT_COST_AUDIT_SQL, False),
     (supply.supply_transfer_apply, supply.SUPPLY_TRANSFER_APPLY_SQL, False),
     (supply.supply_negative_balances, supply.SUPPLY_NEGATIVE_BALANCES_SQL, False),
+    (supply.supply_shortage_periods, supply.SUPPLY_SHORTAGE_PERIODS_SQL, False),
+    (visits.notes_text_archive, visits.NOTES_TEXT_ARCHIVE_SQL, False),
+    (orders.shared_function_report, orders.SHARED_FUNCTION_REPORT_SQL, False),
     (series.treatment_cost_moving_average, series.TREATMENT_COST_MOVING_AVERAGE_SQL, False),
     (series.user_spend_moving_average, series.USER_SPEND_MOVING_AVERAGE_SQL, False),
     (series.embedding_norms, series.EMBEDDING_NORMS_SQL, False),
