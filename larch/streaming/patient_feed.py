@@ -1,188 +1,71 @@
 """Keep a current-state table and an audit table up to date from a change feed stream.
 
-Each micro-batch (one or more landed feed files) is merged into the previous
-state: per key, the change greatest in ``(changed_at, change_id)`` decides, and
-deletes leave a tombstone so that a late, older change cannot resurrect the
-key. Because the rule is a maximum, the result does not depend on the order
-the files arrive in.
-
-Every epoch writes the state buckets it changed, its audit rows, a manifest
-and a commit row to paths named after the epoch, replacing whatever a failed
-attempt left there; the stream's checkpoint makes a restart resume after the
-last committed epoch, so no batch is lost or applied twice.
+Per key, the change greatest in ``(changed_at, change_id)`` decides. Structured
+Streaming keeps that change for every key in its own state store, so a late,
+older change cannot bring back a deleted key, the result does not depend on the
+order in which files arrive, and a micro-batch reads and writes only the keys
+that it changes. Each batch writes the rows it decided to a folder of its
+number, replacing what a failed attempt left there; the checkpoint makes a
+restart resume after the last finished batch.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from larch.operators.changes import DELETE, normalize_feed
+from larch.operators.changes import DELETE
 from larch.operators.relational import latest_per_key
 from larch.sources.tables import SCHEMAS
 
 KEY = "PatientID"
 ATTRS = ["Name", "City"]
-STATE_COLUMNS = [KEY, *ATTRS, "last_changed_at", "last_change_id", "deleted"]
-
-
-def initial_state_schema() -> str:
-    return ("PatientID BIGINT, Name STRING, City STRING, last_changed_at TIMESTAMP_NTZ, "
-            "last_change_id BIGINT, deleted BOOLEAN")
-
-
-def initial_state(patients: DataFrame) -> DataFrame:
-    """State before any change: the distinct patient rows, never changed."""
-    return patients.select(KEY, *ATTRS).distinct().select(
-        KEY, *ATTRS, F.lit(None).cast("timestamp_ntz").alias("last_changed_at"),
-        F.lit(None).cast("bigint").alias("last_change_id"), F.lit(False).alias("deleted"))
-
-
-def merge_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply one batch of normalised changes to a state table (tombstones kept)."""
-    winners = latest_per_key(changes.select(KEY, "changed_at", "change_id", "op", *ATTRS),
-                             KEY, ["changed_at", "change_id"])
-    p = state.alias("p")
-    w = winners.withColumn("_in_w", F.lit(True)).alias("w")
-    j = p.join(w, F.col(f"p.{KEY}") == F.col(f"w.{KEY}"), "full_outer")
-    newer = F.col("w._in_w").isNotNull() & (
-        F.col("p.last_changed_at").isNull()
-        | (F.struct(F.col("w.changed_at"), F.col("w.change_id"))
-           > F.struct(F.col("p.last_changed_at"), F.col("p.last_change_id"))))
-    return j.select(
-        F.coalesce(F.col(f"w.{KEY}"), F.col(f"p.{KEY}")).alias(KEY),
-        *[F.when(newer, F.col(f"w.{a}")).otherwise(F.col(f"p.{a}")).alias(a) for a in ATTRS],
-        F.when(newer, F.col("w.changed_at")).otherwise(F.col("p.last_changed_at")).alias("last_changed_at"),
-        F.when(newer, F.col("w.change_id")).otherwise(F.col("p.last_change_id")).alias("last_change_id"),
-        F.when(newer, F.col("w.op") == DELETE).otherwise(F.col("p.deleted")).alias("deleted"))
-
-
-class PatientStateStream:
-    """A restartable stream from a landing folder of feed files to state and audit tables.
-
-    The state table is split into ``buckets`` by a hash of the key. An epoch
-    rewrites only the buckets its changes touch and records, in a manifest of
-    one row per bucket, where each bucket's current files are; untouched
-    buckets are carried forward by reference, so a micro-batch costs what it
-    changes, not the size of the table.
-    """
-
-    def __init__(self, spark: SparkSession, landing: str, out_dir: str,
-                 max_files_per_trigger: int = 8, buckets: int = 16):
-        self.spark = spark
-        self.landing = landing
-        self.out = out_dir.rstrip("/")
-        self.max_files = max_files_per_trigger
-        self.buckets = buckets
-        self._epochs: list[int] | None = None
-        self._manifest: tuple[int | None, dict[int, str]] | None = None
-
-    # -- locations --------------------------------------------------------------
-    def _initial(self) -> str:
-        return f"{self.out}/initial"
-
-    def _state(self, epoch: int) -> str:
-        return f"{self.out}/state/epoch={epoch}"
-
-    def _audit(self, epoch: int) -> str:
-        return f"{self.out}/audit/epoch={epoch}"
-
-    def _manifest_path(self, epoch: int | None) -> str:
-        """Where each bucket's files are after ``epoch``; writing it commits the epoch."""
-        return f"{self.out}/initial_manifest" if epoch is None else f"{self.out}/manifest/epoch={epoch}"
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(F.col(KEY)), F.lit(self.buckets)).cast("int")
-
-    def _read_or_none(self, path: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(path)
-        except AnalysisException:
-            return None
-
-    def committed_epochs(self) -> list[int]:
-        manifests = self._read_or_none(f"{self.out}/manifest")
-        if manifests is None:
-            return []
-        # One value per epoch: bounded by the number of micro-batches.
-        return sorted(r[0] for r in manifests.select("epoch").distinct().collect())
-
-    def _load_manifest(self, epoch: int | None) -> dict[int, str]:
-        # One row per bucket, so reading it on the driver is bounded.
-        rows = self.spark.read.parquet(self._manifest_path(epoch)).collect()
-        return {r.bucket: r.path for r in rows}
-
-    def _write_manifest(self, epoch: int | None, manifest: dict[int, str]) -> None:
-        rows = sorted(manifest.items())
-        (self.spark.createDataFrame(rows, "bucket INT, path STRING")
-             .write.mode("overwrite").parquet(self._manifest_path(epoch)))
-
-    def _state_of(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return self.spark.createDataFrame([], initial_state_schema())
-        return self.spark.read.parquet(*paths).select(*STATE_COLUMNS)
-
-    # -- processing -------------------------------------------------------------
-    def seed(self, patients: DataFrame) -> None:
-        """Write the initial state once; a restart keeps the existing one."""
-        if self._read_or_none(self._manifest_path(None)) is not None:
-            return
-        seeded = initial_state(patients).withColumn("bucket", self._bucket())
-        seeded.write.mode("overwrite").partitionBy("bucket").parquet(self._initial())
-        present = [r[0] for r in self.spark.read.parquet(self._initial()).select("bucket").distinct().collect()]
-        self._write_manifest(None, {b: f"{self._initial()}/bucket={b}" for b in present})
-
-    def _apply(self, batch: DataFrame, epoch: int) -> None:
-        if self._epochs is None:
-            self._epochs = self.committed_epochs()
-        earlier = [e for e in self._epochs if e < epoch]
-        base = max(earlier) if earlier else None
-        if self._manifest is None or self._manifest[0] != base:
-            self._manifest = (base, self._load_manifest(base))
-        manifest = dict(self._manifest[1])
-        # The audit rows are the durable record of this batch; the merge reads them back.
-        normalize_feed(batch).write.mode("overwrite").parquet(self._audit(epoch))
-        changes = self.spark.read.parquet(self._audit(epoch))
-        # Touched buckets: at most ``buckets`` values.
-        touched = [r[0] for r in changes.select(self._bucket()).distinct().collect()]
-        prev = self._state_of([manifest[b] for b in touched if b in manifest])
-        merged = merge_changes(prev, changes).withColumn("bucket", self._bucket())
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(self._state(epoch))
-        for b in touched:
-            manifest[b] = f"{self._state(epoch)}/bucket={b}"
-        self._write_manifest(epoch, manifest)
-        self._manifest = (epoch, manifest)
-        if epoch not in self._epochs:
-            self._epochs.append(epoch)
-
-    def run(self) -> None:
-        """Process every landed file (in batches of ``max_files_per_trigger``) and stop."""
-        self._epochs = self.committed_epochs()
-        self._manifest = None
-        stream = (self.spark.readStream.schema(SCHEMAS["patient_feed"])
-                  .option("maxFilesPerTrigger", self.max_files).parquet(self.landing))
-        query = (stream.writeStream.foreachBatch(lambda df, epoch: self._apply(df, epoch))
-                 .option("checkpointLocation", f"{self.out}/_checkpoint")
-                 .trigger(availableNow=True).start())
-        query.awaitTermination()
+DECIDED = ("PatientID BIGINT, changed_at TIMESTAMP_NTZ, change_id BIGINT, op STRING, Name STRING, City STRING")
+
+
+def _feed(spark: SparkSession, landing: str, max_files_per_trigger: int) -> DataFrame:
+    stream = spark.readStream.schema(SCHEMAS["patient_feed"]).option("maxFilesPerTrigger", max_files_per_trigger)
+    return stream.parquet(landing).withColumn("op", F.upper("op"))
+
+
+def _stream_state(feed: DataFrame, out_dir: str) -> StreamingQuery:
+    """Write, batch by batch, the deciding change of every key that the batch changed."""
+    change = F.struct("changed_at", "change_id", "op", *ATTRS)
+    decided = feed.groupBy(KEY).agg(F.max(change).alias("last")).select(KEY, "last.*")
+
+    def write(rows: DataFrame, batch: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{out_dir}/decided/batch={batch}")
 
-    def current(self) -> DataFrame:
-        """The latest committed state without deleted keys."""
-        epochs = self.committed_epochs()
-        manifest = self._load_manifest(epochs[-1] if epochs else None)
-        state = self._state_of(list(manifest.values()))
-        return state.where(~F.col("deleted")).select(KEY, *ATTRS, "last_changed_at")
+    return (decided.writeStream.outputMode("update").foreachBatch(write)
+            .option("checkpointLocation", f"{out_dir}/_state").trigger(availableNow=True).start())
 
-    def audit(self) -> DataFrame:
-        """Every applied change, with its feed batch, by the epoch that applied it."""
-        return self.spark.read.parquet(f"{self.out}/audit")
+
+def _stream_audit(feed: DataFrame, out_dir: str) -> StreamingQuery:
+    """Append every change as delivered; repeats are left to the reader, so this needs no state."""
+    return (feed.writeStream.format("parquet").option("path", f"{out_dir}/audit")
+            .option("checkpointLocation", f"{out_dir}/_audit").trigger(availableNow=True).start())
+
+
+def current_state(spark: SparkSession, patients: DataFrame, out_dir: str) -> DataFrame:
+    """The patients after all changes read so far: their last values, without deleted ones."""
+    last = latest_per_key(spark.read.schema(f"{DECIDED}, batch INT").parquet(f"{out_dir}/decided"), KEY, ["batch"])
+    base = patients.select(KEY, *ATTRS).distinct().join(last.select(KEY), KEY, "left_anti")
+    return base.withColumn("last_changed_at", F.lit(None).cast("timestamp_ntz")).unionByName(
+        last.where(F.col("op") != DELETE).select(KEY, *ATTRS, F.col("changed_at").alias("last_changed_at")))
+
+
+def applied_changes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The audit table: every applied change with its feed batch, once however often it was delivered."""
+    return spark.read.schema(SCHEMAS["patient_feed"]).parquet(f"{out_dir}/audit").distinct()
 
 
 def maintain_patient_state(spark: SparkSession, patients: DataFrame, landing: str,
                            out_dir: str, max_files_per_trigger: int = 8) -> DataFrame:
-    """Seed from ``patients``, stream every landed feed file, return the current state."""
-    job = PatientStateStream(spark, landing, out_dir, max_files_per_trigger)
-    job.seed(patients)
-    job.run()
-    return job.current()
+    """Stream the feed files that landed since the last call into ``out_dir``, and return the current state."""
+    # Before the first batch nothing is decided.
+    spark.createDataFrame([], DECIDED).write.mode("ignore").parquet(f"{out_dir}/decided/batch=-1")
+    feed = _feed(spark, landing, max_files_per_trigger)
+    for query in [_stream_state(feed, out_dir), _stream_audit(feed, out_dir)]:
+        query.awaitTermination()
+    return current_state(spark, patients, out_dir)

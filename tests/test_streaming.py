@@ -4,7 +4,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from larch.operators.changes import final_state, normalize_feed
-from larch.streaming.patient_feed import PatientStateStream, maintain_patient_state
+from larch.streaming.patient_feed import applied_changes, maintain_patient_state
 
 FEED_DDL = ("change_id BIGINT, PatientID BIGINT, op STRING, Name STRING, City STRING, "
             "changed_at TIMESTAMP_NTZ, batch_id INT")
@@ -38,26 +38,18 @@ def _land(spark, rows, folder):
 def test_stream_equals_batch_and_survives_restart(spark):
     base = tempfile.mkdtemp(prefix="larch-stream-test-")
     patients = spark.createDataFrame(PATIENTS, "PatientID BIGINT, Name STRING, City STRING")
-    first, second = [r for r in FEED if r[-1] <= 2], [r for r in FEED if r[-1] > 2]
-    _land(spark, first, f"{base}/landing")
-    job = PatientStateStream(spark, f"{base}/landing/*", f"{base}/out", max_files_per_trigger=1)
-    job.seed(patients)
-    job.run()
-    after_first = job.committed_epochs()
-    assert len(after_first) == 2
-    # Restart: a new job object over the same folders picks up only the new files.
-    _land(spark, second, f"{base}/landing")
-    again = PatientStateStream(spark, f"{base}/landing/*", f"{base}/out", max_files_per_trigger=1)
-    again.seed(patients)
-    again.run()
-    assert again.committed_epochs() == after_first + [2, 3]
-    feed = spark.createDataFrame(FEED, FEED_DDL)
-    want = final_state(patients, normalize_feed(feed), "PatientID", ["Name", "City"])
-    got = sorted(tuple(r) for r in again.current().collect())
-    assert got == sorted(tuple(r) for r in want.collect())
+    _land(spark, [r for r in FEED if r[-1] <= 2], f"{base}/landing")
+    maintain_patient_state(spark, patients, f"{base}/landing/*", f"{base}/out", max_files_per_trigger=1)
+    assert {r.PatientID for r in applied_changes(spark, f"{base}/out").collect()} == {1, 2, 9}
+    # A restart reads only the files that landed since; one change is delivered again.
+    _land(spark, [r for r in FEED if r[-1] > 2], f"{base}/landing")
+    spark.createDataFrame(FEED[:1], FEED_DDL).write.parquet(f"{base}/landing/again")
+    state = maintain_patient_state(spark, patients, f"{base}/landing/*", f"{base}/out", max_files_per_trigger=1)
+    want = final_state(patients, normalize_feed(spark.createDataFrame(FEED, FEED_DDL)), "PatientID", ["Name", "City"])
+    assert sorted(tuple(r) for r in state.collect()) == sorted(tuple(r) for r in want.collect())
     # Key 2 is deleted; key 3's late UPDATE is older than its DELETE, so it stays deleted.
-    assert {r.PatientID for r in again.current().collect()} == {1, 4, 5, 9}
-    assert again.audit().count() == len(set(FEED))
+    assert {r.PatientID for r in state.collect()} == {1, 4, 5, 9}
+    assert applied_changes(spark, f"{base}/out").count() == len(set(FEED))
 
 
 def test_late_change_cannot_resurrect_deleted_key(spark):
@@ -70,17 +62,22 @@ def test_late_change_cannot_resurrect_deleted_key(spark):
     assert state.count() == 0
 
 
-def test_epoch_rewrites_only_touched_buckets(spark):
+def test_a_batch_writes_only_the_keys_it_changes(spark):
     base = tempfile.mkdtemp(prefix="larch-stream-test-")
-    # Made-up roster of 200 patients; one change touches a single key.
-    patients = spark.createDataFrame([(k, f"n{k}", "c") for k in range(200)],
-                                     "PatientID BIGINT, Name STRING, City STRING")
-    _land(spark, [(1, 7, "UPDATE", "New", "d", _t(2), 1)], f"{base}/landing")
-    job = PatientStateStream(spark, f"{base}/landing/*", f"{base}/out", max_files_per_trigger=1, buckets=16)
-    job.seed(patients)
-    job.run()
-    manifest = job._load_manifest(job.committed_epochs()[-1])
-    rewritten = [p for p in manifest.values() if "/state/" in p]
-    assert len(rewritten) == 1 and len(manifest) == 16
-    got = {r.PatientID: (r.Name, r.City) for r in job.current().collect()}
-    assert len(got) == 200 and got[7] == ("New", "d") and got[8] == ("n8", "c")
+    # A made-up roster; the first batch changes many patients, the second a single one.
+    patients = spark.createDataFrame([(k, f"n{k}", "c") for k in range(200)], "PatientID BIGINT, Name STRING, City STRING")
+    _land(spark, [(k, k, "UPDATE", "Old", "d", _t(2), 1) for k in range(100)], f"{base}/landing")
+    maintain_patient_state(spark, patients, f"{base}/landing/*", f"{base}/out")
+    _land(spark, [(900, 7, "UPDATE", "New", "d", _t(3), 2)], f"{base}/landing")
+    got = {r.PatientID: r.Name for r in maintain_patient_state(spark, patients, f"{base}/landing/*", f"{base}/out").collect()}
+    assert len(got) == 200 and (got[7], got[8], got[150]) == ("New", "Old", "n150")
+    written = spark.read.parquet(f"{base}/out/decided").groupBy("batch").count().collect()
+    assert sorted(r["count"] for r in written if r["count"]) == [1, 100]
+
+
+def test_no_feed_leaves_the_patients_as_they_are(spark):
+    base = tempfile.mkdtemp(prefix="larch-stream-test-")
+    spark.createDataFrame([], FEED_DDL).write.parquet(f"{base}/landing/empty")
+    patients = spark.createDataFrame([(1, "A", "X")], "PatientID BIGINT, Name STRING, City STRING")
+    state = maintain_patient_state(spark, patients, f"{base}/landing/*", f"{base}/out")
+    assert [tuple(r) for r in state.collect()] == [(1, "A", "X", None)]
