@@ -8,6 +8,7 @@ shard is permuted again.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,60 @@ SHARDS = 24
 SEED = 7
 # A shard is permuted in blocks of about this many rows, so no task gets a whole large shard.
 BLOCK_ROWS = 1_000_000
+# Numpy's own draws take fewer items than this.
+NUMPY_ITEMS = 1_000_000_000
+
+
+def _log_factorial_ratio(a: int, b: int) -> float:
+    """log(a! / b!), exact enough for the difference of two huge neighbours (Stirling's series)."""
+    if min(a, b) < 30:
+        return math.lgamma(a + 1) - math.lgamma(b + 1)
+    x, y = a + 1, b + 1
+    return (x - 0.5) * math.log1p((x - y) / y) + (x - y) * (math.log(y) - 1) + (1 / x - 1 / y) / 12
+
+
+def hypergeometric(draw: np.random.Generator, good: int, bad: int, taken: int) -> int:
+    """How many of ``taken`` items drawn from ``good`` and ``bad`` ones are good, for numbers of any size.
+
+    Numpy draws below a billion items. Above, candidates come from a flat top
+    with exponential tails that covers any distribution of this shape, and are
+    accepted by their true odds.
+    """
+    total = good + bad
+    if total < NUMPY_ITEMS:
+        return int(draw.hypergeometric(good, bad, taken)) if taken else 0
+    low, high = max(0, taken - bad), min(good, taken)
+    top = (taken + 1) * (good + 1) // (total + 2)
+
+    def log_odds(k: int) -> float:
+        """Log of the probability of ``k`` over that of ``top``."""
+        return (_log_factorial_ratio(top, k) + _log_factorial_ratio(good - top, good - k)
+                + _log_factorial_ratio(taken - top, taken - k) + _log_factorial_ratio(bad - taken + top, bad - taken + k))
+
+    def log_ways(n: int, k: int) -> float:
+        return math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1)
+
+    # Slightly too low a peak widens the cover, so rounding never lets the true odds reach above it.
+    peak = math.exp(min(0.0, log_ways(good, top) + log_ways(bad, taken - top) - log_ways(total, taken)) - 0.3)
+    width = 1 + peak / 2
+    while True:
+        tail = draw.random() > width / (1 + width)
+        away = (width + draw.exponential() if tail else width * draw.random()) / peak
+        k = top + int(round(away)) * (1 if draw.random() < 0.5 else -1)
+        if low <= k <= high and math.log(1 - draw.random()) + min(0.0, width - peak * away) <= log_odds(k):
+            return k
+
+
+def _deal(draw: np.random.Generator, room: np.ndarray, rows: int) -> np.ndarray:
+    """How many of ``rows`` go to each shard, when every free place is equally likely."""
+    if int(room.sum()) < NUMPY_ITEMS:
+        return draw.multivariate_hypergeometric(room, rows, method="marginals")
+    out, left = np.zeros(len(room), np.int64), int(room.sum())
+    for shard, places in enumerate(room.tolist()):
+        left -= places
+        out[shard] = hypergeometric(draw, places, left, rows)
+        rows -= int(out[shard])
+    return out
 
 
 def communication_matrix(partition_rows: list[int], shards: int, seed: int) -> np.ndarray:
@@ -33,7 +88,7 @@ def communication_matrix(partition_rows: list[int], shards: int, seed: int) -> n
     room[:total % shards] += 1
     out = np.zeros((len(partition_rows), shards), np.int64)
     for i, rows in enumerate(partition_rows):
-        out[i] = draw.multivariate_hypergeometric(room, rows, method="marginals")
+        out[i] = _deal(draw, room, rows)
         room -= out[i]
     return out
 

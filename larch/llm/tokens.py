@@ -83,8 +83,9 @@ def encode(texts: pa.Array, tokenizer: tuple) -> tuple[np.ndarray, np.ndarray]:
     of_text = pc.list_value_length(split).to_numpy(zero_copy_only=False)
     coded = split.flatten().dictionary_encode()
     word = coded.indices.to_numpy(zero_copy_only=False)
-    # Letters and the punctuation after them are encoded apart, which leaves far fewer distinct parts.
-    apart = pc.extract_regex(coded.dictionary, r"^(?P<stem>\pL+)(?P<rest>[!-&(-/:-@\[-`{-}]+)$")
+    # Letters and the punctuation after them are encoded apart, which leaves far fewer distinct parts. Not so after
+    # a capital I with a dot: in lower case it ends with a combining dot, which belongs to the punctuation.
+    apart = pc.extract_regex(coded.dictionary, r"^(?P<stem>[^\PL\x{130}]+)(?P<rest>[!-&(-/:-@\[-`{-}]+)$")
     two = pc.is_valid(apart).to_numpy(zero_copy_only=False)
     stems = pc.if_else(pa.array(two), pc.struct_field(apart, "stem"), coded.dictionary)
     parts = pa.concat_arrays([stems, pc.struct_field(apart, "rest").filter(pa.array(two))]).dictionary_encode()

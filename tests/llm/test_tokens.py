@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -17,6 +19,19 @@ def test_ids_equal_those_of_whole_texts():
         assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == wanted
 
 
+def test_ids_of_random_texts_equal_those_of_whole_texts():
+    # Made-up words of letters with odd cases, marks, digits and signs, in any order.
+    draw = random.Random(12)
+    signs = list("abIZ09.,!'-~_()€ß") + ["\u0130", "i\u0307", "é", "e\u0301", "ſ", "ǅ", "Σ", "ς", "日", "ـ", "\u200d", "😀", "<|", "'s", "½", "K"]
+    texts = ["BELEDİYESİ, Ankara"] + [" ".join("".join(draw.choices(signs, k=draw.randrange(1, 7))) for _ in range(9)) for _ in range(1500)]
+    tokenizer = load_tokenizer()
+    for begin in range(0, len(texts), 50):
+        some = texts[begin:begin + 50]
+        ids, counts = encode(pa.array(some, pa.large_string()), tokenizer)
+        for text, got in zip(some, np.split(ids, np.cumsum(counts)[:-1])):
+            assert got.tolist() == tokenizer[0].encode(text, add_special_tokens=False).ids + [END_ID], text
+
+
 @pytest.mark.parametrize("ids", [[], [0], [7] * 1000, list(range(5000)), [3, 49407, 3, 49407] * 700])
 def test_coded_ids_come_back(ids):
     assert decompress(compress(np.array(ids, np.uint32))).tolist() == ids
