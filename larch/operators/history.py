@@ -1,181 +1,75 @@
-"""Versioned Parquet tables: a change log gives history, time travel and restore.
-
-Layout below ``root``::
-
-    log/_version=N/       change images of version N (table columns + _op)
-    commits/_version=N/   one row: operation, counts, row count, snapshot flag
-    data/v=N/             full snapshot files, written by CREATE and OPTIMIZE
-
-Reading version ``n`` starts from the newest snapshot at or before ``n`` and
-applies the logged images after it: keys touched by the delta are replaced by
-their last image, deletes dropped. A version with no delta since its snapshot
-is a plain scan. Statements log only the rows they change, so a one-row update
-never rewrites the table. The table needs a unique key.
+"""Tables whose every version can be read back: a first state and the changes since.
+
+Below the table's folder, ``base`` holds the rows of version 0 and ``changes``
+the row images of each later version, partitioned by version. The state at any
+version is the latest image of each changed key plus the first state of all
+others, so a statement writes only the rows it changes, and changes are few
+enough to be joined to the table without shuffling it. The table needs a key
+that is unique and never null.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larch.operators.changes import cdc_capture
-from larch.operators.dml import conform, update_where
-from larch.operators.layout import TARGET_FILE_BYTES, total_bytes, zorder_cluster
 from larch.operators.relational import latest_per_key
 from larch.sources.sinks import write_parquet
 
-OP = "_op"
-VERSION = "_version"
-
-
-def _image_rank() -> Column:
-    """Within one version an update logs its before image, then its after image."""
-    return F.when(F.col(OP) == "update_before", 0).otherwise(1)
-
-
-class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str, key: str, columns: Sequence[str]):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.key = key
-        self.columns = list(columns)
-        self._log: list[tuple[int, int, bool]] | None = None
-
-    # -- creation ----------------------------------------------------------
-    @classmethod
-    def create(cls, df: DataFrame, root: str, key: str) -> "VersionedTable":
-        """Version 0: load ``df`` as the table's first snapshot and log its rows."""
-        vt = cls(df.sparkSession, root, key, df.columns)
-        write_parquet(df, vt._data(0))
-        snapshot = vt.spark.read.parquet(vt._data(0))
-        vt._append(0, "CREATE", snapshot.withColumn(OP, F.lit("insert")), snapshot=True)
-        return vt
-
-    # -- paths ---------------------------------------------------------------
-    def _data(self, version: int) -> str:
-        return f"{self.root}/data/v={version}"
-
-    def _log_path(self, version: int) -> str:
-        return f"{self.root}/log/{VERSION}={version}"
-
-    def _commit_path(self, version: int) -> str:
-        return f"{self.root}/commits/{VERSION}={version}"
-
-    # -- reading -------------------------------------------------------------
-    def history(self) -> DataFrame:
-        """One row per version: operation, rows inserted, deleted, updated, row count."""
-        c = self.spark.read.parquet(f"{self.root}/commits")
-        return c.select(F.col(VERSION).cast("bigint").alias("version"), "operation",
-                        "rows_inserted", "rows_deleted", "rows_updated", "row_count").orderBy("version")
-
-    def _commits(self) -> list:
-        """(version, row_count, snapshot) per version, read once and kept current by appends."""
-        if self._log is None:
-            # One small row per version; reading it on the driver is bounded.
-            rows = (self.spark.read.parquet(f"{self.root}/commits")
-                    .select(VERSION, "row_count", "snapshot").collect())
-            self._log = sorted((r[0], r[1], r[2]) for r in rows)
-        return self._log
-
-    def latest_version(self) -> int:
-        return self._commits()[-1][0]
-
-    def as_of(self, version: int | None = None) -> DataFrame:
-        """The table content at ``version`` (latest when None)."""
-        commits = self._commits()
-        version = commits[-1][0] if version is None else version
-        if version not in [c[0] for c in commits]:
-            raise ValueError(f"no version {version}")
-        base = max(c[0] for c in commits if c[2] and c[0] <= version)
-        snapshot = self.spark.read.parquet(self._data(base)).select(*self.columns)
-        if base == version:
-            return snapshot
-        log = self.spark.read.parquet(f"{self.root}/log")
-        delta = log.where((F.col(VERSION) > base) & (F.col(VERSION) <= version))
-        last = latest_per_key(delta.withColumn("_rank", _image_rank())
-                                   .select(self.key, VERSION, "_rank", OP, *[c for c in self.columns if c != self.key]),
-                              self.key, [VERSION, "_rank"])
-        kept = snapshot.join(delta.select(self.key).distinct(), self.key, "left_anti")
-        return kept.unionByName(last.where(F.col(OP) != "delete").select(*self.columns))
-
-    # -- writing -------------------------------------------------------------
-    def _append(self, version: int, operation: str, changes: DataFrame | None,
-                snapshot: bool = False, row_count_before: int = 0) -> int:
-        inserted = deleted = updated = 0
-        if changes is not None:
-            write_parquet(changes.select(*self.columns, OP), self._log_path(version))
-            logged = self.spark.read.parquet(self._log_path(version))
-            # One row of counts; reading it on the driver is bounded.
-            counts = logged.agg(F.count_if(F.col(OP) == "insert"), F.count_if(F.col(OP) == "delete"),
-                                F.count_if(F.col(OP) == "update_after")).first()
-            inserted, deleted, updated = (int(x) for x in counts)
-        row_count = row_count_before + inserted - deleted
-        commit = self.spark.createDataFrame(
-            [(operation, inserted, deleted, updated, row_count, snapshot)],
-            "operation STRING, rows_inserted BIGINT, rows_deleted BIGINT, rows_updated BIGINT, "
-            "row_count BIGINT, snapshot BOOLEAN")
-        write_parquet(commit.coalesce(1), self._commit_path(version))
-        if self._log is not None or version == 0:
-            self._log = (self._log or []) + [(version, row_count, snapshot)]
-        return version
-
-    def _next(self) -> tuple[int, int]:
-        last = self._commits()[-1]
-        return last[0] + 1, last[1]
-
-    def delete(self, predicate: Column) -> int:
-        """DELETE rows where ``predicate`` is true."""
-        version, rows = self._next()
-        gone = self.as_of().where(F.coalesce(predicate, F.lit(False))).withColumn(OP, F.lit("delete"))
-        return self._append(version, "DELETE", gone, row_count_before=rows)
-
-    def update(self, assignments: Mapping[str, Column], predicate: Column) -> int:
-        """UPDATE matching rows; before and after images are logged."""
-        version, rows = self._next()
-        hit = self.as_of().where(F.coalesce(predicate, F.lit(False)))
-        after = update_where(hit, assignments)
-        images = (hit.withColumn(OP, F.lit("update_before"))
-                     .unionByName(after.withColumn(OP, F.lit("update_after"))))
-        return self._append(version, "UPDATE", images, row_count_before=rows)
-
-    def insert(self, rows_df: DataFrame) -> int:
-        """INSERT rows (omitted columns null)."""
-        version, rows = self._next()
-        current = self.as_of()
-        new = conform(rows_df, current).withColumn(OP, F.lit("insert"))
-        return self._append(version, "INSERT", new, row_count_before=rows)
-
-    def restore(self, to_version: int) -> int:
-        """RESTORE: record the difference back to ``to_version`` as a new version.
-
-        Only keys logged after ``to_version`` can differ, so the diff is taken
-        over those keys alone: the work follows the changes, not the table.
-        """
-        version, rows = self._next()
-        log = self.spark.read.parquet(f"{self.root}/log")
-        touched = log.where(F.col(VERSION) > to_version).select(self.key).distinct()
-        current = self.as_of().join(touched, self.key, "left_semi")
-        target = self.as_of(to_version).join(touched, self.key, "left_semi")
-        diff = cdc_capture(current, target, [self.key], [c for c in self.columns if c != self.key])
-        return self._append(version, "RESTORE", diff, row_count_before=rows)
-
-    def optimize(self, zorder_by: Sequence[str] | None = None,
-                 target_file_bytes: int = TARGET_FILE_BYTES, n_files: int | None = None) -> int:
-        """OPTIMIZE [ZORDER BY]: rewrite the current content as a new snapshot; no row changes."""
-        version, rows = self._next()
-        current = self.as_of()
-        dest = self._data(version)
-        files = n_files or max(1, -(-self._current_bytes() // target_file_bytes))
-        if zorder_by:
-            zorder_cluster(current, list(zorder_by), dest, files)
-        else:
-            write_parquet(current.repartition(files), dest)
-        operation = f"OPTIMIZE ZORDER BY ({', '.join(zorder_by)})" if zorder_by else "OPTIMIZE"
-        return self._append(version, operation, None, snapshot=True, row_count_before=rows)
-
-    def _current_bytes(self) -> int:
-        commits = self._commits()
-        base = max(c[0] for c in commits if c[2])
-        return total_bytes(self.spark, self._data(base))
+OP, STATEMENT, VERSION = "_op", "_statement", "_version"
+
+
+def start_history(df: DataFrame, root: str) -> DataFrame:
+    """Write ``df`` as version 0 of the table at ``root`` and return it."""
+    write_parquet(df, f"{root}/base")
+    record_version(df.sparkSession, root, 0, "CREATE")
+    return df.sparkSession.read.parquet(f"{root}/base")
+
+
+def record_version(spark: SparkSession, root: str, version: int, statement: str, changes: DataFrame | None = None) -> None:
+    """Write the row images of a version, and the statement that made it.
+
+    ``changes`` has the table's columns and ``_op``: ``insert``, ``delete``,
+    ``update_before`` or ``update_after``. A version may change no row.
+    """
+    note = spark.range(1).select(F.lit(statement).alias(STATEMENT), F.lit("none").alias(OP))
+    if changes is None:
+        changes = spark.read.parquet(f"{root}/base").limit(0).withColumn(OP, F.lit("none"))
+    write_parquet(changes.unionByName(note, allowMissingColumns=True), f"{root}/changes/{VERSION}={version}")
+
+
+def _images(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(f"{root}/changes").where(f"{STATEMENT} IS NULL")
+
+
+def as_of(spark: SparkSession, root: str, key: str, version: int) -> DataFrame:
+    """The table's rows at ``version``; a number above the last version gives the last state."""
+    base = spark.read.parquet(f"{root}/base")
+    # The image before an update never stands for a state.
+    images = _images(spark, root).where((F.col(VERSION) <= version) & (F.col(OP) != "update_before"))
+    latest = latest_per_key(images.drop(STATEMENT), key, [VERSION])
+    unchanged = base.join(images.select(key).distinct(), key, "left_anti")
+    return unchanged.select(*base.columns).unionByName(latest.where(F.col(OP) != "delete").select(*base.columns))
+
+
+def changes_to_restore(spark: SparkSession, root: str, key: str, version: int, to_version: int) -> DataFrame:
+    """Row images that turn the state at ``version`` back into that at ``to_version``.
+
+    Only keys changed in between can differ, so only they are compared.
+    """
+    touched = _images(spark, root).where((F.col(VERSION) > to_version) & (F.col(VERSION) <= version)).select(key).distinct()
+    now, then = (as_of(spark, root, key, v).join(touched, key, "left_semi") for v in (version, to_version))
+    return cdc_capture(now, then, [key], [c for c in now.columns if c != key])
+
+
+def history(spark: SparkSession, root: str) -> DataFrame:
+    """One row per version: its statement, the rows it inserted, deleted and updated, and the table's size after it."""
+    first = spark.read.parquet(f"{root}/base").count()
+    created = F.when(F.col("version") == 0, first).otherwise(0)
+    counts = spark.read.parquet(f"{root}/changes").groupBy(F.col(VERSION).cast("bigint").alias("version")).agg(
+        F.max(STATEMENT).alias("operation"), *[F.count_if(F.col(OP) == op).alias(name) for op, name in (
+            ("insert", "rows_inserted"), ("delete", "rows_deleted"), ("update_after", "rows_updated"))])
+    # One row per version, so one task numbers them.
+    size = F.sum(F.col("rows_inserted") - F.col("rows_deleted")).over(Window.orderBy("version"))
+    return (counts.withColumn("rows_inserted", F.col("rows_inserted") + created).withColumn("row_count", size).orderBy("version"))

@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larch.functions.numbers import nan_to_null
 from larch.sources.sinks import write_parquet
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -44,33 +46,29 @@ def compact_files(spark: SparkSession, source: str, dest: str,
     return spark.read.parquet(dest)
 
 
-def _scaled_bits(c: Column, lo: Column, hi: Column, bits: int) -> Column:
-    """Map ``c`` linearly from [lo, hi] onto [0, 2^bits - 1]; the maximum is clamped in."""
-    top = (1 << bits) - 1
-    span = (hi - lo).cast("double")
-    pos = F.when(span > 0, F.floor((c.cast("double") - lo) / span * top)).otherwise(F.lit(0))
-    return F.least(F.greatest(pos, F.lit(0)), F.lit(top)).cast("long")
+def zorder_value(df: DataFrame, columns: Sequence[str], bits: int = 8) -> DataFrame:
+    """Add ``_z``: the bit-interleaved (Morton) code of the rows' bins in ``columns``.
 
-
-def zorder_value(df: DataFrame, columns: Sequence[str], bits: int = 16) -> DataFrame:
-    """Add ``_z``: the bit-interleaved (Morton) code of the scaled ``columns``.
-
-    Ranges come from one statistics row, read once (bounded) and used as
-    literals. A null in any column gives a null code, which sorts first.
+    Each column is cut into ``2 ** bits`` bins of about equal row count, so an
+    extreme value takes one bin and leaves the others their detail. A null or
+    NaN goes to the first bin of its column alone.
     """
-    stats = df.agg(*[a for c in columns for a in (
-        F.min(c).cast("double").alias(f"lo_{c}"), F.max(c).cast("double").alias(f"hi_{c}"))]).first()
-    scaled = [_scaled_bits(F.col(c), F.lit(stats[f"lo_{c}"]).cast("double"),
-                           F.lit(stats[f"hi_{c}"]).cast("double"), bits) for c in columns]
-    k = len(columns)
-    terms = []
-    for i in range(bits):
-        for j, s in enumerate(scaled):
-            terms.append(F.shiftleft(F.bit_get(s, F.lit(i)).cast("long"), i * k + j))
-    z = terms[0]
-    for t in terms[1:]:
-        z = z.bitwiseOR(t)
-    return df.withColumn("_z", z)
+    numbers = [nan_to_null(F.col(c).cast("double")) for c in columns]
+    shares = [i / (1 << bits) for i in range(1, 1 << bits)]
+    # One row with a bounded number of limits, read once and used as literals.
+    limits = df.agg(*[F.percentile_approx(n, shares, 10 << bits).alias(f"_{j}") for j, n in enumerate(numbers)]).first()
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(bits))])
+
+    def bin_of(number: Column, edges: list[float]) -> Column:
+        """How many limits lie at or below the value, found by halving their sorted list."""
+        held = F.lit(edges).cast("array<double>") if edges else F.array().cast("array<double>")
+        return F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+            F.try_element_at(held, at + step) <= number, at + step).otherwise(at))
+
+    bins = df.withColumns({f"_bin{j}": F.coalesce(bin_of(n, sorted(set(limits[j] or []))), F.lit(0)) for j, n in enumerate(numbers)})
+    code = reduce(Column.bitwiseOR, [F.shiftleft(F.bit_get(f"_bin{j}", F.lit(i)).cast("long"), i * len(columns) + j)
+                                     for i in range(bits) for j in range(len(columns))])
+    return bins.withColumn("_z", code).drop(*[f"_bin{j}" for j in range(len(columns))])
 
 
 def zorder_cluster(df: DataFrame, columns: Sequence[str], dest: str, n_files: int) -> DataFrame:
