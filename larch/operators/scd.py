@@ -1,18 +1,19 @@
 """Slowly changing dimensions (types 0-3), soft delete and surrogate keys.
 
-Type 2 is a per-key state machine (a change may be rejected or be a no-op
-depending on what came before), so it runs as a sorted stream: the changes are
-hash-partitioned by key, sorted within partitions, and folded in Arrow batches
-by ``mapInPandas`` with the state carried across batches. A key's history is
-streamed, never collected, however many changes it has.
+In type 2 a change may be rejected or be a no-op depending on what came before.
+For keys whose changes arrive in time order that is settled by windows over the
+change before and after. Keys with a late change are folded as a sorted stream
+of Arrow batches with the state carried across them, so that a history is never
+collected, however long it is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from larch.operators.changes import DELETE, upserts
@@ -175,7 +176,10 @@ def scd2_history(initial: DataFrame, changes: DataFrame, key: str, attrs: Sequen
     overlap; an upsert equal to the open row (null-safe) is a no-op;
     otherwise the open row closes at ``changed_at`` and a new one opens there.
     DELETE closes the open row. Each output row records the batch that opened and closed it
-    (0 for the initial load). Keys without changes bypass the fold.
+    (0 for the initial load). Where a
+    key's changes come in time order, as most do, none is ever rejected and a
+    look at the change before and after settles each row; only keys with a
+    late change are folded one change after another.
     """
     attr_ddl = ", ".join(f"{a} {initial.schema[a].dataType.simpleString()}" for a in attrs)
     start = initial.select(
@@ -183,10 +187,7 @@ def scd2_history(initial: DataFrame, changes: DataFrame, key: str, attrs: Sequen
         F.lit(valid_from).cast("timestamp_ntz").alias("valid_from"),
         F.lit(None).cast("timestamp_ntz").alias("valid_to"),
         F.lit(START_BATCH).alias("opened_batch"), F.lit(None).cast("int").alias("closed_batch"))
-    changed_keys = changes.select(key).distinct()
-    untouched = start.join(changed_keys, key, "left_anti")
-    touched = start.join(changed_keys, key, "left_semi")
-    state_events = touched.select(
+    state_events = start.select(
         key, F.lit(0).alias("ev_kind"), F.lit(-1).alias("batch_id"),
         F.lit(None).cast("timestamp_ntz").alias("changed_at"), F.lit(-1).cast("bigint").alias("change_id"),
         F.lit(None).cast("string").alias("op"), *attrs, "s_key", "valid_from", "opened_batch",
@@ -199,10 +200,34 @@ def scd2_history(initial: DataFrame, changes: DataFrame, key: str, attrs: Sequen
     events = state_events.unionByName(change_events)
     # Without a count, adaptive execution sizes the shuffle to the data.
     events = events.repartition(partitions, key) if partitions else events.repartition(key)
-    events = events.sortWithinPartitions(key, "ev_kind", "batch_id", "changed_at", "change_id")
+    at = F.coalesce("changed_at", "valid_from")
+    in_order = Window.partitionBy(key).orderBy("ev_kind", "batch_id", "changed_at", "change_id")
+    events = events.withColumn("_before", F.lag(F.struct(at.alias("at"), "op", *attrs)).over(in_order))
+    late = F.col("_before").isNotNull() & F.coalesce(at <= F.col("_before.at"), F.lit(True))
+    events = events.withColumn("_late", F.max(late).over(Window.partitionBy(key)))
+    settled = _settled_rows(events.where(~F.col("_late")), key, attrs, in_order)
     schema = SCD2_OUT_SCHEMA.format(key=key, attrs=attr_ddl)
-    folded = events.mapInPandas(_scd2_fold(key, attrs), schema)
-    return untouched.unionByName(folded)
+    folded = (events.where("_late").drop("_before", "_late")
+              .sortWithinPartitions(key, "ev_kind", "batch_id", "changed_at", "change_id").mapInPandas(_scd2_fold(key, attrs), schema))
+    return settled.unionByName(folded)
+
+
+def _settled_rows(events: DataFrame, key: str, attrs: Sequence[str], in_order: WindowSpec) -> DataFrame:
+    """Dimension rows of keys whose changes come in time order.
+
+    A change counts if it deletes an open row, opens one where none is, or
+    differs from the change before. Each row lasts until the next that counts.
+    """
+    gone = F.coalesce(F.col("_before.op") == DELETE, F.lit(False)) | F.col("_before").isNull()
+    differs = ~reduce(Column.__and__, [F.col(a).eqNullSafe(F.col(f"_before.{a}")) for a in attrs])
+    deletes = F.coalesce(F.col("op") == DELETE, F.lit(False))
+    counting = events.where(F.when(deletes, ~gone).otherwise(gone | differs)).withColumn(
+        "_next", F.lead(F.struct("changed_at", "batch_id")).over(in_order))
+    first = F.col("ev_kind") == 0
+    return counting.where(~deletes).select(
+        F.when(first, F.col("s_key")).otherwise(F.col("change_id") * 2 + 1).alias("s_key"), key, *attrs,
+        F.coalesce("changed_at", "valid_from").alias("valid_from"), F.col("_next.changed_at").alias("valid_to"),
+        F.when(first, F.col("opened_batch")).otherwise(F.col("batch_id")).alias("opened_batch"), F.col("_next.batch_id").alias("closed_batch"))
 
 
 def scd2_versions(history: DataFrame) -> DataFrame:
