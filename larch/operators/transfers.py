@@ -8,7 +8,7 @@ zero, which conserves the total quantity.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larch.operators.windows import ordered_scan
@@ -72,3 +72,24 @@ def shortage_periods(stock: DataFrame, transfers: DataFrame) -> DataFrame:
     return numbered.groupBy("pair", "_run_sum_begins").agg(
         F.max(F.when(F.col("begins") == 1, F.col("at"))).alias("short_from"), F.max(F.when(~below, F.col("at"))).alias("short_until"),
         F.min("balance").alias("lowest")).select("pair.*", "short_from", "short_until", "lowest")
+
+
+def rebalance_plan(stock: DataFrame) -> DataFrame:
+    """Transfers that refill locations below zero from those with stock of the same product.
+
+    Missing and spare units are each lined up by LocationID and matched one to
+    one. Where either line passes from one location to the next is a cut;
+    between two cuts a single location gives to a single other, so the work
+    follows the number of locations, not of pairs or units.
+    """
+    product = Window.partitionBy("ProductID")
+    up_to = F.sum(F.abs("Quantity")).over(product.orderBy("LocationID")).alias("cut")
+    location, none = F.col("LocationID"), F.lit(None).cast("bigint")
+    cuts = stock.where("Quantity > 0").select("ProductID", up_to, location.alias("giver"), none.alias("taker")).union(
+        stock.where("Quantity < 0").select("ProductID", up_to, none, location))
+    cuts = cuts.groupBy("ProductID", "cut").agg(F.max("giver").alias("giver"), F.max("taker").alias("taker"))
+    ahead = product.orderBy("cut").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    pieces = cuts.select("ProductID", F.first("giver", ignorenulls=True).over(ahead).alias("FromLocationID"),
+                         F.first("taker", ignorenulls=True).over(ahead).alias("ToLocationID"),
+                         (F.col("cut") - F.coalesce(F.lag("cut").over(product.orderBy("cut")), F.lit(0))).alias("Quantity"))
+    return pieces.where("FromLocationID IS NOT NULL AND ToLocationID IS NOT NULL")

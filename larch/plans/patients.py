@@ -7,7 +7,7 @@ from the distinct patients rows as ``(PatientID, Name, City)``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larch.functions.sql_functions import fold_accents
@@ -15,7 +15,8 @@ from larch.functions.strings import BLANKS_PATTERN
 from larch.operators import scd
 from larch.operators.changes import cdc_capture, final_state, normalize_feed, redirect_inserts, upserts
 from larch.operators.dml import merge_upsert
-from larch.operators.relational import latest_per_key
+from larch.operators.relational import latest_per_key, lookup_join
+from larch.plans.visits import VISIT_LATEST_VERSION_SQL, visit_latest_version
 from larch.session import run_dir
 from larch.sources.sinks import publish_table, write_parquet
 from larch.sources.tables import Tables
@@ -171,3 +172,31 @@ def patient_name_index(spark: SparkSession, data_dir: str) -> DataFrame:
     names = Tables(spark, data_dir).patients.where("Name IS NOT NULL").select("Name", KEY).distinct()
     words = F.split(fold_accents("Name"), BLANKS_PATTERN)
     return names.select(F.explode(words).alias("word"), KEY).where("word <> ''").distinct()
+
+
+def visit_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the fact table ``visit_facts``: each visit with its hospital and the patient's version of that time.
+
+    A visit before the patient's first version takes the first one; where no
+    version was valid, as after a delete, the version's columns are null.
+    """
+    t = Tables(spark, data_dir)
+    visits = visit_latest_version(spark, data_dir).select("visitID", "VisitDate", "TreatmentID", "staffID")
+    known = lookup_join(visits, t.treatments.select("TreatmentID", KEY), "TreatmentID", "left", hot_source=t.visits)
+    known = lookup_join(known, t.staffs.select("staffID", "HospitalID"), "staffID", "left", hot_source=t.visits)
+    first = F.row_number().over(Window.partitionBy(KEY).orderBy("valid_from")) == 1
+    versions = _dimension(spark, data_dir).select(F.col(KEY).alias("_key"), "s_key", "valid_from", "valid_to", "City", first.alias("_first"))
+    valid = ((F.col(KEY) == F.col("_key")) & (F.col("_first") | (F.col("valid_from") <= F.col("VisitDate")))
+             & (F.col("valid_to").isNull() | (F.col("VisitDate") < F.col("valid_to"))))
+    facts = known.join(versions, valid, "left")
+    return publish_table(facts.select("visitID", "VisitDate", "HospitalID", KEY, "s_key", "valid_from", "City"), "visit_facts")
+
+
+# Over the dimension's rows as a table ``patient_dimension``.
+VISIT_FACT_LOAD_SQL = f"""
+WITH v AS ({VISIT_LATEST_VERSION_SQL}),
+d AS (SELECT *, row_number() OVER (PARTITION BY PatientID ORDER BY valid_from) AS n FROM patient_dimension)
+SELECT v.visitID, v.VisitDate, s.HospitalID, t.PatientID, d.s_key, d.valid_from, d.City
+FROM v LEFT JOIN treatments t ON v.TreatmentID = t.TreatmentID LEFT JOIN staffs s ON v.staffID = s.staffID
+LEFT JOIN d ON d.PatientID = t.PatientID AND (d.n = 1 OR d.valid_from <= v.VisitDate) AND (d.valid_to IS NULL OR v.VisitDate < d.valid_to)
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larch.operators.transfers import apply_transfers, negative_balances, shortage_periods
+from larch.operators.transfers import apply_transfers, negative_balances, rebalance_plan, shortage_periods
 from larch.sources.sinks import publish_table
 from larch.sources.tables import Tables
 
@@ -32,6 +32,12 @@ def supply_shortage_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return shortage_periods(t.supply_stock, t.supply_transfers)
 
 
+def supply_rebalance_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers that refill stores left below zero from stores that still have stock of the product."""
+    t = Tables(spark, data_dir)
+    return rebalance_plan(apply_transfers(t.supply_stock, t.supply_transfers))
+
+
 SUPPLY_TRANSFER_APPLY_SQL = """
 WITH tr AS (SELECT DISTINCT * FROM supply_transfers),
 v AS (SELECT * FROM tr WHERE Quantity > 0 AND FromLocationID <> ToLocationID),
@@ -63,3 +69,12 @@ SELECT ProductID, LocationID, arg_min_null(moment, coalesce(moment, TIMESTAMP '0
        arg_max_null(next_at, coalesce(moment, TIMESTAMP '0001-01-01')) AS short_until, CAST(MIN(balance) AS BIGINT) AS lowest
 FROM g WHERE short GROUP BY ProductID, LocationID, stretch
 """
+
+SUPPLY_REBALANCE_PLAN_SQL = f"""
+WITH b AS ({SUPPLY_TRANSFER_APPLY_SQL}),
+l AS (SELECT ProductID, LocationID, Quantity > 0 AS spare, SUM(abs(Quantity)) OVER w AS stop, SUM(abs(Quantity)) OVER w - abs(Quantity) AS start
+      FROM b WHERE Quantity <> 0 WINDOW w AS (PARTITION BY ProductID, Quantity > 0 ORDER BY LocationID))
+SELECT g.ProductID, g.LocationID AS FromLocationID, t.LocationID AS ToLocationID,
+       CAST(least(g.stop, t.stop) - greatest(g.start, t.start) AS BIGINT) AS Quantity
+FROM l g JOIN l t ON g.ProductID = t.ProductID AND g.spare AND NOT t.spare AND greatest(g.start, t.start) < least(g.stop, t.stop)
+"""

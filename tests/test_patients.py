@@ -172,3 +172,14 @@ def test_dimension_after_each_batch_is_readable(spark, which):
         got = sorted([(r.PatientID, r.Name, r.City, r.valid_from, r.valid_to) for r in dim],
                      key=lambda r: (r[0], r[3]))
         assert got == want, batch
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_each_visit_gets_the_version_of_its_time(spark, tmp_path, which):
+    d = os.path.join(DATA_ROOT, which)
+    con = duck(d)
+    p.patient_scd2_maintenance(spark, d).coalesce(1).write.parquet(f"{tmp_path}/dimension")
+    con.execute(f"CREATE VIEW patient_dimension AS SELECT * FROM read_parquet('{tmp_path}/dimension/*.parquet')")
+    facts = p.visit_fact_load(spark, d)
+    assert_same(facts, con, p.VISIT_FACT_LOAD_SQL)
+    assert facts.where("s_key IS NOT NULL").count() > 0
