@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larch.functions.dates import to_minute, whole_days_between
@@ -103,6 +103,43 @@ FROM p
 """
 
 
+def patient_care_episodes(spark: SparkSession, data_dir: str, gap_days: int = 30) -> DataFrame:
+    """Episodes of care: a patient's visits with no more than ``gap_days`` between one and the next.
+
+    Each treatment's cost counts once, in the episode of its first visit.
+    """
+    t = Tables(spark, data_dir)
+    costs = t.treatments.where("PatientID IS NOT NULL").select("TreatmentID", "PatientID", "Cost")
+    visits = lookup_join(visit_latest_version(spark, data_dir).select("visitID", "TreatmentID", "VisitDate"), costs, "TreatmentID",
+                         hot_source=t.visits)
+    order = [F.col("VisitDate").asc(), F.col("visitID").asc()]
+    pause = F.datediff(F.to_date("VisitDate"), F.to_date("_prev1.VisitDate"))
+    opened = ordered_scan(visits, "PatientID", order, ["VisitDate"]).select(
+        *visits.columns, F.coalesce(pause > gap_days, F.lit(True)).cast("int").alias("opens"))
+    numbered = ordered_scan(opened, "PatientID", order, ["VisitDate"], sums=["opens"])
+    # Episodes are numbered in time order, so a treatment's first visit lies in its lowest one.
+    treated = numbered.groupBy("PatientID", F.col("_run_sum_opens").cast("int").alias("episode"), "TreatmentID").agg(
+        F.min("VisitDate").alias("first"), F.max("VisitDate").alias("last"), F.count(F.lit(1)).alias("n"), F.first("Cost").alias("Cost"))
+    lowest = F.min("episode").over(Window.partitionBy("TreatmentID"))
+    counted = treated.withColumn("Cost", F.when(F.col("episode") == lowest, F.col("Cost")))
+    return counted.groupBy("PatientID", "episode").agg(
+        F.min("first").alias("first_visit"), F.max("last").alias("last_visit"), F.sum("n").alias("visits"),
+        F.coalesce(F.sum("Cost"), F.lit(0)).cast("decimal(22,2)").alias("cost"))
+
+
+PATIENT_CARE_EPISODES_SQL = f"""
+WITH l AS ({VISIT_LATEST_VERSION_SQL}),
+p AS (SELECT l.visitID, l.VisitDate, t.* FROM l JOIN treatments t ON l.TreatmentID = t.TreatmentID WHERE t.PatientID IS NOT NULL),
+o AS (SELECT *, date_diff('day', CAST(lag(VisitDate) OVER w AS DATE), CAST(VisitDate AS DATE)) AS pause,
+             row_number() OVER (PARTITION BY TreatmentID ORDER BY VisitDate, visitID) AS n
+      FROM p WINDOW w AS (PARTITION BY PatientID ORDER BY VisitDate, visitID)),
+e AS (SELECT *, SUM(CASE WHEN pause <= 30 THEN 0 ELSE 1 END) OVER (PARTITION BY PatientID ORDER BY VisitDate, visitID) AS episode FROM o)
+SELECT PatientID, CAST(episode AS INTEGER) AS episode, MIN(VisitDate) AS first_visit, MAX(VisitDate) AS last_visit, COUNT(*) AS visits,
+       CAST(COALESCE(SUM(Cost) FILTER (n = 1), 0) AS DECIMAL(22,2)) AS cost
+FROM e GROUP BY PatientID, episode
+"""
+
+
 def first_visit_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest visit time per patient and the number of distinct visits at that time."""
     t = Tables(spark, data_dir)

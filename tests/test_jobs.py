@@ -33,6 +33,7 @@ CASES = [
     (supply.supply_negative_balances, supply.SUPPLY_NEGATIVE_BALANCES_SQL, False),
     (supply.supply_shortage_periods, supply.SUPPLY_SHORTAGE_PERIODS_SQL, False),
     (supply.supply_rebalance_plan, supply.SUPPLY_REBALANCE_PLAN_SQL, False),
+    (visits.patient_care_episodes, visits.PATIENT_CARE_EPISODES_SQL, False),
     (visits.notes_text_archive, visits.NOTES_TEXT_ARCHIVE_SQL, False),
     (orders.shared_function_report, orders.SHARED_FUNCTION_REPORT_SQL, False),
     (series.treatment_cost_moving_average, series.TREATMENT_COST_MOVING_AVERAGE_SQL, False),
