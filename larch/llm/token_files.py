@@ -2,10 +2,11 @@
 
 Ids are written in blocks that know nothing of one another: each starts from a
 fresh model and carries a checksum, so any block can be read alone and damage
-stays within one. In a block three predictions are mixed: the id that last
-followed the two before (order 2), the id that last followed the one before
-(order 1), and the frequencies of all ids so far (order 0). How much each
-counts is learned from how often it was right at its present confidence.
+stays within one. In a block each id gets one probability, mixed from three
+predictions: the id that last followed the two before (order 2), the id that
+last followed the one before (order 1), and the frequencies of all ids so far
+(order 0). How much each counts is learned from how often it was right at its
+present confidence.
 
 A block is cut into lanes that are coded in step with one model, which makes
 every step a few array operations over thousands of ids. The rows of a file
@@ -33,152 +34,156 @@ BLOCK_TOKENS = 1 << 20
 LANE_TOKENS = 256
 TEXT_BYTES = 24 << 20
 _PAIRS = 1 << 18
-_FLAG_TOTAL = 1 << 12
+# Shares dealt by frequency, and the most that one foretold id gets on top.
+_SHARES, _MOST_SHARES = 1 << 20, 1 << 27
 _U = np.uint64
+_WORD = _U(1 << 32)
 BLOCK_SCHEMA = ("part int, block int, first_token bigint, n_tokens bigint, doc_ids array<bigint>, "
                 "doc_tokens array<bigint>, checksum bigint, coded binary")
 
 
-class _Coder:
-    """Ranges of all lanes; subclasses write or read 16 bits at a time."""
+class _Mixture:
+    """One probability for each id, mixed from what the last two ids, the last one and none foretell.
+
+    The shares are kept as whole numbers: every id has one by its frequency
+    (order 0), and the ids foretold by the last one and by the last two get
+    more on top. How much more is learned from how often ids foretold with the
+    same confidence came true.
+    """
+
+    def __init__(self, ids: int):
+        # Cells hold the id that last held its ground in a context, times 4, plus how sure it is (0 to 3).
+        self.pairs, self.singles = np.zeros(_PAIRS, np.int64), np.zeros(ids, np.int64)
+        # For each state of confidence: foretold by two ids, by one alone, by neither.
+        self.outcomes = np.ones((32, 3), np.int64)
+        self.seen = np.zeros(ids, np.int64)
+
+    def refresh(self, values: np.ndarray) -> None:
+        """Renew the shares by frequency, with the ``values`` coded since the last time."""
+        self.seen += np.bincount(values.ravel(), minlength=len(self.seen))
+        self.share = 1 + self.seen * _SHARES // max(int(self.seen.sum()), 1)
+        self.upto = np.append(0, np.cumsum(self.share))
+        self.owner = None
+
+    def foretell(self, last: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """Take up the contexts of all lanes; returns the sum of shares in each."""
+        self.context, self.last = (last * 40503 + before * 60493 + (before >> 5)) & (_PAIRS - 1), last
+        self.cell_two, self.cell_one = self.pairs.take(self.context), self.singles.take(last)
+        self.two, self.one = self.cell_two >> 2, self.cell_one >> 2
+        self.state = (self.cell_two & 3) * 8 + (self.cell_one & 3) * 2 + (self.two == self.one)
+        more = np.minimum(self.upto[-1] * self.outcomes[:, :2] // self.outcomes[:, 2:], _MOST_SHARES)
+        # Where both foretell the same id, it gets its extra share once.
+        more[1::2, 1] = 0
+        self.more_two, self.more_one = more[:, 0].take(self.state), more[:, 1].take(self.state)
+        return self.upto[-1] + self.more_two + self.more_one
+
+    def part(self, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the shares of ``value`` begin in each lane, and how many they are."""
+        self.by_two, self.by_one = self.two == value, self.one == value
+        begin = self.upto.take(value) + self.more_two * (self.two < value) + self.more_one * (self.one < value)
+        return begin, self.share.take(value) + self.more_two * self.by_two + self.more_one * self.by_one
+
+    def holder(self, place: np.ndarray) -> np.ndarray:
+        """The id that has the share at ``place`` in each lane."""
+        if self.owner is None:
+            self.owner = np.repeat(np.arange(len(self.share)), self.share)
+        swap = self.two < self.one
+        first, second = np.where(swap, self.two, self.one), np.where(swap, self.one, self.two)
+        more = np.where(swap, self.more_two, self.more_one)
+        # Extra shares follow the id's own ones; taking them out leaves a place among the shares by frequency.
+        place = place - np.clip(place + 1 - self.upto.take(first + 1), 0, more)
+        place -= np.clip(place + 1 - self.upto.take(second + 1), 0, self.more_two + self.more_one - more)
+        return self.owner.take(place)
+
+    def learn(self, value: np.ndarray) -> None:
+        """Take in the ids just coded, those that :meth:`part` was last asked for."""
+        outcome = np.where(self.by_two, 0, 2 - self.by_one)
+        self.outcomes += np.bincount(self.state * 3 + outcome, minlength=96).reshape(32, 3)
+        self.pairs[self.context] = _learned(self.cell_two, self.by_two, value)
+        self.singles[self.last] = _learned(self.cell_one, self.by_one, value)
+
+
+def _learned(cell: np.ndarray, right: np.ndarray, value: np.ndarray) -> np.ndarray:
+    sure = cell & 3
+    return np.where(right, cell + (sure < 3), np.where(sure > 0, cell - 1, value * 4))
+
+
+class _Ranges:
+    """The range coder's state in all lanes. A range is 2**32 at least; 32 bits leave it at a time."""
 
     def __init__(self, lanes: int):
         self.low, self.range = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
 
-    def narrow(self, lane: np.ndarray, begin: np.ndarray, size: np.ndarray, step: np.ndarray) -> None:
-        """Keep the part [begin, begin + size) of each lane's range and shift out settled bits."""
-        low, span = self.low[lane] + step * begin, step * size
-        while True:
-            settled = (low ^ (low + span)) < _U(1 << 48)
-            short = ~settled & (span < _U(1 << 32))
-            span[short] = (~low[short] + _U(1)) & _U((1 << 32) - 1)
-            at = np.flatnonzero(settled | short)
-            if not len(at):
-                break
-            self.shift(lane[at], low[at])
-            low[at] <<= _U(16)
-            span[at] <<= _U(16)
-        self.low[lane], self.range[lane] = low, span
-
-
-class _Writer(_Coder):
+    def narrow(self, step: np.ndarray, begin: np.ndarray, size: np.ndarray) -> None:
+        """Keep ``size`` steps of each range from ``begin`` on."""
+        self.low += step * begin.view(np.uint64)
+        self.range = step * size.view(np.uint64)
+        at = np.flatnonzero(self.range < _WORD)
+        if len(at):
+            low = self.low[at]
+            # A range across a border of the upper half is cut there, so that the upper half is settled.
+            self.range[at] = np.minimum(self.range[at], _WORD - (low & (_WORD - _U(1)))) << _U(32)
+            self.low[at] = low << _U(32)
+            self.shift(at, low)
+
+
+class _Writer(_Ranges):
     def __init__(self, ids: np.ndarray):
         super().__init__(len(ids))
-        self.ids, self.lanes, self.words, self.step = ids, [], [], 0
+        self.ids = np.ascontiguousarray(ids.T)
+        self.words, self.count = np.zeros((len(ids), LANE_TOKENS + 2), "<u4"), np.zeros(len(ids), np.int64)
 
     def shift(self, lane: np.ndarray, low: np.ndarray) -> None:
-        self.lanes.append(lane.astype(np.int32))
-        self.words.append((low >> _U(48)).astype(np.uint16))
-
-    def flag(self, lane: np.ndarray, chance: np.ndarray, guess: np.ndarray) -> np.ndarray:
-        hit = self.ids[lane, self.step] == guess
-        self.narrow(lane, np.where(hit, _U(0), chance), np.where(hit, chance, _U(_FLAG_TOTAL) - chance),
-                    self.range[lane] // _U(_FLAG_TOTAL))
-        return hit
-
-    def symbol(self, lane: np.ndarray, upto: np.ndarray) -> np.ndarray:
-        value = self.ids[lane, self.step]
-        self.narrow(lane, upto[value], upto[value + 1] - upto[value], self.range[lane] // upto[-1])
+        self.words[lane, self.count[lane]] = low >> _U(32)
+        self.count[lane] += 1
+
+    def code(self, at: int, model: _Mixture, total: np.ndarray) -> np.ndarray:
+        value = self.ids[at]
+        self.narrow(self.range // total.view(np.uint64), *model.part(value))
         return value
 
     def finish(self) -> bytes:
-        every, low = np.arange(len(self.low)), self.low.copy()
-        for _ in range(4):
-            self.shift(every, low)
-            low <<= _U(16)
-        lane = np.concatenate(self.lanes)
-        order = np.argsort(lane, kind="stable")
-        return np.bincount(lane, minlength=len(self.low)).astype("<u4").tobytes() + np.concatenate(
-            self.words)[order].astype("<u2").tobytes()
+        every = np.arange(len(self.low))
+        self.shift(every, self.low)
+        self.shift(every, self.low << _U(32))
+        return self.count.astype("<u2").tobytes() + self.words[np.arange(LANE_TOKENS + 2) < self.count[:, None]].tobytes()
 
 
-class _Reader(_Coder):
+class _Reader(_Ranges):
     def __init__(self, coded: bytes, lanes: int):
         super().__init__(lanes)
-        counts = np.frombuffer(coded, "<u4", lanes).astype(np.int64)
-        self.words = np.append(np.frombuffer(coded, "<u2", offset=4 * lanes), np.zeros(4, np.uint16)).astype(np.uint64)
-        self.at, self.code = np.cumsum(counts) - counts, np.zeros(lanes, np.uint64)
-        for _ in range(4):
-            self.shift(np.arange(lanes), None)
-
-    def shift(self, lane: np.ndarray, low: np.ndarray | None) -> None:
-        self.code[lane] = (self.code[lane] << _U(16)) | self.words[self.at[lane]]
-        self.at[lane] += 1
-
-    def _value(self, lane: np.ndarray, total: np.uint64) -> tuple[np.ndarray, np.ndarray]:
-        step = self.range[lane] // total
-        return step, np.minimum((self.code[lane] - self.low[lane]) // step, total - _U(1))
-
-    def flag(self, lane: np.ndarray, chance: np.ndarray, guess: np.ndarray) -> np.ndarray:
-        step, value = self._value(lane, _U(_FLAG_TOTAL))
-        hit = value < chance
-        self.narrow(lane, np.where(hit, _U(0), chance), np.where(hit, chance, _U(_FLAG_TOTAL) - chance), step)
-        return hit
-
-    def symbol(self, lane: np.ndarray, upto: np.ndarray) -> np.ndarray:
-        step, value = self._value(lane, upto[-1])
-        found = np.searchsorted(upto, value, side="right") - 1
-        self.narrow(lane, upto[found], upto[found + 1] - upto[found], step)
-        return found
+        counts = np.frombuffer(coded, "<u2", lanes).astype(np.int64)
+        self.words = np.frombuffer(coded[2 * lanes:], "<u4").astype(np.uint64)
+        self.next, self.value = np.cumsum(counts) - counts, np.zeros(lanes, np.uint64)
+        for _ in range(2):
+            self.shift(np.arange(lanes), self.low)
 
-
-class _Guess:
-    """The id that last held its ground in each context, and how sure it is (0 to 3)."""
-
-    def __init__(self, contexts: int):
-        self.id, self.sure = np.zeros(contexts, np.int64), np.zeros(contexts, np.int8)
-
-    def learn(self, context: np.ndarray, value: np.ndarray) -> None:
-        right, sure = self.id[context] == value, self.sure[context]
-        self.id[context] = np.where(right | (sure > 0), self.id[context], value)
-        self.sure[context] = np.where(right, np.minimum(sure + 1, 3), np.maximum(sure - 1, 0))
-
-
-class _Odds:
-    """Learned chance of a hit for each state of confidence."""
-
-    def __init__(self, states: int):
-        self.hits, self.all = np.ones(states, np.int64), np.full(states, 4, np.int64)
-
-    def chance(self, state: np.ndarray) -> np.ndarray:
-        return (1 + self.hits[state] * (_FLAG_TOTAL - 2) // self.all[state]).astype(np.uint64)
-
-    def learn(self, state: np.ndarray, hit: np.ndarray) -> None:
-        self.hits += np.bincount(state[hit], minlength=len(self.hits))
-        self.all += np.bincount(state, minlength=len(self.all))
+    def shift(self, lane: np.ndarray, low: np.ndarray) -> None:
+        at = self.next[lane]
+        self.value[lane] = (self.value[lane] << _U(32)) | self.words[at]
+        self.next[lane] = at + 1
+
+    def code(self, at: int, model: _Mixture, total: np.ndarray) -> np.ndarray:
+        step = self.range // total.view(np.uint64)
+        value = model.holder(((self.value - self.low) // step).view(np.int64))
+        self.narrow(step, *model.part(value))
+        return value
 
 
 def _code(coder: _Writer | _Reader, lanes: int, ids: int) -> np.ndarray:
     """Run the model over all lanes; the same steps write and read."""
-    out = np.zeros((lanes, LANE_TOKENS), np.int64)
-    pairs, singles = _Guess(_PAIRS), _Guess(ids)
-    pair_odds, single_odds = _Odds(32), _Odds(8)
-    seen = np.ones(ids, np.int64)
-    every, last, before = np.arange(lanes), np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
-    for step in range(LANE_TOKENS):
-        coder.step = step
-        pair = (last * 40503 + before * 60493 + (before >> 5)) % _PAIRS
-        two, one = pairs.id[pair], singles.id[last]
-        state = pairs.sure[pair] * 8 + singles.sure[last] * 2 + (two == one)
-        hit = coder.flag(every, pair_odds.chance(state), two)
-        value = np.where(hit, two, 0)
-        rest = np.flatnonzero(~hit)
-        if len(rest):
-            narrow = (singles.sure[last] * 2 + (two == one))[rest]
-            again = coder.flag(rest, single_odds.chance(narrow), one[rest])
-            value[rest[again]] = one[rest[again]]
-            single_odds.learn(narrow, again)
-            rest = rest[~again]
-        if len(rest):
-            upto = np.append(0, np.cumsum(seen)).astype(np.uint64)
-            value[rest] = coder.symbol(rest, upto)
-            seen += 8 * np.bincount(value[rest], minlength=ids)
-        pair_odds.learn(state, hit)
-        pairs.learn(pair, value)
-        singles.learn(last, value)
-        out[:, step] = value
-        before, last = last, value
-    return out
+    out, model = np.zeros((LANE_TOKENS, lanes), np.int64), _Mixture(ids)
+    last = before = np.zeros(lanes, np.int64)
+    counted = 0
+    for at in range(LANE_TOKENS):
+        # Frequencies change less and less, so they are renewed at growing intervals.
+        if at & (at - 1) == 0 or at % 32 == 0:
+            model.refresh(out[counted:at])
+            counted = at
+        out[at] = coder.code(at, model, model.foretell(last, before))
+        model.learn(out[at])
+        before, last = last, out[at]
+    return out.T
 
 
 def compress(ids: np.ndarray) -> bytes:
