@@ -5,7 +5,8 @@ pattern cannot: Luhn for card numbers, mod 97 for account numbers, value and
 length rules for addresses and phones. The kinds that are certain by form
 (email, ip, card, phone) need no more. The others (account numbers, local
 phone numbers, credentials) start from a score for their form, gain when words
-nearby speak for them, and count from a fixed score on.
+on either side speak for them, lose when words speak against them, and count
+from a fixed score on.
 
 Everything is built from column functions. Patterns use possessive repeats and
 start only where a match can begin, so matching takes time in proportion to
@@ -34,15 +35,18 @@ PATTERNS = {
     "secret": r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*[0-9])(?=[0-9_/+-]*[A-Za-z])[A-Za-z0-9_/+-]{20,}+",
 }
 CERTAIN = ("email", "ip", "card", "phone")
-# For the other kinds: score of the form alone, and the words that add to it.
+# For the other kinds: score of the form alone, the words that add to it, and those that take from it.
 CONTEXT = {
-    "iban": (0.6, "iban|account|konto|compte|cuenta"),
-    "local_phone": (0.3, "phone|tel|call|mobile|fax|telefon|téléphone|teléfono|móvil"),
-    "secret": (0.3, "token|secret|passw|api.?key|credential|bearer|key ?="),
+    "iban": (0.6, "iban|account|konto|compte|cuenta", r"\b(?:sample|dummy|fictitious|placeholder|muster|ejemplo|exemple)"),
+    "local_phone": (0.3, r"phone|\b(?:tel|tél|call|cell|mobil|móvil|fax)",
+                    r"\b(?:order|invoice|isbn|article|part no|serial|bestell|rechnung|pedido|commande)"),
+    "secret": (0.3, "token|secret|passw|api.?key|credential|bearer|key ?=", r"\b(?:commit|checksum|digest|sha-?[0-9]|md5|uuid)"),
 }
-CONTEXT_GAIN = 0.4
+CONTEXT_WEIGHT = 0.4
 LEAST_SCORE = 0.6
 CONTEXT_CHARS = 40
+# No proposal of the kinds above is shorter than 8 characters, so these many pieces on a side hold its context.
+_PIECES = 2 * (CONTEXT_CHARS // 8) + 1
 # Running totals are taken over blocks of this many values, then over the blocks.
 _BLOCK = 128
 
@@ -89,15 +93,37 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _confirmed(found: Column, kind: str, order: int) -> Column:
-    """Scored spans of the proposals (``value``, ``gap`` before it, characters ``before`` the gap) that hold."""
+def _pieces(found: Column, between: Column) -> Column:
+    """The text as gap, proposal, gap and so on; of long pieces only what is near their ends."""
+    def ends(piece: Column) -> Column:
+        side = F.lit(CONTEXT_CHARS)
+        return F.when(F.length(piece) > 2 * CONTEXT_CHARS, F.concat(F.left(piece, side), F.right(piece, side))).otherwise(piece)
+
+    return F.flatten(F.zip_with(between, found, lambda gap, value: F.array(ends(gap), F.coalesce(ends(value), F.lit("")))))
+
+
+def _score(kind: str, pieces: Column, number: Column) -> Column:
+    """Score of proposal ``number`` (from 0) by its form and the words on both sides of it."""
+    form, words_for, words_against = CONTEXT[kind]
+    at = 2 * number + 2
+    first = F.greatest(at - _PIECES, F.lit(1))
+    left = F.right(F.array_join(F.slice(pieces, first, at - first), ""), F.lit(CONTEXT_CHARS))
+    right = F.left(F.array_join(F.slice(pieces, at + 1, F.lit(_PIECES)), ""), F.lit(CONTEXT_CHARS))
+    near = F.lower(F.concat(left, F.lit(" | "), right))
+    # One array, so that the words nearby are put together once.
+    return F.aggregate(F.array(near), F.lit(form), lambda score, text: score + CONTEXT_WEIGHT * (
+        text.rlike(words_for).cast("int") - text.rlike(words_against).cast("int")))
+
+
+def _confirmed(found: Column, kind: str, order: int, pieces: Column | None) -> Column:
+    """Scored spans of the proposals that hold.
+
+    Each has its ``value``, the ``gap`` before it, the number of characters
+    ``before`` the gap, and its ``number``.
+    """
     def span(x: Column) -> Column:
         start = x["before"] + F.length(x["gap"])
-        score = F.lit(1.0)
-        if kind in CONTEXT:
-            form, words = CONTEXT[kind]
-            near = F.lower(F.right(x["gap"], F.lit(CONTEXT_CHARS))).rlike(words)
-            score = F.when(near, form + CONTEXT_GAIN).otherwise(form)
+        score = F.lit(1.0) if pieces is None else _score(kind, pieces, x["number"])
         return F.struct(start.alias("start"), F.lit(order).alias("kind_order"),
                         (start + F.length(x["value"])).alias("end"), F.lit(kind).alias("kind"),
                         score.cast("double").alias("score"))
@@ -111,7 +137,9 @@ def with_personal_data(docs: DataFrame, text: str = "text", out: str = "personal
 
     Positions count code points from 0; ``end`` is exclusive. Spans of one kind
     do not overlap; those of different kinds may. A null or empty text has an
-    empty array. Other columns are kept; ``out`` must not be one of them.
+    empty array. Texts of any length are searched whole. Other columns are kept;
+    ``out``, ``_body`` and names that begin with ``_found_``, ``_between_``,
+    ``_before_`` or ``_pieces_`` must not be among them.
     """
     names = [F.col(f"`{c}`") for c in docs.columns]
     work = docs.select(*names, F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("_body"))
@@ -125,11 +153,15 @@ def with_personal_data(docs: DataFrame, text: str = "text", out: str = "personal
     work = work.select(*kept, *[F.when(F.size(f"_found_{k}") > 0, _running_before(F.zip_with(
         F.slice(f"_between_{k}", F.lit(1), F.size(f"_found_{k}")), f"_found_{k}",
         lambda gap, value: (F.length(gap) + F.length(value)).cast("long")), operator.add)).alias(f"_before_{k}") for k in PATTERNS])
+    work = work.select("*", *[F.when(F.size(f"_found_{k}") > 0, _pieces(F.col(f"_found_{k}"), F.col(f"_between_{k}")))
+                              .alias(f"_pieces_{k}") for k in CONTEXT])
     spans = []
     for order, kind in enumerate(PATTERNS):
+        numbers = F.sequence(F.lit(0), F.size(f"_found_{kind}") - 1)
         found = F.arrays_zip(F.col(f"_found_{kind}").alias("value"), F.col(f"_between_{kind}").alias("gap"),
-                             F.col(f"_before_{kind}").alias("before"))
-        spans.append(F.when(F.size(f"_found_{kind}") > 0, _confirmed(found, kind, order)).otherwise(
+                             F.col(f"_before_{kind}").alias("before"), numbers.alias("number"))
+        pieces = F.col(f"_pieces_{kind}") if kind in CONTEXT else None
+        spans.append(F.when(F.size(f"_found_{kind}") > 0, _confirmed(found, kind, order, pieces)).otherwise(
             F.array().cast("array<struct<start:bigint,kind_order:int,end:bigint,kind:string,score:double>>")))
     return work.select(*names, F.array_sort(F.concat(*spans)).alias(out))
 

@@ -181,6 +181,26 @@ def test_account_number_is_masked(spark):
     assert got[1] == "IBAN [IBAN] ok" and "[IBAN]" not in got[2]
 
 
+def test_words_on_both_sides_decide_on_uncertain_numbers(spark):
+    # Made-up numbers and keys.
+    texts = {
+        "phone 030 123 4567, 030 765 4321": ["030 123 4567", "030 765 4321"],
+        "030 123 4567 is my phone": ["030 123 4567"],
+        "030 123 4567 " + "x" * 60 + " phone": [],
+        "we counted 030 123 4567 of them": [],
+        "call about order 030 123 4567": [],
+        "phone " + "030 123 4567, " * 9: ["030 123 4567"] * 3,
+        "token a1b2c3d4e5f6a7b8c9d0e1f2": ["a1b2c3d4e5f6a7b8c9d0e1f2"],
+        "commit a1b2c3d4e5f6a7b8c9d0e1f2": [],
+        "GB82 WEST 1234 5698 7654 32": ["GB82 WEST 1234 5698 7654 32"],
+        "a placeholder: GB82 WEST 1234 5698 7654 32": [],
+    }
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCS)
+    got = {r.text: [r.text[x.start:x.end] for x in r.personal_data if x.kind not in CERTAIN]
+           for r in with_personal_data(docs).collect()}
+    assert got == texts
+
+
 def test_shards_are_exact(spark):
     assert communication_matrix([5, 0, 9], 4, 1).sum(axis=1).tolist() == [5, 0, 9]
     got = shuffle_into_shards(spark.range(101).withColumnRenamed("id", "count"), shards=4).collect()
