@@ -4,7 +4,8 @@ The posterior of each language multiplies the likelihood of the text (byte
 pairs), of the language that the markup declares, and of the address's suffix
 with a prior of the host. A host's prior is the mix of languages declared on
 it, smoothed towards that of its suffix, which is smoothed towards the whole
-table's; all counts come from grouped aggregation over every row.
+table's; all counts come from grouped aggregation over every row. What a page
+declares itself is left out of its own prior, so it is heard only once.
 
 The languages are those that the table declares and that can be told apart by
 their text. Each text is judged by models of the half of the texts that it is
@@ -158,23 +159,31 @@ def _fit_udf(model: np.ndarray, level: float):
     return fit
 
 
-def host_priors(rows: DataFrame, languages: Sequence[str]) -> DataFrame:
-    """Log prior of each of the ``languages`` for every ``host`` of ``rows`` (``host``, ``declared``)."""
+def host_counts(rows: DataFrame, languages: Sequence[str]) -> tuple[DataFrame, list[int]]:
+    """How often each of the ``languages`` is declared in ``rows`` (``host``, ``declared``).
+
+    Returns for every ``host`` the arrays ``of_host`` and ``of_suffix``, and the
+    counts of the whole table.
+    """
     counted = [F.count_if(F.col("declared") == x).alias(f"n_{x}") for x in languages]
     summed = [F.sum(f"n_{x}").alias(f"n_{x}") for x in languages]
     hosts = stored(rows.groupBy("host").agg(*counted), "host-languages").withColumn(
         "suffix", F.when(F.contains("host", F.lit(".")), F.substring_index("host", ".", -1)).otherwise(""))
-    total = hosts.agg(*summed).first()
-    total = [(n or 0) + 1 for n in total]
+    counts = F.array(*[F.col(f"n_{x}") for x in languages])
+    suffixes = hosts.groupBy("suffix").agg(*summed).select("suffix", counts.alias("of_suffix"))
+    total = [n or 0 for n in hosts.agg(*summed).first()]
+    return hosts.select("host", "suffix", counts.alias("of_host")).join(suffixes, "suffix").drop("suffix"), total
 
-    def smoothed(prior: list[Column]) -> Column:
-        n = sum((F.col(f"n_{x}") for x in languages), F.lit(HOST_STRENGTH))
-        return F.array(*[(F.col(f"n_{x}") + HOST_STRENGTH * p) / n for x, p in zip(languages, prior)])
 
-    suffixes = hosts.groupBy("suffix").agg(*summed).select(
-        "suffix", smoothed([F.lit(n / sum(total)) for n in total]).alias("of_suffix"))
-    return hosts.join(suffixes, "suffix").select("host", F.transform(
-        smoothed([F.col("of_suffix")[i] for i in range(len(languages))]), lambda p: F.log(p)).alias("prior"))
+def host_prior(of_host: Column, of_suffix: Column, of_all: Sequence[int], languages: Sequence[str], said: Column) -> Column:
+    """Probability of each language on a host, without the row that declares ``said`` itself (null: nothing)."""
+    own = [F.coalesce((said == x).cast("int"), F.lit(0)) for x in languages]
+    any_own = said.isNotNull().cast("int")
+    prior = [(n + 1 - mine) / (sum(of_all) + len(languages) - any_own) for n, mine in zip(of_all, own)]
+    for counts in (of_suffix, of_host):
+        n = F.aggregate(counts, F.lit(0).cast("long"), lambda a, x: a + x) - any_own + HOST_STRENGTH
+        prior = [(counts[i] - mine + HOST_STRENGTH * p) / n for i, (mine, p) in enumerate(zip(own, prior))]
+    return F.array(*prior)
 
 
 def identify(rows: DataFrame, text: str, declared: str, host: str) -> DataFrame:
@@ -182,20 +191,25 @@ def identify(rows: DataFrame, text: str, declared: str, host: str) -> DataFrame:
 
     ``declared`` and ``host`` name columns; unknown or null values say nothing.
     A text without letters, or a null one, is judged by the other evidence and
-    is ``und`` if that is missing too. The other columns are kept.
+    is ``und`` if that is missing too. The other columns are kept, but for
+    earlier ones named like the two results; ``_said``, ``_host``, ``_fit``,
+    ``_prior``, ``_ranked`` and ``_best`` must not be among them.
     """
-    names = [F.col(f"`{c}`") for c in rows.columns]
+    names = [F.col(f"`{c}`") for c in rows.columns if c.lower() not in ("language", "language_probability")]
     said, at = _declared(F.col(f"`{declared}`")), F.lower(F.col(f"`{host}`"))
     texts = rows.select(F.col(f"`{text}`").alias("text"), said.alias("language"))
     languages, model = pair_model(texts)
     if not languages:
         return rows.select(*names, F.lit(UNKNOWN).alias("language"), F.lit(1.0).alias("language_probability"))
     said = F.when(said.isin(*languages), said)
-    priors = stored(host_priors(rows.select(at.alias("host"), said.alias("declared")).where("host IS NOT NULL"), languages),
-                    "language-priors").select(F.col("host").alias("_host"), F.col("prior").alias("_prior"))
+    counts, total = host_counts(rows.select(at.alias("host"), said.alias("declared")).where("host IS NOT NULL"), languages)
+    counts = stored(counts, "language-priors").withColumnRenamed("host", "_host")
     work = rows.select(*names, said.alias("_said"), at.alias("_host"),
                        _fit_udf(model, unknown_level(texts, model))(F.col(f"`{text}`"), _half(F.col(f"`{text}`"))).alias("_fit"))
-    work = work.join(broadcast_if_small(priors, 150), "_host", "left")
+    # A row's host was counted with the row in it, so only rows without a host have no prior.
+    work = work.join(broadcast_if_small(counts, 100 + 16 * len(languages)), "_host", "left").select(
+        *names, "_said", "_host", "_fit", F.when(F.col("of_host").isNotNull(), F.transform(
+            host_prior(F.col("of_host"), F.col("of_suffix"), total, languages, F.col("_said")), lambda p: F.log(p))).alias("_prior"))
     end = F.substring_index("_host", ".", -1)
     suffix = F.coalesce(*[F.when(end == s, F.lit(x)) for s, x in SUFFIX_LANGUAGE.items() if x in languages],
                         F.lit(None).cast("string"))
