@@ -3,8 +3,8 @@
 Reputation is the rate of bad pages among labelled ones, shrunk by empirical
 Bayes: the rate of a suffix is drawn to the overall rate, that of a registered
 domain to its suffix, that of a host to its domain. How strongly is estimated
-at each level from how much the groups differ (beta-binomial moments). A host
-is blocked when the lower bound of its posterior rate passes a limit, so a few
+at each level from how much the groups differ (beta-binomial moments). A group's
+own pages are left out of its prior, so they count only once. A host is blocked when the lower bound of its posterior rate passes a limit, so a few
 bad pages on a little-known host do not condemn it.
 """
 
@@ -86,13 +86,17 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     by_host, by_domain, by_suffix = (_strength(x, rate) for x in (hosts, domains, suffixes))
 
-    def drawn(prior: Column | float, strength: float) -> Column:
-        return (F.col("bad") + prior * F.lit(strength)) / (F.col("n") + F.lit(strength))
-
-    suffixes = suffixes.select("suffix", drawn(rate, by_suffix).alias("suffix_rate"))
-    domains = domains.join(suffixes, "suffix").select("domain", drawn(F.col("suffix_rate"), by_domain).alias("domain_rate"))
-    mean, total = drawn(F.col("domain_rate"), by_host), F.col("n") + by_host
-    return hosts.join(domains, "domain").select(
+    def drawn(bad: Column, n: Column, prior: Column | float, strength: float) -> Column:
+        return (bad + prior * F.lit(strength)) / (n + F.lit(strength))
+
+    suffixes = suffixes.select("suffix", F.col("n").alias("suffix_n"), F.col("bad").alias("suffix_bad"))
+    domains = domains.join(suffixes, "suffix").select(
+        "domain", F.col("n").alias("domain_n"), F.col("bad").alias("domain_bad"),
+        drawn(F.col("suffix_bad") - F.col("bad"), F.col("suffix_n") - F.col("n"), rate, by_suffix).alias("suffix_rate"))
+    hosts = hosts.join(domains, "domain").withColumn("domain_rate", drawn(
+        F.col("domain_bad") - F.col("bad"), F.col("domain_n") - F.col("n"), F.col("suffix_rate"), by_domain))
+    mean, total = drawn(F.col("bad"), F.col("n"), F.col("domain_rate"), by_host), F.col("n") + by_host
+    return hosts.select(
         "host", F.col("n").alias("labelled"), mean.alias("bad_rate"),
         (mean - BOUND_SD * F.sqrt(mean * (1 - mean) / (total + 1))).alias("bad_rate_bound"))
 

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from larch.llm import near_duplicates
 from larch.llm.decontamination import contained_items, without_items
 from larch.llm.elias_fano import Sequence, write_sequence
-from larch.llm.language import in_known_language, page_languages
+from larch.llm.language import HOST_STRENGTH, host_counts, host_prior, identify, in_known_language, page_languages
 from larch.llm.near_duplicates import keep_one_of_each, near_duplicate_classes
 from larch.llm.personal_data import CERTAIN, mask_personal_data, with_personal_data
 from larch.llm.sharding import communication_matrix, shuffle_into_shards
+from larch.llm.url_reputation import judge_pages
 from larch.llm.vector_search import nearest
 
 DOCS = "doc_id BIGINT, text STRING, hash STRING"
@@ -115,6 +116,60 @@ def test_languages_are_those_declared_in_the_table(spark):
     assert got == {i: x for i, _, x, _ in rows if x}
 
 
+def test_host_prior_leaves_the_row_itself_out(spark):
+    rows = [("a.de", "de"), ("a.de", "de"), ("a.de", "en"), ("b.de", "en"), ("c.fr", "fr"), ("c.fr", None), ("x", "de"), ("x", "xx")]
+    languages = ["de", "en", "fr"]
+    frame = spark.createDataFrame(rows, "host STRING, declared STRING")
+    counts, total = host_counts(frame, languages)
+    said = F.when(F.col("declared").isin(languages), F.col("declared"))
+    got = frame.join(counts, "host").select("host", "declared", host_prior(
+        F.col("of_host"), F.col("of_suffix"), total, languages, said).alias("p")).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        others = list(rows)
+        others.remove((r.host, r.declared))
+        suffix = r.host.partition(".")[2]
+        levels = [[d for h, d in others if d in languages and keep(h)] for keep in
+                  (lambda h: True, lambda h: h.partition(".")[2] == suffix, lambda h: h == r.host)]
+        p = [(levels[0].count(x) + 1) / (len(levels[0]) + 3) for x in languages]
+        for level in levels[1:]:
+            p = [(level.count(x) + HOST_STRENGTH * y) / (len(level) + HOST_STRENGTH) for x, y in zip(languages, p)]
+        assert np.allclose(r.p, p) and np.isclose(sum(r.p), 1)
+
+
+def test_identified_language_replaces_a_column_of_that_name(spark, sf_dir):
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("text", F.col("lang").alias("language"), "source")
+    got = identify(docs, "text", "language", "source")
+    assert got.columns == ["text", "source", "language", "language_probability"] and got.count() == docs.count()
+    assert identify(docs.limit(0), "text", "language", "source").count() == 0
+
+
+def test_rules_and_reputation_decide_on_pages(spark):
+    # Made-up addresses: a host of bad pages, usual ones, one with two bad pages only, and those that rules name.
+    usual = {f"http://{i}.org/": [1] * 4 + [0] * 16 for i in range(60)}
+    urls = {**usual, "http://Bad.farm.org/x?a": [1] * 60, "https://good.site.org/y#z": [0] * 100, "http://new.place.org": [1] * 2,
+            "http://www.example.com/en/1": [1] * 10, "http://example.com/en/": [0], "http://m.example.com/en/a": [0],
+            "http://shop.net/es/": [0], "http://shop.net/it/": [0], "http://xnet/es/": [0], "no address": [0], None: [None]}
+    pages = [(i, url, i, bad) for i, (url, bad) in enumerate((u, b) for u, all_bad in urls.items() for b in all_bad)]
+    frame = spark.createDataFrame(pages, "page_id BIGINT, url STRING, label_id BIGINT, bad INT")
+    got = judge_pages(frame.drop("bad"), frame.where("bad IS NOT NULL").select("label_id", "bad")).collect()
+    assert len(got) == len(pages)
+    found = {pages[r.page_id][1]: (r.host, r.path, r.rule, r.verdict) for r in got}
+    assert {found.pop(url)[2:] for url in usual} == {(None, "allow")}
+    assert found == {
+        "http://Bad.farm.org/x?a": ("bad.farm.org", "/x", None, "block"),
+        "https://good.site.org/y#z": ("good.site.org", "/y", None, "allow"),
+        "http://new.place.org": ("new.place.org", "", None, "allow"),
+        "http://www.example.com/en/1": ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
+        "http://example.com/en/": ("example.com", "/en/", "example.com/en/", "block"),
+        "http://m.example.com/en/a": ("m.example.com", "/en/a", "example.com/en/", "block"),
+        "http://shop.net/es/": ("shop.net", "/es/", "net/es/", "block"),
+        "http://shop.net/it/": ("shop.net", "/it/", None, "allow"),
+        "http://xnet/es/": ("xnet", "/es/", None, "allow"),
+        "no address": ("", "", None, "allow"), None: ("", "", None, "allow")}
+    assert judge_pages(frame.limit(0).drop("bad"), frame.select("label_id", "bad")).count() == 0
+
+
 def test_items_inside_documents(spark):
     draw = random.Random(5)
     item = _text(draw, 20)
