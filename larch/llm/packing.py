@@ -124,7 +124,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None) -> DataFr
     and stands at ``offset`` of ``sequence_id``. Repeated rows are packed each
     on its own.
     """
-    dealt = docs.select("doc_id", "text").repartition(F.xxhash64("doc_id", "text"))
+    key = F.xxhash64("doc_id", "text")
+    # In a fixed order, so that a task run again packs its documents as before.
+    dealt = docs.select("doc_id", "text").repartition(key).sortWithinPartitions(key, "doc_id")
     return dealt.mapInArrow(_packer(tokenizer_path), PACKED)
 
 
