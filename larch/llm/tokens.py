@@ -2,12 +2,14 @@
 
 The vocabulary splits at white space before anything else, so the ids of a
 text are those of its words in order. Each distinct word of a batch is encoded
-once and its ids are copied to every place where the word stands.
+once and its ids are copied to every place where the word stands. A Python
+worker keeps the words it met, up to a fixed size, for its next batches and tasks.
 """
 
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,19 +19,52 @@ VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 _WORDS_AT_ONCE = 500
 _MARK = "~"
+# A worker forgets its words once they take more than this, about 800,000 usual ones.
+KNOWN_BYTES = 16 << 20
 
 
 def load_tokenizer(path: str | None = None) -> tuple:
-    """The tokenizer in ``path`` (a file), and which of its ids close a word.
+    """The tokenizer in ``path`` (a file), which of its ids close a word, and the words met so far.
 
     By default it is ``VOCABULARY`` in the folder ``TOKENIZER_DIR``.
     """
+    return _loaded(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+
+
+@lru_cache(maxsize=1)
+def _loaded(path: str) -> tuple:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
-    tokenizer = Tokenizer.from_file(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    tokenizer = Tokenizer.from_file(path)
     closes = np.zeros(tokenizer.get_vocab_size(), bool)
     closes[[i for word, i in tokenizer.get_vocab().items() if word.endswith("</w>")]] = True
-    return tokenizer, closes
+    return tokenizer, closes, _KnownWords()
+
+
+class _KnownWords:
+    """Runs of ids one after another, their lengths, and which run is that of each word."""
+
+    def __init__(self):
+        self.forget()
+
+    def forget(self) -> None:
+        self.run: dict[str, int] = {}
+        self.ids, self.lengths, self.bytes = np.empty(0, np.uint32), np.empty(0, np.int64), 0
+
+    def find(self, tokenizer, closes: np.ndarray, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All runs and lengths, and the run of each of the distinct ``words``; new ones are encoded."""
+        if self.bytes > KNOWN_BYTES:
+            self.forget()
+        run = np.array([self.run.get(w, -1) for w in words.to_pylist()], np.int64)
+        new = np.flatnonzero(run < 0)
+        if len(new):
+            missing = words.take(pa.array(new))
+            ids, lengths, place = _word_ids(tokenizer, closes, missing)
+            run[new] = len(self.lengths) + place
+            self.ids, self.lengths = np.concatenate([self.ids, ids]), np.concatenate([self.lengths, lengths])
+            self.run.update(zip(missing.to_pylist(), run[new].tolist()))
+            self.bytes += missing.nbytes
+        return self.ids, self.lengths, run
 
 
 def _marked_ids(tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -89,7 +124,8 @@ def encode(texts: pa.Array, tokenizer: tuple) -> tuple[np.ndarray, np.ndarray]:
     two = pc.is_valid(apart).to_numpy(zero_copy_only=False)
     stems = pc.if_else(pa.array(two), pc.struct_field(apart, "stem"), coded.dictionary)
     parts = pa.concat_arrays([stems, pc.struct_field(apart, "rest").filter(pa.array(two))]).dictionary_encode()
-    ids, lengths, run = _word_ids(*tokenizer, parts.dictionary)
+    tokens, closes, known = tokenizer
+    ids, lengths, run = known.find(tokens, closes, parts.dictionary)
     stem, rest = np.split(parts.indices.to_numpy(zero_copy_only=False), [len(two)])
     second = np.zeros(len(two), np.int64)
     second[two] = rest

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from larch.llm import tokens
 from larch.llm.packing import first_fit_decreasing, pack
 from larch.llm.token_files import _Mixture, compress, decompress, read_token_files, write_token_files
 from larch.llm.tokens import END_ID, encode, load_tokenizer
@@ -19,7 +20,9 @@ def test_ids_equal_those_of_whole_texts():
         assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == wanted
 
 
-def test_ids_of_random_texts_equal_those_of_whole_texts():
+@pytest.mark.parametrize("known_bytes", [0, 2000, tokens.KNOWN_BYTES])
+def test_ids_of_random_texts_equal_those_of_whole_texts(monkeypatch, known_bytes):
+    monkeypatch.setattr(tokens, "KNOWN_BYTES", known_bytes)
     # Made-up words of letters with odd cases, marks, digits and signs, in any order.
     draw = random.Random(12)
     signs = list("abIZ09.,!'-~_()€ß") + ["\u0130", "i\u0307", "é", "e\u0301", "ſ", "ǅ", "Σ", "ς", "日", "ـ", "\u200d", "😀", "<|", "'s", "½", "K"]
