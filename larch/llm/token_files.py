@@ -32,7 +32,7 @@ from larch.sources.tables import read_table
 
 BLOCK_TOKENS = 1 << 20
 LANE_TOKENS = 256
-TEXT_BYTES = 24 << 20
+TEXT_BYTES = 12 << 20
 _PAIRS = 1 << 18
 # Shares dealt by frequency, and the most that one foretold id gets on top.
 _SHARES, _MOST_SHARES = 1 << 20, 1 << 27

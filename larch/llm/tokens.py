@@ -19,8 +19,8 @@ VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 _WORDS_AT_ONCE = 500
 _MARK = "~"
-# A worker forgets its words once they take more than this, about 800,000 usual ones.
-KNOWN_BYTES = 16 << 20
+# A worker forgets its words once they take more than this, about 500,000 usual ones.
+KNOWN_BYTES = 8 << 20
 
 
 def load_tokenizer(path: str | None = None) -> tuple:
@@ -42,28 +42,27 @@ def _loaded(path: str) -> tuple:
 
 
 class _KnownWords:
-    """Runs of ids one after another, their lengths, and which run is that of each word."""
+    """Words, and for each its run of ids; kept as plain arrays, which take little memory."""
 
     def __init__(self):
         self.forget()
 
     def forget(self) -> None:
-        self.run: dict[str, int] = {}
-        self.ids, self.lengths, self.bytes = np.empty(0, np.uint32), np.empty(0, np.int64), 0
+        self.words = pa.array([], pa.large_string())
+        self.ids, self.lengths = np.empty(0, np.uint32), np.empty(0, np.int64)
 
     def find(self, tokenizer, closes: np.ndarray, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All runs and lengths, and the run of each of the distinct ``words``; new ones are encoded."""
-        if self.bytes > KNOWN_BYTES:
+        if self.words.nbytes > KNOWN_BYTES:
             self.forget()
-        run = np.array([self.run.get(w, -1) for w in words.to_pylist()], np.int64)
+        run = pc.fill_null(pc.index_in(words, value_set=self.words), -1).to_numpy().astype(np.int64)
         new = np.flatnonzero(run < 0)
         if len(new):
             missing = words.take(pa.array(new))
             ids, lengths, place = _word_ids(tokenizer, closes, missing)
             run[new] = len(self.lengths) + place
             self.ids, self.lengths = np.concatenate([self.ids, ids]), np.concatenate([self.lengths, lengths])
-            self.run.update(zip(missing.to_pylist(), run[new].tolist()))
-            self.bytes += missing.nbytes
+            self.words = pa.concat_arrays([self.words, missing.take(pa.array(np.argsort(place)))])
         return self.ids, self.lengths, run
 
 
