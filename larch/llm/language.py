@@ -16,10 +16,11 @@ that is not theirs.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,21 +44,28 @@ HOST_STRENGTH = 20.0
 RANDOM_PAIR = -4.1
 # Texts with fewer byte pairs do not count for the level below which a text is in no language.
 LEVEL_PAIRS = 100
+# Text whose byte pairs are held at once; they take about 40 times its size.
+PIECE_BYTES = 1 << 20
 
 
-def _pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Byte pairs that hold a letter, and the text of each; case, digits and punctuation count as blank."""
-    raw, at = text_bytes(texts)
+def _pairs(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Byte pairs that hold a letter, and the row of each, in pieces of bounded size.
+
+    Case, digits and punctuation count as blank. A text longer than a piece is
+    spread over several.
+    """
     code = np.arange(256)
     table = np.where((code >= 65) & (code <= 90), code + 32, np.where((code >= 97) & (code <= 122) | (code > 127), code, 32))
-    plain = table[raw].astype(np.int32)
-    pair = np.append(plain[:-1] * 256 + plain[1:], 0)[:len(plain)]
-    inside = np.ones(len(plain), bool)
-    ends = at[1:][np.diff(at) > 0] - 1
-    inside[ends] = False
-    inside &= pair != 32 * 257
-    text = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(at))
-    return pair[inside], text[inside]
+    table = table.astype(np.int32)
+    for first, texts in slices(column, PIECE_BYTES):
+        raw, at = text_bytes(texts)
+        for start in range(0, len(raw), PIECE_BYTES):
+            # One byte more, so that the pair across two pieces counts too.
+            plain = table[raw[start:start + PIECE_BYTES + 1]]
+            row = np.repeat(np.arange(first, first + len(texts)), np.diff(np.clip(at, start, start + len(plain))))
+            pair = plain[:-1] * 256 + plain[1:]
+            inside = (row[:-1] == row[1:]) & (pair != 32 * 257)
+            yield pair[inside], row[:-1][inside]
 
 
 def _declared(tag: Column) -> Column:
@@ -72,16 +80,16 @@ def _half(text: Column) -> Column:
 
 def _count_pairs(batches):
     for batch in batches:
-        names, halves = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("language", "half"))
-        languages, order = np.unique(names.astype(str), return_inverse=True)
-        total = np.zeros((len(languages), 2 * 65536), np.int64)
-        for start, texts in slices(batch.column("text")):
-            pair, text = _pairs(texts)
-            row = (order * 2 + halves)[start:start + len(texts)]
-            total += np.bincount(row[text] * 65536 + pair, minlength=total.size).reshape(total.shape)
-        language, pair = np.nonzero(total)
-        yield pa.record_batch({"language": pa.array(languages[language], pa.string()), "pair": pa.array(pair, pa.int32()),
-                               "n": pa.array(total[language, pair], pa.int64())})
+        # One language at a time, so that memory does not grow with their number.
+        for language in batch.column("language").unique():
+            rows = batch.filter(pc.equal(batch.column("language"), language))
+            half = rows.column("half").to_numpy(zero_copy_only=False)
+            total = np.zeros(2 * 65536, np.int64)
+            for pair, row in _pairs(rows.column("text")):
+                total += np.bincount(half[row] * 65536 + pair, minlength=len(total))
+            pair = np.flatnonzero(total)
+            yield pa.record_batch({"language": pa.repeat(language, len(pair)), "pair": pa.array(pair, pa.int32()),
+                                   "n": pa.array(total[pair], pa.int64())})
 
 
 def pair_model(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
@@ -103,12 +111,16 @@ def pair_model(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     return languages[own].tolist(), model[own].astype(np.float32)
 
 
-def _fits(model: np.ndarray, texts: pa.Array, half: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _fits(model: np.ndarray, texts: pa.Array, half: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Log likelihood (text, language) of each text, and its number of byte pairs."""
-    pair, text = _pairs(texts)
-    at = half.astype(np.int64)[text] * 65536 + pair
-    return (np.stack([np.bincount(text, one[at], minlength=len(texts)) for one in model], axis=1),
-            np.bincount(text, minlength=len(texts)))
+    fit, n = np.zeros((len(model), len(texts))), np.zeros(len(texts), np.int64)
+    half = half.to_numpy(zero_copy_only=False)
+    for pair, text in _pairs(texts):
+        at = half[text] * 65536 + pair
+        n += np.bincount(text, minlength=len(n))
+        for own, one in zip(fit, model):
+            own += np.bincount(text, one[at], minlength=len(n))
+    return fit.T, n
 
 
 def unknown_level(texts: DataFrame, model: np.ndarray) -> float:
@@ -123,13 +135,11 @@ def unknown_level(texts: DataFrame, model: np.ndarray) -> float:
     def count(batches):
         for batch in batches:
             held = np.zeros((2, 1001), np.int64)
-            half = batch.column("half").to_numpy(zero_copy_only=False)
-            for start, part in slices(batch.column("text")):
-                fit, n = _fits(model, part, half[start:start + len(part)])
-                long = n >= LEVEL_PAIRS
-                best = np.sort(fit[long], axis=1)[:, :-3:-1] / n[long, None]
-                for one, x in zip(held, np.clip(np.round(-100 * best), 0, 1000).astype(np.int64).T):
-                    one += np.bincount(x, minlength=1001)
+            fit, n = _fits(model, batch.column("text"), batch.column("half"))
+            long = n >= LEVEL_PAIRS
+            best = np.sort(fit[long], axis=1)[:, :-3:-1] / n[long, None]
+            for one, x in zip(held, np.clip(np.round(-100 * best), 0, 1000).astype(np.int64).T):
+                one += np.bincount(x, minlength=1001)
             left_out, level = np.nonzero(held)
             yield pa.record_batch({"left_out": pa.array(left_out, pa.int32()), "level": pa.array(level, pa.int32()),
                                    "n": pa.array(held[left_out, level], pa.int64())})
@@ -150,12 +160,9 @@ def unknown_level(texts: DataFrame, model: np.ndarray) -> float:
 def _fit_udf(model: np.ndarray, level: float):
     """Column function of a text and its half: log likelihood in each language, then in none."""
     @F.arrow_udf("array<double>")
-    def fit(column: pa.Array, half: pa.Array) -> pa.Array:
-        out, halves = [], half.to_numpy(zero_copy_only=False)
-        for start, texts in slices(column):
-            found, n = _fits(model, texts, halves[start:start + len(texts)])
-            out.extend((np.column_stack([found, n * level]) * PAIR_WEIGHT).tolist())
-        return pa.array(out, pa.list_(pa.float64()))
+    def fit(texts: pa.Array, half: pa.Array) -> pa.Array:
+        found, n = _fits(model, texts, half)
+        return pa.array((np.column_stack([found, n * level]) * PAIR_WEIGHT).tolist(), pa.list_(pa.float64()))
     return fit
 
 

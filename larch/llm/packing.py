@@ -24,6 +24,8 @@ from larch.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 GROUP_BYTES = 24 << 20
+# Text encoded at once, which takes far more memory than the ids that come of it.
+TEXT_BYTES = 4 << 20
 PACKED = ("doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, "
           "offset bigint, ids binary")
 
@@ -96,7 +98,8 @@ def _packer(path: str | None):
         sequence = TaskContext.get().partitionId() << 32
         for batch in batches:
             for first, texts in slices(batch.column("text"), GROUP_BYTES):
-                ids, counts = encode(texts, tokenizer)
+                coded = [encode(some, tokenizer) for _, some in slices(texts, TEXT_BYTES)]
+                ids, counts = (np.concatenate(x) for x in zip(*coded))
                 begins = np.cumsum(counts) - counts
                 rows = []
                 for pieces in pack(counts):
@@ -112,6 +115,8 @@ def _packer(path: str | None):
                     pa.array(counts[d].astype(np.int64)), pa.array(seq), pa.array(offset),
                     pa.array([ids[a:a + n].tobytes() for a, n in zip(at, length)], pa.binary())],
                     names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
+        # The worker lives on for other steps, which may need what Arrow would keep for itself.
+        pa.default_memory_pool().release_unused()
     return run
 
 
