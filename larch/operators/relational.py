@@ -69,16 +69,17 @@ def skew_split_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner
 
 
 def lookup_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                max_broadcast_rows: int | None = None, **skew_options) -> DataFrame:
+                max_broadcast_rows: int | None = None, dim_rows: int | None = None, **skew_options) -> DataFrame:
     """Join a fact table to a dimension on ``key``, choosing the strategy by size.
 
-    The dimension is counted first; when it has at most ``max_broadcast_rows``
-    rows it is broadcast (no shuffle of the fact side, immune to skew).
+    The dimension is counted first, unless its number of rows is known and given
+    as ``dim_rows``; when it has at most ``max_broadcast_rows`` rows it is
+    broadcast (no shuffle of the fact side, immune to skew).
     Otherwise the join goes through :func:`skew_split_join`; pass
     ``hot_source`` to count hot keys on a base table instead of the fact.
     """
     limit = MAX_BROADCAST_ROWS if max_broadcast_rows is None else max_broadcast_rows
-    if dim.count() <= limit:
+    if (dim.count() if dim_rows is None else dim_rows) <= limit:
         return fact.join(F.broadcast(dim), key, how)
     return skew_split_join(fact, dim, key, how, **skew_options)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from larch.operators.layout import file_inventory
@@ -33,13 +33,17 @@ def load_patient_feed(spark: SparkSession, folder: str, manifest: DataFrame) ->
     return report
 
 
-def _with_reason(landed: DataFrame, key: str, references: dict[str, str], silver: dict[str, DataFrame]) -> DataFrame:
-    """Landed texts with the ``reason`` that keeps a record out of its table, null for usable ones."""
+def _with_reason(landed: DataFrame, key: str, references: dict[str, str], silver: dict[str, tuple[DataFrame, int]]) -> DataFrame:
+    """Landed texts with the ``reason`` that keeps a record out of its table, null for usable ones.
+
+    ``silver`` holds the published tables with their numbers of rows.
+    """
     reason: Column = F.when(F.col(f"`{key}`").isNull(), F.lit(f"{key} is missing"))
     for column, parent in references.items():
         parent_key = HOSPITAL_TABLES[parent][0]
-        known = silver[parent].select(F.col(parent_key).alias("_ref"), F.lit(True).alias(f"_known_{column}"))
-        landed = lookup_join(landed.withColumn("_ref", F.col(column).try_cast("bigint")), known, "_ref", "left").drop("_ref")
+        rows, published = silver[parent]
+        known = rows.select(F.col(parent_key).alias("_ref"), F.lit(True).alias(f"_known_{column}"))
+        landed = lookup_join(landed.withColumn("_ref", F.col(column).try_cast("bigint")), known, "_ref", "left", dim_rows=published).drop("_ref")
         reason = reason.when(F.col(column).isNotNull() & F.col(f"_known_{column}").isNull(), F.lit(f"{column} names no row of {parent}"))
     return landed.withColumn("reason", reason).drop(*[f"_known_{c}" for c in references])
 
@@ -53,22 +57,24 @@ def build_hospital_silver(spark: SparkSession, landing: str) -> DataFrame:
     texts and the reason). Returns per table how many records landed and how
     many were published, superseded by another record of their key, or quarantined.
     """
-    silver: dict[str, DataFrame] = {}
-    report = None
+    silver: dict[str, tuple[DataFrame, int]] = {}
+    report = []
+    row_count = F.count(F.lit(1)).alias("rows")
     for table, (key, references, newest) in HOSPITAL_TABLES.items():
         staged = f"{run_dir(spark, 'hospital_silver')}/{table}"
-        write_parquet(_with_reason(read_csv_header(spark, f"{landing}/{table}"), key, references, silver), staged)
+        # Both writes count their rows as they go, so no table is read again to be counted.
+        landed, published = Observation(), Observation()
+        checked = _with_reason(read_csv_header(spark, f"{landing}/{table}"), key, references, silver)
+        write_parquet(checked.observe(landed, row_count, F.count("reason").alias("quarantined")), staged)
         records = spark.read.parquet(staged)
         publish_table(records.where("reason IS NOT NULL"), f"quarantined_{table}")
         types = spark.createDataFrame([], SCHEMAS[table]).schema
         typed = records.where("reason IS NULL").select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in types])
-        silver[table] = publish_table(latest_per_key(typed, key, [newest] if newest else []), f"silver_{table}")
-        quarantined = F.count_if(F.col("reason").isNotNull())
-        counts = records.agg(F.count(F.lit(1)).alias("landed"), F.lit(silver[table].count()).cast("bigint").alias("published"), quarantined.alias("quarantined"))
-        row = counts.select(F.lit(table).alias("table_name"), "landed", "published",
-                            (F.col("landed") - F.col("published") - F.col("quarantined")).alias("superseded"), "quarantined")
-        report = row if report is None else report.unionByName(row)
-    return report
+        latest = latest_per_key(typed, key, [newest] if newest else [])
+        silver[table] = publish_table(latest.observe(published, row_count), f"silver_{table}"), published.get["rows"]
+        total, kept, quarantined = landed.get["rows"], published.get["rows"], landed.get["quarantined"]
+        report.append((table, total, kept, total - kept - quarantined, quarantined))
+    return spark.createDataFrame(report, "table_name string, landed bigint, published bigint, superseded bigint, quarantined bigint")
 
 
 def copy_new_files(spark: SparkSession, landing: str, name: str, schema: str, run: int) -> DataFrame:

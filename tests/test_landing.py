@@ -16,6 +16,7 @@ from larch.sources.csv import read_csv_raw, read_csv_typed
 from larch.sources.files import (_status, append_text_archive, load_listed_files, read_text_archive, scan_files_status,
                                  write_text_archive)
 from larch.sources.sinks import write_csv
+from larch.sources.tables import SCHEMAS
 
 ODD_TEXTS = ["", None, "a\r\nb", "\r", "x\r", "\n", "\r\n", " pad ", '"q"', 'a,"b"\nc', "é", "\\", 'a\\"b', "nan", '"', '""', ","]
 
@@ -77,6 +78,18 @@ def test_records_need_a_published_parent(spark, tmp_path):
         ("1", "TreatmentID names no row of treatments"), ("2", "staffID names no row of staffs")]
 
 
+def test_silver_counts_come_from_the_writes(spark, tmp_path):
+    for name in landing.HOSPITAL_TABLES:
+        os.mkdir(tmp_path / name)
+        columns = [c.split()[0] for c in SCHEMAS[name].split(", ")]
+        (tmp_path / name / "part.csv").write_text(",".join(columns) + "\n")
+    (tmp_path / "patients" / "more.csv").write_text("PatientID,Name,StartDate,formatted_date,DateOfBirth,Gender,City\n,Di,,,,F,\n")
+    report = landing.build_hospital_silver(spark, str(tmp_path))
+    assert report.inputFiles() == []
+    assert {r[0]: tuple(r)[1:] for r in report.collect()} == {
+        t: (1, 0, 0, 1) if t == "patients" else (0, 0, 0, 0) for t in landing.HOSPITAL_TABLES}
+
+
 def test_copy_takes_only_new_and_changed_files(spark, tmp_path):
     folder, name, schema = tmp_path / "in", f"copy_{os.path.basename(tmp_path)}".replace("-", "_"), "k INT, v STRING"
     os.mkdir(folder)
