patient_visit_gaps: split only patients with very many visits

Symptom: Every visit was shuffled twice to find the visit before it, once into ranges and once more for the window, and the range sampling read the earlier shuffle again.
Evidence: Over 0.06 GB of input the job wrote 109 MB of shuffle data and read 139 MB; the two window shuffles were the larger part, although hardly any patient needs more than one task.
Fix: crowded_keys finds the patients with over half a partition's rows; ordered_scan splits those across tasks as before and runs one plain window with a single shuffle for all others. Only the three columns needed are stored.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 467 -> 276 s, shuffle 1.41 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 1509 -> 995 s, shuffle 8.53 -> 6.59 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.35 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 416 -> 389 s, shuffle 1.38 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -8,6 +8,8 @@ each (partition, key) slice, and stitches the slices together with a carry
 table: for every key that spans partitions, the running totals and last few
 rows of the slices before each one. Only keys that cross a partition boundary
 appear there, so it has at most about two rows per partition and is broadcast.
+Where :func:`crowded_keys` tells which keys hold that many rows, only those are
+split, and all others take the plain window with its single shuffle.
 
 The result is exact and the same as the plain window's, at every size.
 """
@@ -16,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from larch.session import cut_lineage
@@ -30,8 +32,39 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Col
     return cond
 
 
+def crowded_keys(df: DataFrame, key: str, partitions: int | None = None) -> list[int]:
+    """Hashes of the keys that hold over half as many rows as a shuffle partition gets on average.
+
+    There are fewer than two such keys per partition. As in range partitioning,
+    a sample finds them: it decides how rows are spread over tasks, never what
+    comes out. Keys of some 2000 rows or fewer are left whole.
+    """
+    partitions = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    seen = Observation()
+    counts = (df.sample(0.01, seed=1).observe(seen, F.count(F.lit(1)).alias("rows"))
+              .groupBy(F.xxhash64(key).alias("key")).agg(F.count(F.lit(1)).alias("n")))
+    largest = counts.where("n > 20").orderBy(F.desc("n")).limit(2 * partitions).collect()
+    return [r.key for r in largest if 2 * partitions * r.n > seen.get["rows"]]
+
+
+def _whole_keys_scan(df: DataFrame, key: str, order: Sequence[Column], payload: Sequence[str],
+                     n_back: int, sums: Sequence[str]) -> DataFrame:
+    """The columns of :func:`ordered_scan` by one window, each key in one task."""
+    w = Window.partitionBy(key).orderBy(*order)
+    run = w.rowsBetween(Window.unboundedPreceding, 0)
+    packed = F.struct(*[F.col(c) for c in payload])
+    out = {"_pos": F.row_number().over(w).cast("bigint")}
+    for j in range(1, n_back + 1):
+        out[f"_prev{j}"] = F.lag(packed, j).over(w)
+    for c in sums:
+        out[f"_run_sum_{c}"] = F.sum(c).over(run)
+        out[f"_run_cnt_{c}"] = F.count(c).over(run)
+    return df.select("*", *[v.alias(k) for k, v in out.items()])
+
+
 def ordered_scan(df: DataFrame, key: str, order: Sequence[Column], payload: Sequence[str],
-                 n_back: int = 1, sums: Sequence[str] = (), partitions: int | None = None) -> DataFrame:
+                 n_back: int = 1, sums: Sequence[str] = (), partitions: int | None = None,
+                 crowded: Sequence[int] | None = None) -> DataFrame:
     """Per key, in ``order``: position, the ``n_back`` previous rows and running sums.
 
     Adds ``_pos`` (1-based position within the key), ``_prev1`` .. ``_prev<n>``
@@ -39,8 +72,16 @@ def ordered_scan(df: DataFrame, key: str, order: Sequence[Column], payload: Sequ
     for each column in ``sums``, ``_run_sum_<c>`` (null while no value is
     non-null) and ``_run_cnt_<c>`` over the row and all rows before it.
     ``order`` must be a total order within each key for the result to be
-    deterministic.
+    deterministic. ``crowded`` names the keys to split across tasks, as
+    :func:`crowded_keys` finds them; without it every key may be split.
     """
+    if crowded is not None:
+        if not crowded:
+            return _whole_keys_scan(df, key, order, payload, n_back, sums)
+        split = F.xxhash64(key).isin(*crowded)
+        whole = _whole_keys_scan(df.where(~split), key, order, payload, n_back, sums)
+        parts = ordered_scan(df.where(split), key, order, payload, n_back, sums, partitions)
+        return whole.union(parts.select(*[F.col(f.name).cast(f.dataType) for f in whole.schema]))
     base_cols = df.columns
     by = [F.col(key).asc_nulls_first(), *order]
     # Without a count, adaptive execution sizes the ranges (merged ranges stay in order).

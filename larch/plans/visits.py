@@ -10,8 +10,8 @@ from larch.functions.strings import long_words
 from larch.operators.catalog import calendar_days
 from larch.operators.layout import compact_files, file_inventory as list_files, TARGET_FILE_BYTES
 from larch.operators.relational import earliest_per_key, latest_per_key, lookup_join
-from larch.operators.windows import ordered_scan
-from larch.session import run_dir
+from larch.operators.windows import crowded_keys, ordered_scan
+from larch.session import cut_lineage, run_dir
 from larch.sources.csv import read_csv_typed
 from larch.sources.files import append_text_archive, read_text_archive, write_text_archive
 from larch.sources.sinks import publish_table, qualified, write_csv, write_parquet
@@ -82,10 +82,11 @@ def _first_visits_with_patient(t: Tables) -> DataFrame:
 
 def patient_visit_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each visit of a patient, whole days since the patient's previous visit."""
-    visits = _first_visits_with_patient(Tables(spark, data_dir))
+    # Stored once, for the search for crowded patients and the scan itself.
+    visits = cut_lineage(_first_visits_with_patient(Tables(spark, data_dir)).select("PatientID", "visitID", "VisitDate"))
     # A patient with very many visits is split across tasks (see ordered_scan).
     scanned = ordered_scan(visits, "PatientID", [F.col("VisitDate").asc(), F.col("visitID").asc()],
-                           ["VisitDate"], n_back=1)
+                           ["VisitDate"], n_back=1, crowded=crowded_keys(visits, "PatientID"))
     prev = F.to_date(F.col("_prev1.VisitDate"))
     return scanned.select("PatientID", "visitID", "VisitDate",
                           F.datediff(F.to_date("VisitDate"), prev).alias("gap_days"))

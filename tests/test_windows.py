@@ -44,3 +44,25 @@ def test_split_scan_with_tiny_partitions(spark):
     split = W.ordered_scan(df, partitions=16, **args)
     cols = ["k", "t", "_pos", "_prev1", "_prev2", "_prev3", "_run_sum_v", "_run_cnt_v"]
     _compare(plain.select(*cols), split.select(*cols), 2)
+
+
+def _shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+
+def test_only_crowded_keys_are_split(spark):
+    # Made-up rows: key 0 and the null key hold a quarter each, all others ten rows.
+    key = F.when(F.col("id") % 4 == 0, F.lit(0)).when(F.col("id") % 4 == 1, F.lit(None)).otherwise(F.floor(F.col("id") / 20) + 1)
+    df = spark.range(40_000).select(key.cast("bigint").alias("k"), F.col("id").alias("t"), F.when(F.col("id") % 3 > 0, F.col("id")).alias("v"))
+    crowded = W.crowded_keys(df, "k")
+    assert sorted(crowded) == sorted(r[0] for r in spark.sql("SELECT explode(array(xxhash64(0L), xxhash64(CAST(NULL AS BIGINT))))").collect())
+    args = dict(key="k", order=[F.col("t").asc()], payload=["v"], n_back=2, sums=["v"])
+    cols = ["k", "t", "_pos", "_prev1", "_prev2", "_run_sum_v", "_run_cnt_v"]
+    split = W.ordered_scan(df, crowded=crowded, **args)
+    _compare(plain_scan(df, **args).select(*cols), split.select(*cols), 2)
+
+    even = df.where("k > 0")
+    assert W.crowded_keys(even, "k") == [] == W.crowded_keys(df.where("false"), "k")
+    whole = W.ordered_scan(even, crowded=[], **args)
+    assert _shuffles(whole) == 1 and whole.dtypes == split.dtypes
+    _compare(plain_scan(even, **args).select(*cols), whole.select(*cols), 2)
