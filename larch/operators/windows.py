patient_care_episodes: one shuffle by patient for both scans and the grouping

Symptom: Numbering the episodes moved every visit between tasks five times: two shuffles for each of the two scans over a patient's visits, and one more to group them.
Evidence: Over 0.06 GB of input the job wrote 379 MB of shuffle data and read 479 MB; each scan also stored its result, which lost the order that the next step needed.
Fix: The joined visits are stored once. Patients with over half a partition's rows are split across tasks as before; all others stay whole, so that one shuffle by patient serves both scans and the grouping.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 625 -> 543 s, shuffle 4.07 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2492 -> 1576 s, shuffle 24.89 -> 14.51 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 3.93 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 470 -> 604 MB; with hot keys, at 1 GB of input CPU 737 -> 680 s, shuffle 3.89 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -47,6 +47,11 @@ def crowded_keys(df: DataFrame, key: str, partitions: int | None = None) -> list
     return [r.key for r in largest if 2 * partitions * r.n > seen.get["rows"]]
 
 
+def is_crowded(key: str, crowded: Sequence[int]) -> Column:
+    """Whether a row's ``key`` is one of those that :func:`crowded_keys` found."""
+    return F.xxhash64(key).isin(*crowded)
+
+
 def _whole_keys_scan(df: DataFrame, key: str, order: Sequence[Column], payload: Sequence[str],
                      n_back: int, sums: Sequence[str]) -> DataFrame:
     """The columns of :func:`ordered_scan` by one window, each key in one task."""
@@ -78,7 +83,7 @@ def ordered_scan(df: DataFrame, key: str, order: Sequence[Column], payload: Sequ
     if crowded is not None:
         if not crowded:
             return _whole_keys_scan(df, key, order, payload, n_back, sums)
-        split = F.xxhash64(key).isin(*crowded)
+        split = is_crowded(key, crowded)
         whole = _whole_keys_scan(df.where(~split), key, order, payload, n_back, sums)
         parts = ordered_scan(df.where(split), key, order, payload, n_back, sums, partitions)
         return whole.union(parts.select(*[F.col(f.name).cast(f.dataType) for f in whole.schema]))

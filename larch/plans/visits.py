@@ -10,7 +10,7 @@ from larch.functions.strings import long_words
 from larch.operators.catalog import calendar_days
 from larch.operators.layout import compact_files, file_inventory as list_files, TARGET_FILE_BYTES
 from larch.operators.relational import earliest_per_key, latest_per_key, lookup_join
-from larch.operators.windows import crowded_keys, ordered_scan
+from larch.operators.windows import crowded_keys, is_crowded, ordered_scan
 from larch.session import cut_lineage, run_dir
 from larch.sources.csv import read_csv_typed
 from larch.sources.files import append_text_archive, read_text_archive, write_text_archive
@@ -104,6 +104,17 @@ FROM p
 """
 
 
+def _treated_episodes(visits: DataFrame, gap_days: int, crowded: list[int] | None) -> DataFrame:
+    """Per patient, ``episode`` and treatment: ``first`` and ``last`` visit, number of visits and the treatment's cost."""
+    order = [F.col("VisitDate").asc(), F.col("visitID").asc()]
+    pause = F.datediff(F.to_date("VisitDate"), F.to_date("_prev1.VisitDate"))
+    opened = ordered_scan(visits, "PatientID", order, ["VisitDate"], crowded=crowded).select(
+        *visits.columns, F.coalesce(pause > gap_days, F.lit(True)).cast("int").alias("opens"))
+    numbered = ordered_scan(opened, "PatientID", order, ["VisitDate"], sums=["opens"], crowded=crowded)
+    return numbered.groupBy("PatientID", F.col("_run_sum_opens").cast("int").alias("episode"), "TreatmentID").agg(
+        F.min("VisitDate").alias("first"), F.max("VisitDate").alias("last"), F.count(F.lit(1)).alias("n"), F.first("Cost").alias("Cost"))
+
+
 def patient_care_episodes(spark: SparkSession, data_dir: str, gap_days: int = 30) -> DataFrame:
     """Episodes of care: a patient's visits with no more than ``gap_days`` between one and the next.
 
@@ -111,16 +122,18 @@ def patient_care_episodes(spark: SparkSession, data_dir: str, gap_days: int = 30
     """
     t = Tables(spark, data_dir)
     costs = t.treatments.where("PatientID IS NOT NULL").select("TreatmentID", "PatientID", "Cost")
-    visits = lookup_join(visit_latest_version(spark, data_dir).select("visitID", "TreatmentID", "VisitDate"), costs, "TreatmentID",
-                         hot_source=t.visits)
-    order = [F.col("VisitDate").asc(), F.col("visitID").asc()]
-    pause = F.datediff(F.to_date("VisitDate"), F.to_date("_prev1.VisitDate"))
-    opened = ordered_scan(visits, "PatientID", order, ["VisitDate"]).select(
-        *visits.columns, F.coalesce(pause > gap_days, F.lit(True)).cast("int").alias("opens"))
-    numbered = ordered_scan(opened, "PatientID", order, ["VisitDate"], sums=["opens"])
+    # Stored once, for the search for crowded patients and the scans.
+    visits = cut_lineage(lookup_join(visit_latest_version(spark, data_dir).select("visitID", "TreatmentID", "VisitDate"), costs,
+                                     "TreatmentID", hot_source=t.visits))
+    crowded = crowded_keys(visits, "PatientID")
+    # All other patients stay whole, so one shuffle serves both scans and the grouping. Such a task holds
+    # sorted visits and their groups at once, so it gets half the usual share of rows.
+    whole = visits.where(~is_crowded("PatientID", crowded)) if crowded else visits
+    partitions = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    treated = _treated_episodes(whole.repartition(partitions, "PatientID"), gap_days, crowded=[])
+    if crowded:
+        treated = treated.union(_treated_episodes(visits.where(is_crowded("PatientID", crowded)), gap_days, crowded=None))
     # Episodes are numbered in time order, so a treatment's first visit lies in its lowest one.
-    treated = numbered.groupBy("PatientID", F.col("_run_sum_opens").cast("int").alias("episode"), "TreatmentID").agg(
-        F.min("VisitDate").alias("first"), F.max("VisitDate").alias("last"), F.count(F.lit(1)).alias("n"), F.first("Cost").alias("Cost"))
     lowest = F.min("episode").over(Window.partitionBy("TreatmentID"))
     counted = treated.withColumn("Cost", F.when(F.col("episode") == lowest, F.col("Cost")))
     return counted.groupBy("PatientID", "episode").agg(

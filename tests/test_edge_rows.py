@@ -2,14 +2,17 @@
 
 import datetime as dt
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from larch.functions.dates import whole_days_between
 from larch.operators.relational import skew_split_join
 from larch.operators.scd import scd2_history
 from larch.plans.apps import review_word_frequency
-from larch.plans.visits import patient_diagnosis_map
+from larch.plans.visits import PATIENT_CARE_EPISODES_SQL, PATIENT_VISIT_GAPS_SQL, patient_care_episodes, patient_diagnosis_map, patient_visit_gaps
 from larch.sources.csv import read_csv_typed
+from tests.oracle import assert_same, duck
 
 
 def _day(n, hour=0):
@@ -64,3 +67,22 @@ def test_null_keys_are_spread_in_a_left_join(spark):
     names = spark.createDataFrame([(1, "one")], "k BIGINT, name STRING")
     got = skew_split_join(facts, names, "k", "left").collect()
     assert len(got) == 41 and [r.name for r in got if r.name] == ["one"]
+
+
+@pytest.mark.parametrize("often", [0, 1])
+def test_visits_of_a_crowded_patient(spark, tmp_path, often):
+    """With ``often``, one patient has every second treatment. Some visits come twice or lack an id, a treatment or a patient."""
+    patient = f"CASE WHEN id % 50 = 7 THEN NULL WHEN {often} = 1 AND id % 2 = 0 THEN 0L ELSE id div 5 + 1 END"
+    treatments = spark.sql(f"SELECT id TreatmentID, {patient} PatientID, 'x' TreatmentType, CAST(IF(id % 9 = 0, NULL, id) AS DECIMAL(12,2)) Cost, "
+                           "DATE'2024-03-02' TreatmentDate FROM range(6000)")
+    visits = spark.sql("SELECT IF(id % 40 = 3, NULL, id % 11900) visitID, id * 7 % 6100 TreatmentID, 1L staffID, 'Flu' Diagnosis, "
+                       "TIMESTAMP_NTZ'2020-01-01 00:00:00' + make_dt_interval(CAST(id * 37 % 2000 AS INT)) VisitDate, "
+                       "TIMESTAMP_NTZ'2026-01-01 00:00:00' + make_dt_interval(0, 0, 0, id) ingested_at, 'n' Notes FROM range(12000)")
+    for name, rows in (("treatments", treatments), ("visits", visits)):
+        pq.write_table(rows.toArrow(), f"{tmp_path}/{name}.parquet")
+    episodes = patient_care_episodes(spark, str(tmp_path))
+    if not often:
+        # By patient for both scans and the grouping, by treatment for its first episode, and for the result.
+        assert episodes._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 3
+    assert_same(episodes, duck(str(tmp_path)), PATIENT_CARE_EPISODES_SQL)
+    assert_same(patient_visit_gaps(spark, str(tmp_path)), duck(str(tmp_path)), PATIENT_VISIT_GAPS_SQL)
